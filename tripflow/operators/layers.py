@@ -120,7 +120,8 @@ def gold_rows(*silvers: DataFrame, updated_at: Column | None = None) -> DataFram
     return enrich_gold(union, updated_at)
 
 
-def enrich_gold(silver: DataFrame, updated_at: Column | None = None) -> DataFrame:
+def enrich_gold(silver: DataFrame, updated_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add fleet and vendor names and pickup calendar fields; ``keep`` columns are carried last."""
     updated_at = F.current_timestamp() if updated_at is None else updated_at
     cal = calendar_parts("pickup_datetime")
     return silver.select(
@@ -136,6 +137,7 @@ def enrich_gold(silver: DataFrame, updated_at: Column | None = None) -> DataFram
         "ingestion_at",
         "processed_at",
         updated_at.alias("updated_at"),
+        *keep,
     )
 
 

@@ -39,6 +39,9 @@ def register_table(spark: SparkSession, table: str, location: str, comment: str
     create_layers(spark, (table.split(".", 1)[0],))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=location, source="parquet", description=comment or "")
+    if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = '# Partition Information'").count():
+        # A partitioned folder's partitions must be registered before readers see them.
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     if comment:
         escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{escaped}')")
