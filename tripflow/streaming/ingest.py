@@ -95,8 +95,14 @@ def ensure_bronze(spark: SparkSession, root: str, fleet: Fleet) -> None:
 
 
 def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool = False) -> DataFrame:
-    """The bronze rows as stored, in bronze column order (the batch id hidden unless asked)."""
-    df = spark.read.parquet(bronze_location(root, fleet))
+    """The bronze rows as stored, in bronze column order (the batch id hidden unless asked).
+
+    Empty (with the bronze schema) while no file has been ingested.
+    """
+    try:
+        df = spark.read.parquet(bronze_location(root, fleet))
+    except Exception:
+        df = spark.createDataFrame([], bronze_schema(fleet))
     cols = bronze_columns(fleet) + ([BATCH_COLUMN] if with_batch else [])
     return df.select(*cols)
 

@@ -106,8 +106,12 @@ def append_gold(spark: SparkSession, root: str, checkpoints: str) -> None:
     _run(writer, "gold_append", checkpoints)
 
 
-def read_stream_table(spark: SparkSession, location: str, columns) -> DataFrame:
-    return spark.read.parquet(location).select(*columns)
+def read_stream_table(spark: SparkSession, location: str, columns, empty: DataFrame) -> DataFrame:
+    """A sink folder's rows in ``columns`` order; ``empty`` while it holds no data file."""
+    try:
+        return spark.read.parquet(location).select(*columns)
+    except Exception:
+        return empty.select(*columns)
 
 
 def _bronze_both_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -192,8 +196,19 @@ def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) ->
     _run(writer, "rejection_counts", checkpoints)
 
 
+def _published(spark: SparkSession, location: str, empty_schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(location)
+    except Exception:
+        return spark.createDataFrame([], empty_schema)
+
+
 def monthly_revenue_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(table_location(root, MONTHLY_REVENUE_TABLE)).select(
+    df = _published(
+        spark, table_location(root, MONTHLY_REVENUE_TABLE),
+        "type_name string, trip_year int, trip_month int, trips bigint, revenue double",
+    )
+    return df.select(
         "type_name",
         F.col("trip_year").cast(T.IntegerType()),
         F.col("trip_month").cast(T.IntegerType()),
@@ -203,7 +218,10 @@ def monthly_revenue_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_passengers_table(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(table_location(root, HOURLY_PASSENGERS_TABLE))
+    df = _published(
+        spark, table_location(root, HOURLY_PASSENGERS_TABLE),
+        "trip_year int, trip_month int, trip_hour int, passengers double, trips bigint",
+    )
     return df.select(
         "trip_year", "trip_month", "trip_hour",
         round2(F.col("passengers") / F.col("trips")).alias("avg_passenger_per_hour"),
@@ -211,7 +229,12 @@ def hourly_passengers_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejection_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(table_location(root, REJECTION_COUNTS_TABLE)).select(
+    df = _published(
+        spark, table_location(root, REJECTION_COUNTS_TABLE),
+        "fleet string, file_name string, bronze_rows bigint, amount_null bigint, amount_out_of_range bigint, "
+        "minutes_null bigint, minutes_out_of_range bigint, silver_rows bigint",
+    )
+    return df.select(
         "fleet", "file_name", "bronze_rows", "amount_null", "amount_out_of_range",
         "minutes_null", "minutes_out_of_range", "silver_rows",
     )
@@ -220,13 +243,16 @@ def rejection_counts_table(spark: SparkSession, root: str) -> DataFrame:
 def silver_append_tables(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for fleet in FLEETS:
-        s = read_stream_table(spark, silver_stream_location(root, fleet), SILVER_COLUMNS)
+        s = read_stream_table(
+            spark, silver_stream_location(root, fleet), SILVER_COLUMNS, spark.createDataFrame([], SILVER_SCHEMA)
+        )
         out = s if out is None else out.unionByName(s)
     return out
 
 
 def gold_append_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_stream_table(spark, table_location(root, GOLD_TABLE), GOLD_COLUMNS)
+    empty = enrich_gold(spark.createDataFrame([], SILVER_SCHEMA))
+    return read_stream_table(spark, table_location(root, GOLD_TABLE), GOLD_COLUMNS, empty)
 
 
 __all__ = [
