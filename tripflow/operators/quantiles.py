@@ -15,8 +15,10 @@ number of *distinct* values, split into range buckets:
 4. For each p, the one bucket holding rank ``ceil(p * n)``; only the distinct
    values of that bucket are ordered to find the exact value.
 
-The histogram feeds three branches of one plan; Spark reuses its shuffle
-instead of scanning the input three times.
+The histogram feeds three branches of the plan, and Spark does not reliably
+reuse its shuffle across them, so it is checkpointed to the shared checkpoint
+folder: the input is scanned once, and the lineage behind the small histogram
+is cut, so a lost executor never recomputes the scan.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.session import shared_dir
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -32,6 +36,7 @@ def exact_quantiles(
     ps: list[float],
     names: list[str],
     buckets: int = 256,
+    materialize: bool = True,
 ) -> DataFrame:
     """One row per group with column ``names[i]`` holding the exact ``ps[i]``-quantile.
 
@@ -42,6 +47,9 @@ def exact_quantiles(
     g = list(group_cols)
     vals = df.select(*g, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     hist = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if materialize:
+        shared_dir(df.sparkSession)
+        hist = hist.checkpoint(eager=True)
 
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = hist.groupBy(*g).agg(F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds"))

@@ -23,8 +23,7 @@ NULL when nothing was rescued.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tripflow.config import RESCUE_COLUMN
@@ -49,10 +48,6 @@ def keeps_value(file_type: T.DataType, target_type: T.DataType) -> bool:
     return (type(file_type), type(target_type)) in _LOSSLESS
 
 
-def quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def match_columns(file_schema: T.StructType, target: T.StructType, passthrough=()):
     """Pair target fields with file fields by case-insensitive name.
 
@@ -77,39 +72,63 @@ def match_columns(file_schema: T.StructType, target: T.StructType, passthrough=(
     return pairs, extras
 
 
-def conform_to_target(
-    df: DataFrame,
+def ident(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def conform_expressions(
+    file_schema: T.StructType,
     target: T.StructType,
     passthrough: tuple[str, ...] = (),
     rescue_column: str = RESCUE_COLUMN,
-) -> DataFrame:
-    """Project ``df`` (one schema group) onto ``target`` plus ``rescue_column``.
+) -> list[str]:
+    """SQL expressions projecting a file schema onto ``target`` plus the rescue column.
 
-    Columns named in ``passthrough`` (lineage, for example) are carried unchanged
-    after the rescue column and are never rescued.
+    Stated as SQL text so a whole projection is one call into the JVM, however
+    many columns the schema has.
     """
-    pairs, extras = match_columns(df.schema, target, passthrough)
-    out: list[Column] = []
-    rescued: list[Column] = []
+    pairs, extras = match_columns(file_schema, target, passthrough)
+    out: list[str] = []
+    rescued: list[tuple[str, str]] = []
     for t, f in pairs:
+        dtype = t.dataType.simpleString()
         if f is None:
-            out.append(F.lit(None).cast(t.dataType).alias(t.name))
+            out.append(f"CAST(NULL AS {dtype}) AS {ident(t.name)}")
         elif keeps_value(f.dataType, t.dataType):
-            src = quoted(f.name)
-            out.append((src if f.dataType == t.dataType else src.cast(t.dataType)).alias(t.name))
+            src = ident(f.name) if f.dataType == t.dataType else f"CAST({ident(f.name)} AS {dtype})"
+            out.append(f"{src} AS {ident(t.name)}")
         else:
-            out.append(F.lit(None).cast(t.dataType).alias(t.name))
-            rescued.append(quoted(f.name).alias(t.name))
-    for f in extras:
-        rescued.append(quoted(f.name).alias(f.name))
+            out.append(f"CAST(NULL AS {dtype}) AS {ident(t.name)}")
+            rescued.append((t.name, f.name))
+    rescued += [(f.name, f.name) for f in extras]
     if rescued:
-        js = F.to_json(F.struct(*rescued), {"ignoreNullFields": "true"})
-        rescue = F.when(js != F.lit("{}"), js)
+        fields = ", ".join(f"{_literal(key)}, {ident(src)}" for key, src in rescued)
+        js = f"to_json(named_struct({fields}), map('ignoreNullFields', 'true'))"
+        out.append(f"nullif({js}, '{{}}') AS {ident(rescue_column)}")
     else:
-        rescue = F.lit(None).cast(T.StringType())
-    out.append(rescue.alias(rescue_column))
-    out.extend(quoted(p) for p in passthrough if p in df.columns)
-    return df.select(*out)
+        out.append(f"CAST(NULL AS STRING) AS {ident(rescue_column)}")
+    names = {c.lower() for c in file_schema.fieldNames()}
+    out.extend(ident(p) for p in passthrough if p.lower() in names)
+    return out
+
+
+def conform_to_target(
+    df: DataFrame,
+    target: T.StructType,
+    passthrough: tuple[str, ...] = (),
+    rescue_column: str = RESCUE_COLUMN,
+) -> DataFrame:
+    """Project ``df`` (one schema group) onto ``target`` plus ``rescue_column``.
+
+    Columns named in ``passthrough`` (lineage, for example) are carried unchanged
+    after the rescue column and are never rescued.
+    """
+    return df.selectExpr(*conform_expressions(df.schema, target, passthrough, rescue_column))
 
 
 def drift_issues(file_schema: T.StructType, target: T.StructType, passthrough=()):

@@ -173,20 +173,34 @@ def amount_duration_percentiles(bronze: DataFrame, accuracy: int = PERCENTILE_AC
 
 
 def exact_percentile_profile(bronze: DataFrame) -> DataFrame:
-    """Exact nearest-rank p50, p99 and p99.9 of amount and duration per fleet."""
+    """Exact nearest-rank p50, p99 and p99.9 of amount and duration per fleet.
+
+    Both measures are stacked into one (type, measure, value) column so a single
+    histogram, bucketing and selection pass serves them; whole minutes are exact
+    as DOUBLE far beyond any duration.
+    """
     trips = _positive_trips(bronze)
-    ps = list(QUANTILES)
-    amount = exact_quantiles(trips, ["type"], "total_amount", ps,
-                             ["total_amount_p50", "total_amount_p99", "total_amount_p999"])
-    minutes = exact_quantiles(trips, ["type"], "trip_minutes", ps, ["duration_p50", "duration_p99", "duration_p999"])
-    return amount.join(minutes, on="type", how="full").select(
+    stacked = trips.select(
         "type",
-        F.col("total_amount_p50").cast(T.DoubleType()).alias("total_amount_p50"),
-        F.col("total_amount_p99").cast(T.DoubleType()).alias("total_amount_p99"),
-        F.col("total_amount_p999").cast(T.DoubleType()).alias("total_amount_p999"),
-        F.col("duration_p50").cast(T.LongType()).alias("duration_p50"),
-        F.col("duration_p99").cast(T.LongType()).alias("duration_p99"),
-        F.col("duration_p999").cast(T.LongType()).alias("duration_p999"),
+        F.inline(
+            F.array(
+                F.struct(F.lit("amount").alias("measure"), F.col("total_amount").alias("v")),
+                F.struct(F.lit("minutes").alias("measure"), F.col("trip_minutes").cast(T.DoubleType()).alias("v")),
+            )
+        ),
+    )
+    q = exact_quantiles(stacked, ["type", "measure"], "v", list(QUANTILES), ["p50", "p99", "p999"])
+
+    def pick(measure, col):
+        return F.max(F.when(F.col("measure") == measure, F.col(col)))
+
+    return q.groupBy("type").agg(
+        pick("amount", "p50").alias("total_amount_p50"),
+        pick("amount", "p99").alias("total_amount_p99"),
+        pick("amount", "p999").alias("total_amount_p999"),
+        pick("minutes", "p50").cast(T.LongType()).alias("duration_p50"),
+        pick("minutes", "p99").cast(T.LongType()).alias("duration_p99"),
+        pick("minutes", "p999").cast(T.LongType()).alias("duration_p999"),
     ).orderBy("type")
 
 

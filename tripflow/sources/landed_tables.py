@@ -15,13 +15,15 @@ report filters into the Parquet scans.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.config import RESCUE_COLUMN, Fleet
-from tripflow.operators.rescue import conform_to_target
+from tripflow.operators.rescue import conform_expressions, conform_to_target, ident
 
 FILE_NAME = "file_name"
 
@@ -49,13 +51,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
 
 
 def landed_tables(spark: SparkSession, folder: str, fleet: Fleet) -> list[tuple[str, DataFrame]]:
-    """``(table name, DataFrame)`` for each existing landed table of the fleet."""
-    out = []
-    for name in LANDED_TABLES[fleet.name]:
-        df = read_table(spark, folder, name)
-        if df is not None:
-            out.append((name, df))
-    return out
+    """``(table name, DataFrame)`` for each existing landed table of the fleet.
+
+    The tables' footers are read concurrently: resolving a table is driver-side
+    metadata work that would otherwise run one table after another.
+    """
+    names = LANDED_TABLES[fleet.name]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        frames = list(pool.map(lambda n: read_table(spark, folder, n), names))
+    return [(n, df) for n, df in zip(names, frames) if df is not None]
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,22 +85,37 @@ def landed_rows(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame:
     return out
 
 
-def bronze_from_tables(spark: SparkSession, folder: str, fleet: Fleet, ingestion_at=None) -> DataFrame:
+def bronze_from_tables(spark: SparkSession, folder: str, fleet: Fleet, ingestion_at: str = "current_timestamp()"):
     """Bronze rows built in one batch from the landed tables.
 
     ``source_file`` is the landing file's base name; the file's modification time
     is not stored in the tables, so ``source_file_modified_at`` is NULL here (the
-    streaming ingestion of landing folders fills it).
+    streaming ingestion of landing folders fills it). Each table is one
+    projection: conform, rescue and lineage together.
     """
-    ingestion_at = F.current_timestamp() if ingestion_at is None else ingestion_at
-    rows = landed_rows(spark, folder, fleet)
-    cols = [c for c in rows.columns if c != FILE_NAME]
-    return rows.select(
-        *cols,
-        F.col(FILE_NAME).alias("source_file"),
-        F.lit(None).cast(T.TimestampType()).alias("source_file_modified_at"),
-        ingestion_at.alias("ingestion_at"),
-    )
+    lineage = [
+        f"{ident(FILE_NAME)} AS source_file",
+        "CAST(NULL AS TIMESTAMP) AS source_file_modified_at",
+        f"{ingestion_at} AS ingestion_at",
+    ]
+    out = None
+    for _, df in landed_tables(spark, folder, fleet):
+        exprs = conform_expressions(df.schema, fleet.target_schema, passthrough=(FILE_NAME,))
+        exprs = [e for e in exprs if e != ident(FILE_NAME)] + lineage
+        part = df.selectExpr(*exprs)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        schema = T.StructType(
+            list(fleet.target_schema.fields)
+            + [
+                T.StructField(RESCUE_COLUMN, T.StringType(), True),
+                T.StructField("source_file", T.StringType(), True),
+                T.StructField("source_file_modified_at", T.TimestampType(), True),
+                T.StructField("ingestion_at", T.TimestampType(), True),
+            ]
+        )
+        out = spark.createDataFrame([], schema)
+    return out
 
 
 def raw_file_rows(spark: SparkSession, folder: str, fleet: Fleet, columns: dict[str, T.DataType]) -> DataFrame:
