@@ -31,7 +31,7 @@ from tripflow.plans.refresh import gold_table, refresh_gold, refresh_silver
 from tripflow.session import create_layers, use_utc
 from tripflow.streaming import layers as streams
 from tripflow.streaming import monitors
-from tripflow.streaming.ingest import BATCH_COLUMN, bronze_location, ingest_landing, read_bronze
+from tripflow.streaming.ingest import BATCH_COLUMN, bronze_location, read_bronze, register_bronze, start_ingest
 from tripflow.tables import read_table, register_table, table_location, with_comments
 
 
@@ -55,12 +55,18 @@ def refresh_bronze(spark: SparkSession, lake: Lakehouse, with_monitors: bool = F
     use_utc(spark)
     create_layers(spark)
     mons = (monitors.file_arrival_audit(lake.root), monitors.schema_drift_alerts(lake.root)) if with_monitors else ()
-    done = {}
-    for fleet in lake.fleets:
-        done[fleet.name] = ingest_landing(
-            spark, fleet, lake.landing_dir(fleet), lake.root, lake.checkpoints, mons, lake.max_files_per_trigger
+    done = {fleet.name: [] for fleet in lake.fleets}
+    queries = [
+        start_ingest(
+            spark, fleet, lake.landing_dir(fleet), lake.root, lake.checkpoints, mons, lake.max_files_per_trigger,
+            done[fleet.name],
         )
-    return done
+        for fleet in lake.fleets
+    ]
+    streams.await_all(queries)
+    for fleet in lake.fleets:
+        register_bronze(spark, lake.root, fleet)
+    return {name: len(batches) for name, batches in done.items()}
 
 
 def _has_bronze(spark: SparkSession, lake: Lakehouse, fleet: Fleet) -> bool:
@@ -137,11 +143,14 @@ def _overwrite_partitions(df: DataFrame, location: str, column: str) -> None:
 def refresh_streams(spark: SparkSession, lake: Lakehouse) -> None:
     """Ingest new files (with audit and drift alerts), then advance every downstream stream."""
     refresh_bronze(spark, lake, with_monitors=True)
-    streams.append_silver(spark, lake.root, lake.checkpoints)
-    streams.append_gold(spark, lake.root, lake.checkpoints)
-    streams.update_monthly_revenue(spark, lake.root, lake.checkpoints)
-    streams.update_hourly_passengers(spark, lake.root, lake.checkpoints)
-    streams.update_rejection_counts(spark, lake.root, lake.checkpoints)
+    first = streams.append_silver(spark, lake.root, lake.checkpoints) + [
+        streams.update_monthly_revenue(spark, lake.root, lake.checkpoints),
+        streams.update_hourly_passengers(spark, lake.root, lake.checkpoints),
+        streams.update_rejection_counts(spark, lake.root, lake.checkpoints),
+    ]
+    streams.await_all(first)
+    # Gold reads the silver sinks, so it runs once this refresh's silver rows are committed.
+    streams.await_all([streams.append_gold(spark, lake.root, lake.checkpoints)])
 
 
 __all__ = ["Lakehouse", "gold_table", "refresh_all_layers", "refresh_bronze", "refresh_incremental", "refresh_streams"]

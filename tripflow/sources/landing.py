@@ -127,16 +127,26 @@ def read_group(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def read_landing_paths(spark: SparkSession, paths: list[str], fleet: Fleet) -> DataFrame | None:
+def read_landing_groups(spark: SparkSession, paths: list[str], fleet: Fleet):
     """Rows of the given landing files in the fleet's fixed schema, plus rescue and lineage.
 
-    Returns None when ``paths`` is empty.
+    Returns ``(rows, groups)`` where ``groups`` lists ``(paths, file schema)`` per
+    schema group; ``rows`` is None when ``paths`` is empty.
     """
     out = None
+    groups = []
     for group in group_by_schema(spark, paths):
-        conformed = conform_to_target(read_group(spark, group), fleet.target_schema, passthrough=LINEAGE)
+        raw = read_group(spark, group)
+        file_schema = T.StructType([f for f in raw.schema.fields if f.name not in LINEAGE])
+        groups.append((group, file_schema))
+        conformed = conform_to_target(raw, fleet.target_schema, passthrough=LINEAGE)
         out = conformed if out is None else out.unionByName(conformed)
-    return out
+    return out, groups
+
+
+def read_landing_paths(spark: SparkSession, paths: list[str], fleet: Fleet) -> DataFrame | None:
+    """Rows of the given landing files in the fleet's fixed schema; None when ``paths`` is empty."""
+    return read_landing_groups(spark, paths, fleet)[0]
 
 
 def read_landing_folder(spark: SparkSession, folder: str, fleet: Fleet, glob: str = "*.parquet") -> DataFrame:

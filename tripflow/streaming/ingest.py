@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tripflow.config import RESCUE_COLUMN, Fleet
 from tripflow.plans.refresh import bronze_columns, bronze_comments
-from tripflow.sources.landing import BINARY_FILE_SCHEMA, read_landing_paths
+from tripflow.sources.landing import BINARY_FILE_SCHEMA, read_landing_groups
 from tripflow.tables import register_table, table_location, with_comments
 
 BATCH_COLUMN = "_batch_id"
@@ -44,6 +44,7 @@ class BatchContext:
     batch_id: int
     paths: list
     rows: DataFrame  # the bronze rows the batch wrote, as stored
+    groups: list  # (paths, file schema) for each schema group of the batch
 
 
 Monitor = Callable[[SparkSession, BatchContext], None]
@@ -107,18 +108,18 @@ def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool =
     return df.select(*cols)
 
 
-def _write_batch(spark: SparkSession, fleet: Fleet, root: str, paths: list, batch_id: int) -> DataFrame | None:
-    rows = read_landing_paths(spark, paths, fleet)
+def _write_batch(spark: SparkSession, fleet: Fleet, root: str, paths: list, batch_id: int):
+    rows, groups = read_landing_groups(spark, paths, fleet)
     if rows is None:
-        return None
+        return None, groups
     rows = rows.withColumn("ingestion_at", F.current_timestamp()).select(*bronze_columns(fleet))
     rows = with_comments(rows, bronze_comments(fleet))
     target = f"{bronze_location(root, fleet)}/{BATCH_COLUMN}={batch_id}"
     rows.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target), groups
 
 
-def ingest_landing(
+def start_ingest(
     spark: SparkSession,
     fleet: Fleet,
     landing_dir: str,
@@ -126,29 +127,28 @@ def ingest_landing(
     checkpoints: str,
     monitors: Sequence[Monitor] = (),
     max_files_per_trigger: int | None = None,
-) -> int:
-    """Append the not-yet-ingested files of ``landing_dir`` to the fleet's bronze table.
+    processed: list | None = None,
+):
+    """Start the fleet's ingestion stream; it stops by itself once everything landed is processed.
 
-    Runs until everything landed so far is processed, then stops. Returns the
-    number of micro-batches that ingested files. Registers the table in the
-    catalog with its comment once it has data.
+    Batch ids that ingested files are appended to ``processed``.
     """
-    processed = []
+    processed = [] if processed is None else processed
     ensure_bronze(spark, root, fleet)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         paths = sorted(r["path"] for r in batch_df.select("path").collect())
         if not paths:
             return
-        written = _write_batch(spark, fleet, root, paths, batch_id)
+        written, groups = _write_batch(spark, fleet, root, paths, batch_id)
         if written is None:
             return
-        ctx = BatchContext(fleet=fleet, batch_id=batch_id, paths=paths, rows=written)
+        ctx = BatchContext(fleet=fleet, batch_id=batch_id, paths=paths, rows=written, groups=groups)
         for monitor in monitors:
             monitor(spark, ctx)
         processed.append(batch_id)
 
-    query = (
+    return (
         landing_stream(spark, landing_dir, max_files=max_files_per_trigger)
         .writeStream.queryName(f"ingest_{fleet.name}")
         .foreachBatch(process)
@@ -156,6 +156,25 @@ def ingest_landing(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def ingest_landing(
+    spark: SparkSession,
+    fleet: Fleet,
+    landing_dir: str,
+    root: str,
+    checkpoints: str,
+    monitors: Sequence[Monitor] = (),
+    max_files_per_trigger: int | None = None,
+) -> int:
+    """Append the not-yet-ingested files of ``landing_dir`` to the fleet's bronze table.
+
+    Runs until everything landed so far is processed, then stops. Returns the
+    number of micro-batches that ingested files. Registers the table in the
+    catalog with its comment once it has data.
+    """
+    processed: list = []
+    query = start_ingest(spark, fleet, landing_dir, root, checkpoints, monitors, max_files_per_trigger, processed)
     query.awaitTermination()
     register_bronze(spark, root, fleet)
     return len(processed)

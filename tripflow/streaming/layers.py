@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.config import AMOUNT_BOUNDS, FLEETS, GOLD_TABLE, MINUTE_BOUNDS, REPORT_YEAR, Fleet
 from tripflow.functions.scalar import minutes_between, round2
@@ -51,11 +52,25 @@ def bronze_stream(spark: SparkSession, root: str, fleet: Fleet) -> DataFrame:
     )
 
 
-def _run(query_builder, name: str, checkpoints: str) -> None:
-    q = query_builder.queryName(name).option("checkpointLocation", checkpoint_location(checkpoints, name)).trigger(
-        availableNow=True
-    ).start()
-    q.awaitTermination()
+def _start(query_builder, name: str, checkpoints: str) -> StreamingQuery:
+    return (
+        query_builder.queryName(name)
+        .option("checkpointLocation", checkpoint_location(checkpoints, name))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for streams started together; the first failure is raised after all have stopped."""
+    error = None
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except Exception as e:
+            error = error or e
+    if error is not None:
+        raise error
 
 
 def silver_stream_location(root: str, fleet: Fleet) -> str:
@@ -86,24 +101,26 @@ def ensure_folder(spark: SparkSession, location: str, schema: T.StructType) -> N
     spark.createDataFrame([], schema).write.mode("append").parquet(location)
 
 
-def append_silver(spark: SparkSession, root: str, checkpoints: str) -> None:
-    """Append the silver rows of new bronze rows of both fleets to the silver tables."""
+def append_silver(spark: SparkSession, root: str, checkpoints: str) -> list[StreamingQuery]:
+    """Start appending the silver rows of new bronze rows of both fleets to the silver tables."""
+    queries = []
     for fleet in FLEETS:
         ensure_folder(spark, silver_stream_location(root, fleet), SILVER_SCHEMA)
         rows = silver_rows(bronze_stream(spark, root, fleet), fleet)
         writer = rows.writeStream.format("parquet").option("path", silver_stream_location(root, fleet))
-        _run(writer, f"silver_{fleet.name}", checkpoints)
+        queries.append(_start(writer, f"silver_{fleet.name}", checkpoints))
+    return queries
 
 
-def append_gold(spark: SparkSession, root: str, checkpoints: str) -> None:
-    """Append enriched rows of new silver rows of both fleets to gold."""
+def append_gold(spark: SparkSession, root: str, checkpoints: str) -> StreamingQuery:
+    """Start appending enriched rows of new silver rows of both fleets to gold."""
     union = None
     for fleet in FLEETS:
         ensure_folder(spark, silver_stream_location(root, fleet), SILVER_SCHEMA)
         s = spark.readStream.schema(SILVER_SCHEMA).parquet(silver_stream_location(root, fleet)).select(*SILVER_COLUMNS)
         union = s if union is None else union.unionByName(s)
     writer = enrich_gold(union).writeStream.format("parquet").option("path", table_location(root, GOLD_TABLE))
-    _run(writer, "gold_append", checkpoints)
+    return _start(writer, "gold_append", checkpoints)
 
 
 def read_stream_table(spark: SparkSession, location: str, columns, empty: DataFrame) -> DataFrame:
@@ -143,7 +160,7 @@ def _silver_rule(amount, minutes):
     return amount.between(*AMOUNT_BOUNDS) & minutes.between(*MINUTE_BOUNDS)
 
 
-def update_monthly_revenue(spark: SparkSession, root: str, checkpoints: str) -> None:
+def update_monthly_revenue(spark: SparkSession, root: str, checkpoints: str) -> StreamingQuery:
     """Running trips and revenue per fleet and pickup month of the rows silver keeps."""
     b = _bronze_both_stream(spark, root)
     kept = b.where(_silver_rule(F.col("total_amount"), minutes_between("pickup_datetime", "dropoff_datetime")))
@@ -155,10 +172,10 @@ def update_monthly_revenue(spark: SparkSession, root: str, checkpoints: str) ->
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         _publish(table_location(root, MONTHLY_REVENUE_TABLE))
     )
-    _run(writer, "monthly_revenue", checkpoints)
+    return _start(writer, "monthly_revenue", checkpoints)
 
 
-def update_hourly_passengers(spark: SparkSession, root: str, checkpoints: str) -> None:
+def update_hourly_passengers(spark: SparkSession, root: str, checkpoints: str) -> StreamingQuery:
     """Running May 2023 passengers per pickup hour (trips reporting 1 to 5 passengers)."""
     b = _bronze_both_stream(spark, root)
     from tripflow.functions.scalar import recover_double
@@ -174,10 +191,10 @@ def update_hourly_passengers(spark: SparkSession, root: str, checkpoints: str) -
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         _publish(table_location(root, HOURLY_PASSENGERS_TABLE))
     )
-    _run(writer, "hourly_passengers", checkpoints)
+    return _start(writer, "hourly_passengers", checkpoints)
 
 
-def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) -> None:
+def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) -> StreamingQuery:
     """Running per-file counts of rows silver keeps and rejects, by rule."""
     b = _bronze_both_stream(spark, root)
     amount = F.col("total_amount")
@@ -193,7 +210,7 @@ def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) ->
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         _publish(table_location(root, REJECTION_COUNTS_TABLE))
     )
-    _run(writer, "rejection_counts", checkpoints)
+    return _start(writer, "rejection_counts", checkpoints)
 
 
 def _published(spark: SparkSession, location: str, empty_schema: str) -> DataFrame:
@@ -255,12 +272,3 @@ def gold_append_table(spark: SparkSession, root: str) -> DataFrame:
     return read_stream_table(spark, table_location(root, GOLD_TABLE), GOLD_COLUMNS, empty)
 
 
-__all__ = [
-    "BATCH_COLUMN",
-    "append_gold",
-    "append_silver",
-    "read_bronze",
-    "update_hourly_passengers",
-    "update_monthly_revenue",
-    "update_rejection_counts",
-]

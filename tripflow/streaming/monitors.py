@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators.rescue import drift_issues
-from tripflow.sources.landing import base_name, group_by_schema
+from tripflow.sources.landing import base_name
 from tripflow.streaming.ingest import BATCH_COLUMN, BatchContext
 from tripflow.tables import table_location
 
@@ -65,13 +65,13 @@ def file_arrival_audit(root: str):
 def schema_drift_alerts(root: str):
     """Monitor writing one alert per landing-file column that disagrees with the bronze schema.
 
-    Works from the footers of the batch's files: one schema per group of files.
+    Works from the schema groups the ingestion batch already read: one schema
+    per group of files, no footer is read twice.
     """
 
     def monitor(spark: SparkSession, ctx: BatchContext) -> None:
         records = []
-        for group in group_by_schema(spark, ctx.paths):
-            schema = spark.read.option("mergeSchema", "false").parquet(group[0]).schema
+        for group, schema in ctx.groups:
             issues = list(drift_issues(schema, ctx.fleet.target_schema))
             for path in group:
                 name = path.rstrip("/").rsplit("/", 1)[-1]
