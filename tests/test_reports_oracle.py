@@ -41,6 +41,8 @@ CASES = [
     ("late_rows_by_file", jobs.late_rows_by_file, quality_sql.LATE_ROWS_BY_FILE_SQL, ()),
     ("duplicate_trips_by_file", jobs.duplicate_trips_by_file, quality_sql.DUPLICATE_TRIPS_BY_FILE_SQL, ()),
     ("numeric_profile_by_file", jobs.numeric_profile_by_file, quality_sql.NUMERIC_PROFILE_BY_FILE_SQL, ()),
+    ("charge_mismatch_by_file", jobs.charge_mismatch_by_file, quality_sql.CHARGE_MISMATCH_BY_FILE_SQL, ()),
+    ("vendor_share_by_month", jobs.vendor_share_by_month, reports_sql.VENDOR_SHARE_BY_MONTH_SQL, ()),
 ]
 
 

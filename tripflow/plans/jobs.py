@@ -30,6 +30,12 @@ QUARANTINE_COMMENTS = {
     "bad_minutes": "True when the duration is NULL or outside the silver bounds.",
 }
 
+# Charge columns whose sum should equal total_amount, where a fleet has them.
+CHARGE_COLUMNS = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+    "improvement_surcharge", "congestion_surcharge", "Airport_fee",
+)
+
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
     return batch.gold_from_tables(spark, folder)
@@ -155,9 +161,28 @@ def approx_amount_percentiles_by_month(spark: SparkSession, folder: str) -> Data
     return reports.approx_amount_percentiles_by_month(gold(spark, folder))
 
 
+def vendor_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.vendor_share_by_month(gold(spark, folder))
+
+
 # Bronze-level quality reports ---------------------------------------------------
 
 
+def charge_mismatch_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file, trips whose total differs from the sum of their typed charge columns."""
+    out = None
+    for fleet in FLEETS:
+        b = batch.bronze(spark, folder, fleet)
+        charges = tuple(c for c in CHARGE_COLUMNS if c in b.columns)
+        part = quality.charge_mismatch(
+            b.select(F.lit(fleet.name).alias("fleet"), F.col("source_file").alias("file_name"), "total_amount",
+                     *charges),
+            charges,
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.orderBy("file_name")
+
+
 def silver_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.silver_rejection_summary(bronze_both(spark, folder))
 

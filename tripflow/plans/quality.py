@@ -232,6 +232,29 @@ def outlier_bounds(profile: DataFrame, margin: float = 1.2) -> DataFrame:
     )
 
 
+def charge_mismatch(bronze: DataFrame, components: tuple[str, ...], tolerance: float = 0.01) -> DataFrame:
+    """Per landing file: trips whose total differs from the sum of its charges by more than ``tolerance``.
+
+    ``bronze`` carries ``fleet``, ``file_name``, ``total_amount`` and the charge
+    columns; a NULL charge counts as zero and a NULL total is counted apart.
+    """
+    charges = None
+    for c in components:
+        term = F.coalesce(F.col(c), F.lit(0.0))
+        charges = term if charges is None else charges + term
+    gap = F.abs(F.col("total_amount") - charges)
+    return (
+        bronze.groupBy("fleet", "file_name")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("total_amount").isNull(), 1)).alias("total_null"),
+            F.count(F.when(gap > tolerance, 1)).alias("mismatched"),
+            F.max(gap).alias("max_gap"),
+        )
+        .orderBy("file_name")
+    )
+
+
 def file_row_reconciliation(landed: DataFrame, bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Row counts per fleet from landing files through bronze, silver and gold.
 

@@ -162,3 +162,41 @@ CROSS JOIN (VALUES ('passenger_count'), ('trip_distance'), ('fare_amount'), ('ti
 LEFT JOIN long l ON l.file_name = r.file_name AND l.column_name = c.column_name
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+CHARGE_MISMATCH_BY_FILE_SQL = """
+WITH charges AS (
+    SELECT 'yellow' AS fleet, file_name, total_amount,
+           coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+           + coalesce(Airport_fee, 0) AS s
+    FROM yellow_trips
+    UNION ALL
+    SELECT 'yellow', file_name, total_amount,
+           coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+           + coalesce(airport_fee, 0)
+    FROM yellow_trips_jan
+    UNION ALL
+    SELECT 'yellow', file_name, total_amount,
+           coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+    FROM yellow_trips_jun
+    UNION ALL
+    SELECT 'green', file_name, total_amount,
+           coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(ehail_fee, 0) + coalesce(improvement_surcharge, 0)
+           + coalesce(congestion_surcharge, 0)
+    FROM green_trips
+    UNION ALL
+    SELECT 'green', file_name, total_amount,
+           coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(ehail_fee, 0) + coalesce(improvement_surcharge, 0)
+           + coalesce(congestion_surcharge, 0)
+    FROM green_trips_jan
+)
+SELECT fleet, file_name, count(*) AS rows,
+       count(*) FILTER (WHERE total_amount IS NULL) AS total_null,
+       count(*) FILTER (WHERE abs(total_amount - s) > 0.01) AS mismatched,
+       max(abs(total_amount - s)) AS max_gap
+FROM charges GROUP BY 1, 2 ORDER BY 2
+"""

@@ -246,6 +246,23 @@ def approx_amount_percentiles_by_month(gold: DataFrame, accuracy: int = PERCENTI
     )
 
 
+def vendor_share_by_month(gold: DataFrame) -> DataFrame:
+    """Each vendor's trips and revenue per fleet and month, and its share of the fleet's month.
+
+    The shares divide by fleet-month totals computed over the aggregated rows
+    (one window partition per fleet and month holds only its vendors).
+    """
+    per_vendor = in_period(gold).groupBy("type_name", "trip_year", "trip_month", "vendor_id", "vendor_name").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    month = Window.partitionBy("type_name", "trip_year", "trip_month")
+    return per_vendor.select(
+        "type_name", "trip_year", "trip_month", "vendor_id", "vendor_name", "trips", "revenue",
+        (F.col("trips") / F.sum("trips").over(month)).alias("trip_share"),
+        (F.col("revenue") / F.sum("revenue").over(month)).alias("revenue_share"),
+    ).orderBy("type_name", "trip_year", "trip_month", "vendor_id")
+
+
 def top_k_by_group(counts: DataFrame, group_cols: list[str], order_cols: list, k: int, rank_name="rank"):
     """Keep the first ``k`` rows of each group by ``order_cols`` (a top-k report).
 

@@ -168,3 +168,14 @@ SILVER_GREEN_BUILD_SQL = GOLD_TRIPS_SQL + """
 SELECT type_id, vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime
 FROM gold WHERE type_id = 2
 """
+
+VENDOR_SHARE_BY_MONTH_SQL = GOLD_TRIPS_SQL + """
+, per_vendor AS (
+    SELECT type_name, trip_year, trip_month, vendor_id, vendor_name, count(*) AS trips,
+           sum(total_amount) AS revenue
+    FROM period GROUP BY 1, 2, 3, 4, 5
+)
+SELECT *, trips / sum(trips) OVER (PARTITION BY type_name, trip_year, trip_month) AS trip_share,
+       revenue / sum(revenue) OVER (PARTITION BY type_name, trip_year, trip_month) AS revenue_share
+FROM per_vendor ORDER BY 1, 2, 3, 4
+"""
