@@ -43,7 +43,9 @@ class Lakehouse:
     landing: dict  # fleet name -> landing folder
     root: str
     checkpoints: str
-    max_files_per_trigger: int | None = None
+    # Bounds the files (and rows) one ingestion micro-batch takes on; a backlog
+    # is worked off in several batches of this size within one refresh.
+    max_files_per_trigger: int | None = 500
     fleets: tuple = field(default=FLEETS)
 
     def landing_dir(self, fleet: Fleet) -> str:

@@ -169,7 +169,8 @@ def landing_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
             ]
             part = _per_file_literals(df, recs, schema)
             out = part if out is None else out.unionByName(part)
-    return out.orderBy(FILE_NAME, "position")
+    # A file spread over several tables of one schema is listed once.
+    return out.distinct().orderBy(FILE_NAME, "position")
 
 
 DRIFT_SCHEMA = T.StructType(
@@ -206,7 +207,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(
             [], "fleet string, file_name string, column_name string, issue string, file_type string, target_type string"
         )
-    return out.orderBy(FILE_NAME, "column_name", "issue")
+    return out.distinct().orderBy(FILE_NAME, "column_name", "issue")
 
 
 def null_profile_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,21 +298,26 @@ def late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_trips_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: rows, distinct rows (every column equal, NULL equal to NULL), repeats.
 
-    Exact: rows are grouped on all their columns. A hot repeated row collapses in
-    the map-side partial aggregation before the shuffle.
+    Exact: rows are grouped on all their columns. Tables sharing a schema are
+    unioned first, so a row repeated across them counts as a repeat. A hot
+    repeated row collapses in the map-side partial aggregation before the shuffle.
     """
     use_utc(spark)
-    out = None
+    by_schema: dict = {}
     for fleet in FLEETS:
         for _, df in landed_tables(spark, folder, fleet):
-            cols = [f"`{c}`" for c in df.columns]
-            part = (
-                df.groupBy(*cols)
-                .agg(F.count(F.lit(1)).alias("_copies"))
-                .groupBy(FILE_NAME)
-                .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-            )
-            out = part if out is None else out.unionByName(part)
+            key = df.schema.simpleString()
+            by_schema[key] = df if key not in by_schema else by_schema[key].unionByName(df)
+    out = None
+    for df in by_schema.values():
+        cols = [f"`{c}`" for c in df.columns]
+        part = (
+            df.groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .groupBy(FILE_NAME)
+            .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        )
+        out = part if out is None else out.unionByName(part)
     return (
         out.groupBy(FILE_NAME)
         .agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"))
