@@ -120,7 +120,7 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
         silver = fresh.where(silver_keep(fleet)).select(*silver_projection(fleet), BATCH_COLUMN)
         silver_loc = table_location(lake.root, fleet.silver_table)
         _overwrite_partitions(with_comments(silver, SILVER_COMMENTS), silver_loc, BATCH_COLUMN)
-        register_table(spark, fleet.silver_table, silver_loc, fleet.table_comment_silver)
+        register_table(spark, fleet.silver_table, silver_loc, fleet.table_comment_silver, SILVER_COMMENTS, (BATCH_COLUMN,))
         written = spark.read.parquet(silver_loc).where(F.col(BATCH_COLUMN).isin(todo))
         key = F.concat(F.lit(f"{fleet.name}-"), F.col(BATCH_COLUMN).cast("string")).alias(GOLD_BATCH_KEY)
         part = written.select(*SILVER_COLUMNS, key)
@@ -128,7 +128,7 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     if new_gold is not None:
         gold = enrich_gold(new_gold, keep=(GOLD_BATCH_KEY,))
         _overwrite_partitions(with_comments(gold, GOLD_COMMENTS), gold_loc, GOLD_BATCH_KEY)
-    register_table(spark, GOLD_TABLE, gold_loc, GOLD_TABLE_COMMENT)
+    register_table(spark, GOLD_TABLE, gold_loc, GOLD_TABLE_COMMENT, GOLD_COMMENTS, (GOLD_BATCH_KEY,))
     return read_table(spark, GOLD_TABLE, list(GOLD_COLUMNS))
 
 

@@ -127,7 +127,7 @@ def top_pickup_zones_by_month(bronze: DataFrame, k: int = 5) -> DataFrame:
     ).orderBy("fleet", "pickup_month", "rank")
 
 
-def approx_distinct_zone_pairs_by_month(bronze: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_zone_pairs_by_month(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact trips and approximate distinct zone pairs per fleet and pickup month (HyperLogLog++)."""
     pu, do = F.col("PULocationID"), F.col("DOLocationID")
     pair = F.when(pu.isNotNull() & do.isNotNull(), F.struct(pu, do))

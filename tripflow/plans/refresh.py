@@ -33,10 +33,19 @@ def refresh_silver(spark: SparkSession, fleet: Fleet, bronze: DataFrame, root: s
     )
 
 
+GOLD_PARTITIONS = ("trip_year", "trip_month")
+
+
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild gold from both silver tables (after both are refreshed) and return it."""
+    """Rebuild gold from both silver tables (after both are refreshed) and return it.
+
+    Gold is stored partitioned by pickup year and month, so month filters of the
+    reports read only their partitions; it is returned in its documented order.
+    """
     silvers = [read_table(spark, f.silver_table, list(SILVER_COLUMNS)) for f in FLEETS]
-    return overwrite_table(spark, gold_rows(*silvers), GOLD_TABLE, root, GOLD_TABLE_COMMENT, GOLD_COMMENTS)
+    return overwrite_table(
+        spark, gold_rows(*silvers), GOLD_TABLE, root, GOLD_TABLE_COMMENT, GOLD_COMMENTS, partition_by=GOLD_PARTITIONS
+    )
 
 
 def gold_table(spark: SparkSession) -> DataFrame:

@@ -182,9 +182,7 @@ def ingest_landing(
 
 def register_bronze(spark: SparkSession, root: str, fleet: Fleet) -> bool:
     """Point ``bronze.raw_<fleet>_taxi_tripdata`` at the bronze folder, if it has data."""
-    try:
-        spark.read.parquet(bronze_location(root, fleet)).schema
-    except Exception:
-        return False
-    register_table(spark, fleet.bronze_table, bronze_location(root, fleet), fleet.table_comment_bronze)
-    return True
+    return register_table(
+        spark, fleet.bronze_table, bronze_location(root, fleet), fleet.table_comment_bronze,
+        bronze_comments(fleet), (BATCH_COLUMN,),
+    )

@@ -119,7 +119,12 @@ def append_gold(spark: SparkSession, root: str, checkpoints: str) -> StreamingQu
         ensure_folder(spark, silver_stream_location(root, fleet), SILVER_SCHEMA)
         s = spark.readStream.schema(SILVER_SCHEMA).parquet(silver_stream_location(root, fleet)).select(*SILVER_COLUMNS)
         union = s if union is None else union.unionByName(s)
-    writer = enrich_gold(union).writeStream.format("parquet").option("path", table_location(root, GOLD_TABLE))
+    writer = (
+        enrich_gold(union)
+        .writeStream.format("parquet")
+        .partitionBy("trip_year", "trip_month")
+        .option("path", table_location(root, GOLD_TABLE))
+    )
     return _start(writer, "gold_append", checkpoints)
 
 

@@ -34,17 +34,48 @@ def with_comments(df: DataFrame, comments: dict) -> DataFrame:
     return df.select(*cols)
 
 
-def register_table(spark: SparkSession, table: str, location: str, comment: str | None = None) -> None:
-    """Point the catalog name at the Parquet folder and set its table comment."""
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_table(
+    spark: SparkSession,
+    table: str,
+    location: str,
+    comment: str | None = None,
+    column_comments: dict | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> bool:
+    """Point the catalog name at the Parquet folder, with table and column comments.
+
+    The table is declared with DDL over the stored schema: comments of data
+    columns also travel in the Parquet files, but partition columns live only
+    in folder names, so the DDL carries every comment. Partitions are then
+    registered so readers see them. Returns False, registering nothing, while
+    the folder holds no data file.
+    """
     create_layers(spark, (table.split(".", 1)[0],))
+    try:
+        stored = spark.read.parquet(location).schema
+    except Exception:
+        return False
+    comments = dict(column_comments or {})
+    columns = []
+    for f in stored.fields:
+        text = comments.get(f.name) or (f.metadata or {}).get("comment")
+        col = f"`{f.name}` {f.dataType.simpleString()}"
+        columns.append(col + (f" COMMENT {_sql_text(text)}" if text else ""))
+    ddl = f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet"
+    if partition_by:
+        ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+    ddl += f" LOCATION {_sql_text(location)}"
+    if comment:
+        ddl += f" COMMENT {_sql_text(comment)}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=location, source="parquet", description=comment or "")
-    if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = '# Partition Information'").count():
-        # A partitioned folder's partitions must be registered before readers see them.
+    spark.sql(ddl)
+    if partition_by:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    if comment:
-        escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{escaped}')")
+    return True
 
 
 def overwrite_table(
@@ -67,7 +98,7 @@ def overwrite_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    register_table(spark, table, location, comment)
+    register_table(spark, table, location, comment, column_comments, partition_by)
     return read_table(spark, table, [f.name for f in df.schema.fields])
 
 
