@@ -180,3 +180,35 @@ def test_refresh_bronze_with_monitors_writes_audit_and_alerts(spark):
         (r["column_name"], r["issue"]) for r in monitors.read_drift_alerts(spark, lake.root).collect()
     )
     assert alerts == [("Airport_fee", "case"), ("VendorID", "type"), ("passenger_count", "type")]
+
+
+def test_folder_read_groups_files_by_schema(spark):
+    from tripflow.sources.landing import group_by_schema, list_files, read_landing_folder
+
+    lake = new_lake()
+    lower = [(("airport_fee" if n == "Airport_fee" else n), t) for n, t in YELLOW_TYPES]
+    for m, types in ((1, drifted(YELLOW_TYPES)), (2, YELLOW_TYPES), (3, YELLOW_TYPES), (4, lower), (5, lower)):
+        yfile(lake, m, types=types)
+    paths = sorted(r["path"] for r in list_files(spark, lake.landing["yellow"]).collect())
+    groups = group_by_schema(spark, paths)
+    assert sorted(len(g) for g in groups) == [1, 2, 2]
+    df = read_landing_folder(spark, lake.landing["yellow"], YELLOW)
+    assert df.count() == 15
+    assert df.where("_rescued_data IS NOT NULL").count() == 3
+    assert df.where("VendorID IS NULL").count() == 3
+
+
+def test_backlog_split_into_small_batches(spark):
+    from dataclasses import replace
+
+    from tripflow.streaming import monitors
+
+    lake = replace(new_lake(), max_files_per_trigger=1)
+    for m in (1, 2, 3):
+        yfile(lake, m, types=drifted(YELLOW_TYPES) if m == 1 else YELLOW_TYPES)
+    done = refresh_bronze(spark, lake, with_monitors=True)
+    assert done["yellow"] == 3
+    assert read_bronze(spark, lake.root, YELLOW).count() == 9
+    audit = monitors.read_file_audit(spark, lake.root).collect()
+    assert sorted(r["rows"] for r in audit) == [3, 3, 3]
+    assert len({r["file_name"] for r in audit}) == 3
