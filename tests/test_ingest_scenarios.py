@@ -212,3 +212,21 @@ def test_backlog_split_into_small_batches(spark):
     audit = monitors.read_file_audit(spark, lake.root).collect()
     assert sorted(r["rows"] for r in audit) == [3, 3, 3]
     assert len({r["file_name"] for r in audit}) == 3
+
+
+def test_folder_schema_profile_and_drift(spark):
+    from tripflow.plans.profiles import folder_drift_report, folder_schema_profile
+
+    lake = new_lake()
+    yfile(lake, 1, types=drifted(YELLOW_TYPES, {"Airport_fee": "airport_fee"}))
+    yfile(lake, 2)
+    profile = folder_schema_profile(spark, lake.landing["yellow"]).collect()
+    assert len(profile) == 38
+    assert ("yellow_tripdata_2023-01.parquet", 1, "VendorID", "bigint") in [tuple(r) for r in profile]
+    drift = sorted((r["file_name"], r["column_name"], r["issue"])
+                   for r in folder_drift_report(spark, lake.landing["yellow"], YELLOW).collect())
+    assert drift == [
+        ("yellow_tripdata_2023-01.parquet", "Airport_fee", "case"),
+        ("yellow_tripdata_2023-01.parquet", "VendorID", "type"),
+        ("yellow_tripdata_2023-01.parquet", "passenger_count", "type"),
+    ]

@@ -103,3 +103,12 @@ def test_exact_quantiles_match_brute_force_with_a_hot_value(spark):
     for g in ("a", "b"):
         vals = [v for gg, v in rows if gg == g and v is not None]
         assert got[g] == [_nearest_rank(vals, p) for p in ps], g
+
+
+def test_command_line_lists_and_runs_reports(spark, sf0001, capsys):
+    from tripflow.__main__ import main, report_names
+
+    names = report_names()
+    assert "avg_monthly_revenue" in names and "numeric_profile" in names and "gold" not in names
+    assert main(["report", "avg_amount_per_trip", "--tables", sf0001, "--show", "5"]) == 0
+    assert "avg_amount_per_trip" in capsys.readouterr().out

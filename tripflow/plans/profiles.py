@@ -324,3 +324,43 @@ def duplicate_trips_by_file(spark: SparkSession, folder: str) -> DataFrame:
         .select(FILE_NAME, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
         .orderBy(FILE_NAME)
     )
+
+
+def folder_schemas(spark: SparkSession, folder: str, glob: str = "*.parquet") -> list[tuple[str, T.StructType]]:
+    """``(file base name, schema as Spark reads it)`` for every file of a landing folder.
+
+    Footers are fingerprinted on the executors; Spark reads one footer per
+    distinct schema.
+    """
+    from tripflow.sources.landing import group_by_schema, list_files
+
+    paths = sorted(r["path"] for r in list_files(spark, folder, glob).select("path").collect())
+    out = []
+    for group in group_by_schema(spark, paths):
+        schema = spark.read.option("mergeSchema", "false").parquet(group[0]).schema
+        out.extend((p.rstrip("/").rsplit("/", 1)[-1], schema) for p in group)
+    return out
+
+
+def folder_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a landing folder with its columns' positions, names and types, as stored."""
+    rows = [
+        (name, i + 1, f.name, f.dataType.simpleString())
+        for name, schema in folder_schemas(spark, folder)
+        for i, f in enumerate(schema.fields)
+    ]
+    return spark.createDataFrame(
+        rows, "file_name string, position int, column_name string, data_type string"
+    ).orderBy(FILE_NAME, "position")
+
+
+def folder_drift_report(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame:
+    """Columns of a landing folder's files that disagree with the fleet's bronze schema."""
+    rows = [
+        (fleet.name, name, c, issue, ft, tt)
+        for name, schema in folder_schemas(spark, folder)
+        for c, issue, ft, tt in drift_issues(schema, fleet.target_schema)
+    ]
+    return spark.createDataFrame(
+        rows, "fleet string, file_name string, column_name string, issue string, file_type string, target_type string"
+    ).orderBy(FILE_NAME, "column_name", "issue")
