@@ -112,3 +112,31 @@ def test_command_line_lists_and_runs_reports(spark, sf0001, capsys):
     assert "avg_monthly_revenue" in names and "numeric_profile" in names and "gold" not in names
     assert main(["report", "avg_amount_per_trip", "--tables", sf0001, "--show", "5"]) == 0
     assert "avg_amount_per_trip" in capsys.readouterr().out
+
+
+def test_generic_profiles_and_filters(spark):
+    from tripflow.operators import frames
+
+    rows = [("a", 1.0, 2, "2023-05-01 10:00:00", "2023-05-01 10:30:00"),
+            ("a", 3.0, None, "2023-05-02 10:00:00", None),
+            ("b", None, None, None, None),
+            ("b", 5.0, 7, "2023-06-01 00:00:00", "2023-06-01 00:00:30")]
+    df = spark.createDataFrame(rows, "g string, x double, n int, pu string, do string").select(
+        "g", "x", "n", F.to_timestamp("pu").alias("pu"), F.to_timestamp("do").alias("do")
+    )
+    num = {(r["g"], r["column_name"]): r for r in frames.profile_numeric(df, ["x", "n"], by=["g"]).collect()}
+    assert num[("a", "x")]["count"] == 2 and num[("a", "x")]["mean"] == 2.0 and num[("a", "x")]["stddev"] > 1.41
+    assert num[("a", "n")]["count"] == 1 and num[("a", "n")]["stddev"] is None
+    assert num[("b", "x")]["min"] == 5.0 and num[("b", "n")]["max"] == 7.0
+    nulls = {(r["g"], r["column_name"]): (r["rows"], r["nulls"]) for r in frames.profile_nulls(df, ["x", "do"], by=["g"]).collect()}
+    assert nulls == {("a", "x"): (2, 0), ("a", "do"): (2, 1), ("b", "x"): (2, 1), ("b", "do"): (2, 1)}
+    tr = {r["g"]: r for r in frames.profile_time_range(df, "pu", "do", by=["g"]).collect()}
+    assert tr["b"]["pickup_nulls"] == 1 and tr["a"]["dropoff_nulls"] == 1 and tr["a"]["rows"] == 2
+    assert frames.filter_duration(df, 1, 90, "pu", "do").count() == 1
+    assert frames.filter_period(df, 2023, (5, 5), ts="pu").count() == 2
+    assert frames.filter_positive(df, ["x", "n"]).count() == 2
+    assert frames.filter_amount(df, 1, 3, column="x").count() == 2
+    pct = frames.profile_percentiles(df, ["g"], ["x"], [0.5, 0.99], exact=True).collect()
+    assert {r["g"]: (r["x_p50"], r["x_p99"]) for r in pct} == {"a": (1.0, 3.0), "b": (5.0, 5.0)}
+    both = frames.union_fleets(df.where("g = 'a'"), df.where("g = 'a'"))
+    assert both.count() == 4

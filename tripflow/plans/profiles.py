@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.config import FLEETS, Fleet
+from tripflow.operators.frames import profile_nulls, profile_numeric, profile_time_range
 from tripflow.operators.rescue import drift_issues
 from tripflow.session import use_utc
 from tripflow.sources.landed_tables import FILE_NAME, landed_tables, landing_files, raw_file_rows
@@ -85,17 +86,7 @@ def numeric_profile_by_file(
         if rows is None:
             continue
         out = rows if out is None else out.unionByName(rows)
-    aggs = []
-    structs = []
-    for c in columns:
-        aggs += [a.alias(f"{c}_{s}") for a, s in zip(_stats(F.col(c)), PROFILE_STATS)]
-        structs.append(_stat_struct({"column_name": c}, c))
-    return (
-        out.groupBy(FILE_NAME)
-        .agg(*aggs)
-        .select(FILE_NAME, F.inline(F.array(*structs)))
-        .orderBy(FILE_NAME, "column_name")
-    )
+    return profile_numeric(out, columns, by=[FILE_NAME]).orderBy(FILE_NAME, "column_name")
 
 
 def time_range_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,19 +107,7 @@ def time_range_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.col(fleet.dropoff_column).alias("dropoff"),
         )
         out = rows if out is None else out.unionByName(rows)
-    return (
-        out.groupBy(FILE_NAME, "fleet")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min("pickup").alias("min_pickup"),
-            F.max("pickup").alias("max_pickup"),
-            F.min("dropoff").alias("min_dropoff"),
-            F.max("dropoff").alias("max_dropoff"),
-            F.count(F.when(F.col("pickup").isNull(), 1)).alias("pickup_nulls"),
-            F.count(F.when(F.col("dropoff").isNull(), 1)).alias("dropoff_nulls"),
-        )
-        .orderBy(FILE_NAME)
-    )
+    return profile_time_range(out, "pickup", "dropoff", by=[FILE_NAME, "fleet"]).orderBy(FILE_NAME)
 
 
 def _file_names(df: DataFrame) -> DataFrame:
@@ -216,15 +195,7 @@ def null_profile_by_file(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for fleet in FLEETS:
         for _, df in landed_tables(spark, folder, fleet):
-            cols = [c for c in df.columns if c != FILE_NAME]
-            aggs = [F.count(F.lit(1)).alias("_rows")] + [
-                F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(cols)
-            ]
-            structs = [
-                F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"))
-                for i, c in enumerate(cols)
-            ]
-            part = df.groupBy(FILE_NAME).agg(*aggs).select(FILE_NAME, F.inline(F.array(*structs)))
+            part = profile_nulls(df, [c for c in df.columns if c != FILE_NAME], by=[FILE_NAME])
             out = part if out is None else out.unionByName(part)
     # A file spread over several tables is the union of its rows.
     return (

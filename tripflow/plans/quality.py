@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tripflow.config import AMOUNT_BOUNDS, MINUTE_BOUNDS, REPORT_MONTHS, REPORT_YEAR, RESCUE_COLUMN
 from tripflow.functions.scalar import minutes_between, pickup_window, recover_double, recover_int
+from tripflow.operators.frames import profile_percentiles
 from tripflow.operators.layers import amount_ok, bad_amount, bad_minutes, minutes_ok
 from tripflow.operators.quantiles import exact_quantiles
 from tripflow.plans.reports import PERCENTILE_ACCURACY, top_k_by_group
@@ -151,24 +152,9 @@ def amount_duration_percentiles(bronze: DataFrame, accuracy: int = PERCENTILE_AC
 
     One array-valued sketch per column instead of one sketch per percentile.
     """
-    ps = list(QUANTILES)
-    return (
-        _positive_trips(bronze)
-        .groupBy("type")
-        .agg(
-            F.percentile_approx("total_amount", ps, accuracy).alias("a"),
-            F.percentile_approx("trip_minutes", ps, accuracy).alias("d"),
-        )
-        .select(
-            "type",
-            F.col("a")[0].alias("total_amount_p50"),
-            F.col("a")[1].alias("total_amount_p99"),
-            F.col("a")[2].alias("total_amount_p999"),
-            F.col("d")[0].alias("duration_p50"),
-            F.col("d")[1].alias("duration_p99"),
-            F.col("d")[2].alias("duration_p999"),
-        )
-        .orderBy("type")
+    trips = _positive_trips(bronze).withColumnRenamed("trip_minutes", "duration")
+    return profile_percentiles(trips, ["type"], ["total_amount", "duration"], QUANTILES, accuracy=accuracy).orderBy(
+        "type"
     )
 
 

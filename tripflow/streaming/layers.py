@@ -27,13 +27,7 @@ from tripflow.functions.scalar import minutes_between, round2
 from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_rows
 from tripflow.plans.refresh import bronze_columns
 from tripflow.sources.landing import base_name
-from tripflow.streaming.ingest import (
-    BATCH_COLUMN,
-    bronze_location,
-    bronze_schema,
-    checkpoint_location,
-    read_bronze,
-)
+from tripflow.streaming.ingest import bronze_location, bronze_schema, checkpoint_location
 from tripflow.tables import table_location
 
 MONTHLY_REVENUE_TABLE = "gold.stream_monthly_revenue"
