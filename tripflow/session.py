@@ -24,12 +24,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Stream checkpoints and lineage-cutting writes go under it. When the setting
-    is missing (a local test session) a private temporary folder is created and
-    recorded in the session so later calls agree.
+    Stream checkpoints and lineage-cutting writes go under it. Only a local
+    session (tests, a laptop) may lack the setting: it then gets a private
+    temporary folder, recorded in the session so later calls agree. On a
+    cluster the setting is required, because a machine-local folder would not
+    survive the loss of that machine.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         d = tempfile.mkdtemp(prefix="tripflow-shared-")
         spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:
