@@ -190,3 +190,35 @@ def test_build_jobs_keep_comments(spark):
 def test_outlier_bounds_cover_p999(spark):
     row = jobs.outlier_bound_selection(spark, folder_of("sf0.01")).collect()[0]
     assert row["amount_upper"] >= row["amount_p999"] and row["minutes_upper"] >= row["duration_p999"]
+
+
+def test_approx_gold_percentiles_within_rank_tolerance(spark):
+    folder = folder_of("sf0.01")
+    gold = jobs.gold(spark, folder).where("trip_year = 2023 AND trip_month BETWEEN 1 AND 5").select(
+        "type_name", "trip_month", "trip_hour", "total_amount"
+    ).toPandas()
+    may = gold[gold["trip_month"] == 5]
+    for r in jobs.approx_median_amount_by_hour(spark, folder).collect():
+        part = may[may["trip_hour"] == r["trip_hour"]]["total_amount"]
+        assert r["trips"] == len(part)
+        assert _rank_ok(part, r["median_amount"], 0.5, 0.01)
+    for r in jobs.approx_amount_percentiles_by_month(spark, folder).collect():
+        part = gold[(gold["type_name"] == r["type_name"]) & (gold["trip_month"] == r["trip_month"])]["total_amount"]
+        assert r["trips"] == len(part)
+        for p, col in ((0.5, "amount_p50"), (0.9, "amount_p90"), (0.99, "amount_p99")):
+            assert _rank_ok(part, r[col], p, 0.001), (r["type_name"], r["trip_month"], p)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rescued_keys_match_parsed_json(spark, scale):
+    import json
+
+    folder = folder_of(scale)
+    expected = {}
+    for r in jobs.bronze_both(spark, folder).where("_rescued_data IS NOT NULL").select(
+        "file_name", "_rescued_data"
+    ).collect():
+        for key in json.loads(r["_rescued_data"]):
+            expected[(r["file_name"], key)] = expected.get((r["file_name"], key), 0) + 1
+    got = {(r["file_name"], r["rescued_key"]): r["rows"] for r in jobs.rescued_key_summary(spark, folder).collect()}
+    assert got == expected
