@@ -53,3 +53,25 @@ def test_matches_reference_sql(spark, scale, name, job, sql, rounded):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(job(spark, folder), folder, sql, rounded=rounded)
+
+
+BUILDS = [
+    ("silver_yellow_build", jobs.silver_yellow_build, reports_sql.SILVER_YELLOW_BUILD_SQL,
+     ["type_id", "vendor_id", "passenger_count", "total_amount", "pickup_datetime", "dropoff_datetime"]),
+    ("silver_green_build", jobs.silver_green_build, reports_sql.SILVER_GREEN_BUILD_SQL,
+     ["type_id", "vendor_id", "passenger_count", "total_amount", "pickup_datetime", "dropoff_datetime"]),
+    ("gold_trips_build", jobs.gold_trips_build, reports_sql.GOLD_TRIPS_BUILD_SQL,
+     ["type_id", "type_name", "vendor_id", "vendor_name", "passenger_count", "total_amount", "pickup_datetime",
+      "dropoff_datetime", "trip_year", "trip_month", "trip_day", "trip_hour"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,business", BUILDS, ids=[b[0] for b in BUILDS])
+def test_builds_match_reference_sql_on_business_columns(spark, name, job, sql, business):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = job(spark, folder)
+    stamps = [c for c in df.columns if c.endswith("_at")]
+    assert df.where(" AND ".join(f"{c} IS NOT NULL" for c in stamps)).count() == df.count()
+    assert_same_rows(df.select(*business), folder, sql)
