@@ -43,6 +43,10 @@ CASES = [
     ("numeric_profile_by_file", jobs.numeric_profile_by_file, quality_sql.NUMERIC_PROFILE_BY_FILE_SQL, ()),
     ("charge_mismatch_by_file", jobs.charge_mismatch_by_file, quality_sql.CHARGE_MISMATCH_BY_FILE_SQL, ()),
     ("vendor_share_by_month", jobs.vendor_share_by_month, reports_sql.VENDOR_SHARE_BY_MONTH_SQL, ()),
+    ("numeric_profile", jobs.numeric_profile, quality_sql.NUMERIC_PROFILE_SQL, ()),
+    ("silver_reject_rows", jobs.silver_reject_rows, quality_sql.SILVER_REJECT_ROWS_SQL, ()),
+    ("file_row_reconciliation", jobs.file_row_reconciliation, quality_sql.FILE_ROW_RECONCILIATION_SQL, ()),
+    ("rescue_recovery_check", jobs.rescue_recovery_check, quality_sql.RESCUE_RECOVERY_CHECK_SQL, ()),
 ]
 
 

@@ -8,29 +8,36 @@ Every trip table has a ``file_name`` column naming its landing file.
 BRONZE_TRIPS_SQL = """
 WITH raw AS (
     SELECT 'yellow' AS fleet, file_name, tpep_pickup_datetime AS pu, tpep_dropoff_datetime AS dof,
-           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance
+           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance,
+           VendorID AS vendor, passenger_count AS passengers
     FROM yellow_trips
     UNION ALL
     SELECT 'yellow', file_name, tpep_pickup_datetime, tpep_dropoff_datetime,
-           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance
+           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance,
+           VendorID, passenger_count
     FROM yellow_trips_jan
     UNION ALL
     SELECT 'yellow', file_name, tpep_pickup_datetime, tpep_dropoff_datetime,
-           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance
+           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance,
+           VendorID, passenger_count
     FROM yellow_trips_jun
     UNION ALL
     SELECT 'green', file_name, lpep_pickup_datetime, lpep_dropoff_datetime,
-           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance
+           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance,
+           VendorID, passenger_count
     FROM green_trips
     UNION ALL
     SELECT 'green', file_name, lpep_pickup_datetime, lpep_dropoff_datetime,
-           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance
+           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance,
+           VendorID, passenger_count
     FROM green_trips_jan
 ),
 bronze AS (
     SELECT fleet, file_name, timezone('UTC', pu) AS pickup_datetime, timezone('UTC', dof) AS dropoff_datetime,
            CAST(trunc((epoch_us(dof) - epoch_us(pu)) / 60000000.0) AS BIGINT) AS trip_minutes,
-           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance
+           PULocationID, DOLocationID, payment_type, tip_amount, total_amount, trip_distance,
+           TRY_CAST(vendor AS INTEGER) AS vendor_id, CAST(passengers AS DOUBLE) AS passenger_count,
+           vendor AS landed_vendor, passengers AS landed_passengers
     FROM raw
 )
 """
@@ -200,3 +207,52 @@ SELECT fleet, file_name, count(*) AS rows,
        max(abs(total_amount - s)) AS max_gap
 FROM charges GROUP BY 1, 2 ORDER BY 2
 """
+
+SILVER_REJECT_ROWS_SQL = BRONZE_TRIPS_SQL + """
+, flagged AS (
+    SELECT fleet, file_name, vendor_id, passenger_count, CAST(total_amount AS DOUBLE) AS total_amount,
+           pickup_datetime, dropoff_datetime, trip_minutes,
+           coalesce(NOT (total_amount BETWEEN 1 AND 180), true) AS bad_amount,
+           coalesce(NOT (trip_minutes BETWEEN 1 AND 90), true) AS bad_minutes
+    FROM bronze
+)
+SELECT * FROM flagged WHERE bad_amount OR bad_minutes
+"""
+
+FILE_ROW_RECONCILIATION_SQL = BRONZE_TRIPS_SQL + """
+SELECT fleet, count(*) AS landed_rows, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE total_amount BETWEEN 1 AND 180 AND trip_minutes BETWEEN 1 AND 90) AS silver_rows,
+       count(*) FILTER (WHERE total_amount BETWEEN 1 AND 180 AND trip_minutes BETWEEN 1 AND 90) AS gold_rows
+FROM bronze GROUP BY fleet ORDER BY fleet
+"""
+
+RESCUE_RECOVERY_CHECK_SQL = BRONZE_TRIPS_SQL + """
+SELECT file_name, count(landed_vendor) AS vendor_landed, count(vendor_id) AS vendor_recovered,
+       count(landed_passengers) AS passengers_landed, count(passenger_count) AS passengers_recovered,
+       sum(CAST(landed_passengers AS DOUBLE)) AS passenger_sum_landed, sum(passenger_count) AS passenger_sum_recovered
+FROM bronze GROUP BY file_name ORDER BY file_name
+"""
+
+STREAM_REJECTION_COUNTS_SQL = SILVER_REJECTION_SUMMARY_SQL
+
+NUMERIC_PROFILE_SQL = """
+WITH landed AS (
+    SELECT 'yellow' AS fleet, file_name, CAST(passenger_count AS DOUBLE) AS passenger_count, total_amount
+    FROM yellow_trips
+    UNION ALL SELECT 'yellow', file_name, CAST(passenger_count AS DOUBLE), total_amount FROM yellow_trips_jan
+    UNION ALL SELECT 'yellow', file_name, CAST(passenger_count AS DOUBLE), total_amount FROM yellow_trips_jun
+    UNION ALL SELECT 'green', file_name, CAST(passenger_count AS DOUBLE), total_amount FROM green_trips
+    UNION ALL SELECT 'green', file_name, CAST(passenger_count AS DOUBLE), total_amount FROM green_trips_jan
+), scoped AS (
+    SELECT fleet, 'folder' AS scope, passenger_count, total_amount FROM landed
+    UNION ALL
+    SELECT fleet, 'january', passenger_count, total_amount FROM landed WHERE file_name LIKE '%2023-01.parquet'
+), long AS (
+    SELECT fleet, scope, 'passenger_count' AS column_name, passenger_count AS v FROM scoped
+    UNION ALL
+    SELECT fleet, scope, 'total_amount', total_amount FROM scoped
+)
+SELECT fleet, scope, column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev,
+       min(v) AS min, max(v) AS max
+FROM long GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

@@ -179,3 +179,11 @@ SELECT *, trips / sum(trips) OVER (PARTITION BY type_name, trip_year, trip_month
        revenue / sum(revenue) OVER (PARTITION BY type_name, trip_year, trip_month) AS revenue_share
 FROM per_vendor ORDER BY 1, 2, 3, 4
 """
+
+# Running totals kept by the streams end equal to these batch statements.
+STREAM_MONTHLY_REVENUE_SQL = GOLD_TRIPS_SQL + """
+SELECT type_name, trip_year, trip_month, count(*) AS trips, sum(total_amount) AS revenue
+FROM gold GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+STREAM_HOURLY_PASSENGERS_SQL = AVG_PASSENGERS_PER_HOUR_SQL
