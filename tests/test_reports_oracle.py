@@ -47,6 +47,10 @@ CASES = [
     ("silver_reject_rows", jobs.silver_reject_rows, quality_sql.SILVER_REJECT_ROWS_SQL, ()),
     ("file_row_reconciliation", jobs.file_row_reconciliation, quality_sql.FILE_ROW_RECONCILIATION_SQL, ()),
     ("rescue_recovery_check", jobs.rescue_recovery_check, quality_sql.RESCUE_RECOVERY_CHECK_SQL, ()),
+    ("landing_schema_profile", jobs.landing_schema_profile, quality_sql.LANDING_SCHEMA_PROFILE_SQL, ()),
+    ("schema_drift_report", jobs.schema_drift_report, quality_sql.SCHEMA_DRIFT_REPORT_SQL, ()),
+    ("null_profile_by_file", jobs.null_profile_by_file, quality_sql.NULL_PROFILE_BY_FILE_SQL, ()),
+    ("landing_file_inventory", jobs.landing_file_inventory, quality_sql.LANDING_FILE_INVENTORY_SQL, ()),
 ]
 
 

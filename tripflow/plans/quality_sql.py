@@ -256,3 +256,122 @@ SELECT fleet, scope, column_name, count(v) AS count, avg(v) AS mean, stddev_samp
        min(v) AS min, max(v) AS max
 FROM long GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+# Columns of the landed tables as DuckDB describes them, with Spark SQL type names.
+LANDED_COLUMNS_SQL = """
+WITH cols AS (
+    SELECT table_name,
+           CASE WHEN table_name LIKE 'yellow%' THEN 'yellow' ELSE 'green' END AS fleet,
+           CAST(row_number() OVER (PARTITION BY table_name ORDER BY column_index) AS INTEGER) AS position,
+           column_name,
+           CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                          WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                          WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date' WHEN 'FLOAT' THEN 'float'
+                          WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type
+    FROM duckdb_columns()
+    WHERE table_name IN ('yellow_trips', 'yellow_trips_jan', 'yellow_trips_jun', 'green_trips', 'green_trips_jan')
+      AND column_name <> 'file_name'
+),
+files AS (
+    SELECT DISTINCT 'yellow_trips' AS table_name, file_name FROM yellow_trips
+    UNION ALL SELECT DISTINCT 'yellow_trips_jan', file_name FROM yellow_trips_jan
+    UNION ALL SELECT DISTINCT 'yellow_trips_jun', file_name FROM yellow_trips_jun
+    UNION ALL SELECT DISTINCT 'green_trips', file_name FROM green_trips
+    UNION ALL SELECT DISTINCT 'green_trips_jan', file_name FROM green_trips_jan
+),
+file_columns AS (
+    SELECT f.file_name, c.fleet, c.position, c.column_name, c.data_type
+    FROM files f JOIN cols c USING (table_name)
+)
+"""
+
+LANDING_SCHEMA_PROFILE_SQL = LANDED_COLUMNS_SQL + """
+SELECT DISTINCT file_name, position, column_name, data_type FROM file_columns ORDER BY 1, 2
+"""
+
+# The bronze target schemas: column name and type of each fleet, in bronze order.
+BRONZE_TARGETS_SQL = """
+, target(fleet, column_name, data_type) AS (VALUES
+    ('yellow', 'VendorID', 'int'), ('yellow', 'tpep_pickup_datetime', 'timestamp'),
+    ('yellow', 'tpep_dropoff_datetime', 'timestamp'), ('yellow', 'passenger_count', 'bigint'),
+    ('yellow', 'trip_distance', 'double'), ('yellow', 'RatecodeID', 'bigint'),
+    ('yellow', 'store_and_fwd_flag', 'string'), ('yellow', 'PULocationID', 'int'), ('yellow', 'DOLocationID', 'int'),
+    ('yellow', 'payment_type', 'bigint'), ('yellow', 'fare_amount', 'double'), ('yellow', 'extra', 'double'),
+    ('yellow', 'mta_tax', 'double'), ('yellow', 'tip_amount', 'double'), ('yellow', 'tolls_amount', 'double'),
+    ('yellow', 'improvement_surcharge', 'double'), ('yellow', 'total_amount', 'double'),
+    ('yellow', 'congestion_surcharge', 'double'), ('yellow', 'Airport_fee', 'double'),
+    ('green', 'VendorID', 'int'), ('green', 'lpep_pickup_datetime', 'timestamp'),
+    ('green', 'lpep_dropoff_datetime', 'timestamp'), ('green', 'store_and_fwd_flag', 'string'),
+    ('green', 'RatecodeID', 'bigint'), ('green', 'PULocationID', 'int'), ('green', 'DOLocationID', 'int'),
+    ('green', 'passenger_count', 'bigint'), ('green', 'trip_distance', 'double'), ('green', 'fare_amount', 'double'),
+    ('green', 'extra', 'double'), ('green', 'mta_tax', 'double'), ('green', 'tip_amount', 'double'),
+    ('green', 'tolls_amount', 'double'), ('green', 'ehail_fee', 'double'), ('green', 'improvement_surcharge', 'double'),
+    ('green', 'total_amount', 'double'), ('green', 'payment_type', 'bigint'), ('green', 'trip_type', 'bigint'),
+    ('green', 'congestion_surcharge', 'double')
+)
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = LANDED_COLUMNS_SQL + BRONZE_TARGETS_SQL + """
+, matched AS (
+    SELECT fc.fleet, fc.file_name, t.column_name AS target_name, fc.column_name AS file_column,
+           fc.data_type AS file_type, t.data_type AS target_type
+    FROM file_columns fc JOIN target t ON t.fleet = fc.fleet AND lower(t.column_name) = lower(fc.column_name)
+), issues AS (
+    SELECT fleet, file_name, target_name AS column_name, 'type' AS issue, file_type, target_type
+    FROM matched WHERE file_type <> target_type
+    UNION ALL
+    SELECT fleet, file_name, target_name, 'case', file_type, target_type
+    FROM matched WHERE file_type = target_type AND file_column <> target_name
+    UNION ALL
+    SELECT fc.fleet, fc.file_name, fc.column_name, 'extra', fc.data_type, CAST(NULL AS VARCHAR)
+    FROM file_columns fc
+    WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.fleet = fc.fleet AND lower(t.column_name) = lower(fc.column_name))
+    UNION ALL
+    SELECT t.fleet, f.file_name, t.column_name, 'missing', CAST(NULL AS VARCHAR), t.data_type
+    FROM (SELECT DISTINCT fleet, file_name FROM file_columns) f JOIN target t USING (fleet)
+    WHERE NOT EXISTS (SELECT 1 FROM file_columns fc
+                      WHERE fc.file_name = f.file_name AND lower(fc.column_name) = lower(t.column_name))
+)
+SELECT DISTINCT * FROM issues ORDER BY file_name, column_name, issue
+"""
+
+STREAM_SCHEMA_DRIFT_ALERTS_SQL = SCHEMA_DRIFT_REPORT_SQL
+
+NULL_PROFILE_BY_FILE_SQL = """
+WITH u AS (
+    UNPIVOT (SELECT file_name, coalesce(COLUMNS(* EXCLUDE file_name)::VARCHAR, chr(0)) FROM yellow_trips)
+        ON COLUMNS(* EXCLUDE file_name) INTO NAME column_name VALUE v
+    UNION ALL
+    UNPIVOT (SELECT file_name, coalesce(COLUMNS(* EXCLUDE file_name)::VARCHAR, chr(0)) FROM yellow_trips_jan)
+        ON COLUMNS(* EXCLUDE file_name) INTO NAME column_name VALUE v
+    UNION ALL
+    UNPIVOT (SELECT file_name, coalesce(COLUMNS(* EXCLUDE file_name)::VARCHAR, chr(0)) FROM yellow_trips_jun)
+        ON COLUMNS(* EXCLUDE file_name) INTO NAME column_name VALUE v
+    UNION ALL
+    UNPIVOT (SELECT file_name, coalesce(COLUMNS(* EXCLUDE file_name)::VARCHAR, chr(0)) FROM green_trips)
+        ON COLUMNS(* EXCLUDE file_name) INTO NAME column_name VALUE v
+    UNION ALL
+    UNPIVOT (SELECT file_name, coalesce(COLUMNS(* EXCLUDE file_name)::VARCHAR, chr(0)) FROM green_trips_jan)
+        ON COLUMNS(* EXCLUDE file_name) INTO NAME column_name VALUE v
+)
+SELECT file_name, column_name, count(*) AS rows, count(*) FILTER (WHERE v = chr(0)) AS nulls
+FROM u GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+LANDING_FILE_INVENTORY_SQL = LANDED_COLUMNS_SQL + """
+, counts AS (
+    SELECT 'yellow_trips' AS table_name, file_name, count(*) AS n FROM yellow_trips GROUP BY file_name
+    UNION ALL SELECT 'yellow_trips_jan', file_name, count(*) FROM yellow_trips_jan GROUP BY file_name
+    UNION ALL SELECT 'yellow_trips_jun', file_name, count(*) FROM yellow_trips_jun GROUP BY file_name
+    UNION ALL SELECT 'green_trips', file_name, count(*) FROM green_trips GROUP BY file_name
+    UNION ALL SELECT 'green_trips_jan', file_name, count(*) FROM green_trips_jan GROUP BY file_name
+), ncols AS (
+    SELECT table_name, count(*) AS ncols FROM cols GROUP BY table_name
+), per_file AS (
+    SELECT file_name, sum(n) AS n, max(ncols) AS ncols FROM counts JOIN ncols USING (table_name) GROUP BY file_name
+)
+SELECT l.file_name, l.fleet, l.data_month, timezone('UTC', l.modified_at) AS modified_at,
+       timezone('UTC', l.landed_at) AS landed_at, CAST(coalesce(p.n, 0) AS BIGINT) AS rows,
+       CAST(p.ncols AS INTEGER) AS columns
+FROM landing_files l LEFT JOIN per_file p USING (file_name) ORDER BY 1
+"""
