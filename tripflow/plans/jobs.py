@@ -38,10 +38,12 @@ CHARGE_COLUMNS = (
 
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold trips derived lazily from the landed tables (bronze, silver and gold in one plan)."""
     return batch.gold_from_tables(spark, folder)
 
 
 def bronze_both(spark: SparkSession, folder: str) -> DataFrame:
+    """Both fleets' bronze rows derived lazily from the landed tables, with the columns they share."""
     return batch.bronze_both(spark, folder)
 
 
@@ -86,82 +88,106 @@ def gold_monthly_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_amount_per_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean yellow trip amount per month of the report period, rounded to cents."""
     return reports.avg_amount_per_trip(gold(spark, folder))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Total yellow revenue per month of the report period, unrounded."""
     return reports.monthly_revenue(gold(spark, folder))
 
 
 def avg_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the monthly yellow revenue over the months that have trips."""
     return reports.avg_monthly_revenue(gold(spark, folder))
 
 
 def avg_passengers_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean passengers per pickup hour in May 2023, both fleets, trips reporting 1-5 passengers."""
     return reports.avg_passengers_per_hour(gold(spark, folder))
 
 
 def avg_passengers_per_hour_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean passengers per pickup hour in May 2023 for each fleet (1-5 passengers), rounded to cents."""
     return reports.avg_passengers_per_hour_by_fleet(gold(spark, folder))
 
 
 def monthly_revenue_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and unrounded mean amount per fleet and month of the report period."""
     return reports.monthly_revenue_by_fleet(gold(spark, folder))
 
 
 def avg_amount_by_vendor_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean amount (rounded) per fleet, vendor and month; unknown and NULL vendors are groups of
+    their own.
+    """
     return reports.avg_amount_by_vendor_month(gold(spark, folder))
 
 
 def hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per fleet, month and pickup hour of the report period, to see the daily demand curve."""
     return reports.hourly_trip_counts(gold(spark, folder))
 
 
 def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and mean reported passengers (all values) per fleet and UTC pickup date."""
     return reports.daily_trip_summary(gold(spark, folder))
 
 
 def avg_trip_minutes_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean whole-minute duration (rounded) per fleet and pickup hour, to see congestion by hour."""
     return reports.avg_trip_minutes_by_hour(gold(spark, folder))
 
 
 def trip_minutes_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per whole-minute duration and fleet (1 to 90 minutes in gold)."""
     return reports.trip_minutes_distribution(gold(spark, folder))
 
 
 def amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per ``band``-dollar amount band; band b covers [b, b + band)."""
     return reports.amount_histogram(gold(spark, folder))
 
 
 def weekday_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per fleet, weekday (1 = Monday to 7 = Sunday) and pickup hour."""
     return reports.weekday_hour_counts(gold(spark, folder))
 
 
 def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per reported passenger count and fleet, NULL counts included as their own group."""
     return reports.passenger_count_distribution(gold(spark, folder))
 
 
 def unknown_vendor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold trips whose vendor has no registered name, by fleet and vendor code."""
     return reports.unknown_vendor_report(gold(spark, folder))
 
 
 def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold trips whose pickup lies outside the report period, by fleet and pickup month."""
     return reports.out_of_period_trips(gold(spark, folder))
 
 
 def passenger_quality_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fleet and vendor, trips reporting no, zero or more than five passengers (driver-reported, kept in
+    gold).
+    """
     return reports.passenger_quality_by_vendor(gold(spark, folder))
 
 
 def approx_median_amount_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact trip count and approximate median amount per pickup hour, May 2023, both fleets."""
     return reports.approx_median_amount_by_hour(gold(spark, folder))
 
 
 def approx_amount_percentiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90, p99 of the amount per fleet and month; one sketch per group."""
     return reports.approx_amount_percentiles_by_month(gold(spark, folder))
 
 
 def vendor_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's trips and revenue per fleet and month, and its share of the fleet's month."""
     return reports.vendor_share_by_month(gold(spark, folder))
 
 
@@ -184,6 +210,7 @@ def charge_mismatch_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: bronze rows, failures of each silver rule (NULL or out of range), silver rows."""
     return quality.silver_rejection_summary(bronze_both(spark, folder))
 
 
@@ -197,34 +224,42 @@ def silver_reject_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescued_key_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bronze source file, each key found in the rescue column and the rows holding it."""
     return quality.rescued_key_summary(bronze_both(spark, folder))
 
 
 def payment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, charged amount and tips per fleet and payment type over all bronze rows."""
     return quality.payment_type_summary(bronze_both(spark, folder))
 
 
 def pickup_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per fleet and pickup zone; a hot zone is combined map-side."""
     return quality.pickup_zone_counts(bronze_both(spark, folder))
 
 
 def zone_pair_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean distance and mean amount per fleet and pickup-dropoff zone pair, outliers included."""
     return quality.zone_pair_summary(bronze_both(spark, folder))
 
 
 def top_pickup_zones_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` busiest pickup zones per fleet and pickup month (ties to the lower zone)."""
     return quality.top_pickup_zones_by_month(bronze_both(spark, folder))
 
 
 def approx_distinct_zone_pairs_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact trips and approximate distinct zone pairs per fleet and pickup month (HyperLogLog++)."""
     return quality.approx_distinct_zone_pairs_by_month(bronze_both(spark, folder))
 
 
 def amount_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p99 and p99.9 of amount and whole-minute duration per fleet."""
     return quality.amount_duration_percentiles(bronze_both(spark, folder))
 
 
 def exact_percentile_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank p50, p99 and p99.9 of amount and duration per fleet."""
     return quality.exact_percentile_profile(bronze_both(spark, folder))
 
 

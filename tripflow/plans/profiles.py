@@ -163,6 +163,7 @@ DRIFT_SCHEMA = T.StructType(
 
 
 def drift_records(file_schema: T.StructType, fleet: Fleet) -> list[dict]:
+    """The drift issues of one file schema as records for a literal array."""
     return [
         {"column_name": c, "issue": i, "file_type": ft, "target_type": tt}
         for c, i, ft, tt in drift_issues(file_schema, fleet.target_schema, passthrough=(FILE_NAME,))

@@ -74,6 +74,7 @@ def rescued_key_summary(bronze: DataFrame) -> DataFrame:
 
 
 def payment_type_summary(bronze: DataFrame) -> DataFrame:
+    """Trips, charged amount and tips per fleet and payment type over all bronze rows."""
     return (
         bronze.groupBy("fleet", "payment_type")
         .agg(
@@ -95,6 +96,7 @@ def pickup_zone_counts(bronze: DataFrame) -> DataFrame:
 
 
 def zone_pair_summary(bronze: DataFrame) -> DataFrame:
+    """Trips, mean distance and mean amount per fleet and pickup-dropoff zone pair, outliers included."""
     return (
         bronze.groupBy("fleet", "PULocationID", "DOLocationID")
         .agg(

@@ -80,6 +80,7 @@ def avg_passengers_per_hour(gold: DataFrame) -> DataFrame:
 
 
 def avg_passengers_per_hour_by_fleet(gold: DataFrame) -> DataFrame:
+    """Trips and mean passengers per pickup hour in May 2023 for each fleet (1-5 passengers), rounded to cents."""
     return (
         _may_with_passengers(gold)
         .groupBy("type_name", "trip_hour")
@@ -89,6 +90,7 @@ def avg_passengers_per_hour_by_fleet(gold: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_by_fleet(gold: DataFrame) -> DataFrame:
+    """Trips, revenue and unrounded mean amount per fleet and month of the report period."""
     return (
         in_period(gold)
         .groupBy("type_name", "trip_year", "trip_month")
@@ -100,6 +102,7 @@ def monthly_revenue_by_fleet(gold: DataFrame) -> DataFrame:
 
 
 def avg_amount_by_vendor_month(gold: DataFrame) -> DataFrame:
+    """Trips and mean amount (rounded) per fleet, vendor and month; unknown and NULL vendors are groups of their own."""
     return (
         in_period(gold)
         .groupBy("type_name", "vendor_id", "vendor_name", "trip_year", "trip_month")
@@ -110,6 +113,7 @@ def avg_amount_by_vendor_month(gold: DataFrame) -> DataFrame:
 
 
 def hourly_trip_counts(gold: DataFrame) -> DataFrame:
+    """Trips per fleet, month and pickup hour of the report period, to see the daily demand curve."""
     return (
         in_period(gold)
         .groupBy("type_name", "trip_year", "trip_month", "trip_hour")
@@ -119,6 +123,7 @@ def hourly_trip_counts(gold: DataFrame) -> DataFrame:
 
 
 def daily_trip_summary(gold: DataFrame) -> DataFrame:
+    """Trips, revenue and mean reported passengers (all values) per fleet and UTC pickup date."""
     return (
         in_period(gold)
         .groupBy("type_name", F.to_date("pickup_datetime").alias("trip_date"))
@@ -132,6 +137,7 @@ def daily_trip_summary(gold: DataFrame) -> DataFrame:
 
 
 def avg_trip_minutes_by_hour(gold: DataFrame) -> DataFrame:
+    """Trips and mean whole-minute duration (rounded) per fleet and pickup hour, to see congestion by hour."""
     return (
         in_period(gold)
         .groupBy("type_name", "trip_hour")
@@ -141,6 +147,7 @@ def avg_trip_minutes_by_hour(gold: DataFrame) -> DataFrame:
 
 
 def trip_minutes_distribution(gold: DataFrame) -> DataFrame:
+    """Trips per whole-minute duration and fleet (1 to 90 minutes in gold)."""
     return (
         in_period(gold)
         .groupBy("type_name", trip_minutes().alias("trip_minutes"))
@@ -172,6 +179,7 @@ def weekday_hour_counts(gold: DataFrame) -> DataFrame:
 
 
 def passenger_count_distribution(gold: DataFrame) -> DataFrame:
+    """Trips per reported passenger count and fleet, NULL counts included as their own group."""
     return (
         in_period(gold)
         .groupBy("type_name", "passenger_count")
@@ -203,6 +211,7 @@ def out_of_period_trips(gold: DataFrame, year: int = REPORT_YEAR, months=REPORT_
 
 
 def passenger_quality_by_vendor(gold: DataFrame) -> DataFrame:
+    """Per fleet and vendor, trips reporting no, zero or more than five passengers (driver-reported, kept in gold)."""
     pc = F.col("passenger_count")
     return (
         gold.groupBy("type_name", "vendor_id")
