@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     rep = sub.add_parser("report", help="run one report over landed trip tables")
     rep.add_argument("name", choices=report_names())
     rep.add_argument("--tables", required=True, help="folder of the landed trip tables")
-    rep.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    rep.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     rep.add_argument("--show", type=int, default=50)
     args = parser.parse_args(argv)
 
@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     df = getattr(jobs, args.name)(spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -28,7 +28,7 @@ from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold,
 from tripflow.plans.refresh import bronze_columns
 from tripflow.sources.landing import base_name
 from tripflow.streaming.ingest import bronze_location, bronze_schema, checkpoint_location
-from tripflow.tables import table_location
+from tripflow.tables import latest_version, publish_version, table_location
 
 MONTHLY_REVENUE_TABLE = "gold.stream_monthly_revenue"
 HOURLY_PASSENGERS_TABLE = "gold.stream_hourly_passengers"
@@ -149,8 +149,10 @@ def _bronze_both_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish(location: str):
+    """Publish each complete result as a new version; readers take the newest."""
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(location)
+        publish_version(batch.coalesce(1), location)
 
     return publish
 
@@ -213,10 +215,10 @@ def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) ->
 
 
 def _published(spark: SparkSession, location: str, empty_schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(location)
-    except Exception:
+    path = latest_version(spark, location)
+    if path is None:
         return spark.createDataFrame([], empty_schema)
+    return spark.read.parquet(path)
 
 
 def monthly_revenue_table(spark: SparkSession, root: str) -> DataFrame:

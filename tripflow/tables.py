@@ -1,14 +1,20 @@
 """Layer tables: where they live, how they are written and documented.
 
-Every layer table is a Parquet folder under a lakehouse root
-(``<root>/<layer>/<table>``) registered in the session catalog as
-``<layer>.<table>``. Column comments travel in the Parquet schema (Spark keeps
-field metadata in the files), and the table comment is reapplied on every
-refresh, because overwriting a table drops it.
+Every layer table lives under a lakehouse root (``<root>/<layer>/<table>``) and
+is registered in the session catalog as ``<layer>.<table>``. A rebuilt table
+is published as a new version folder beside the old ones and the catalog name
+is then pointed at it, so readers switch from one complete version to the
+next and never see a half-written table; nothing earlier is deleted (old
+versions are kept for rollback until an operator removes them). Column
+comments travel in the Parquet schema, and the table is declared with DDL
+carrying every comment on each refresh.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +84,44 @@ def register_table(
     return True
 
 
+VERSIONS = "_versions"
+
+
+def publish_version(
+    df: DataFrame, location: str, partition_by: tuple[str, ...] = (), options: dict | None = None
+) -> str:
+    """Write ``df`` as a new version folder under ``location`` and record it; returns its path.
+
+    Version folders are hidden from plain listings of ``location`` (their names
+    start with an underscore) and ordered by their UTC timestamp prefix; the
+    record of versions is only ever appended to.
+    """
+    spark = df.sparkSession
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000)) + f"{now % 1_000_000_000:09d}"
+    version = stamp + "-" + uuid.uuid4().hex[:12]
+    path = f"{location.rstrip('/')}/_v{version}"
+    writer = df.write.mode("errorifexists")
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    record = spark.createDataFrame([(version, path)], "version string, path string")
+    record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{VERSIONS}")
+    return path
+
+
+def latest_version(spark: SparkSession, location: str) -> str | None:
+    """Path of the newest published version under ``location``, or None."""
+    try:
+        versions = spark.read.parquet(f"{location.rstrip('/')}/{VERSIONS}")
+    except Exception:
+        return None
+    row = versions.orderBy(F.col("version").desc()).select("path").first()
+    return None if row is None else row["path"]
+
+
 def overwrite_table(
     spark: SparkSession,
     df: DataFrame,
@@ -87,18 +131,15 @@ def overwrite_table(
     column_comments: dict | None = None,
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Replace a materialized table with ``df`` and return it as stored.
+    """Replace a materialized table's content with ``df`` and return it as stored.
 
-    Parquet overwrites are not atomic: one writer per table is assumed, and a
-    failed refresh is repaired by running it again.
+    The new content is published as a new version and the catalog name is
+    pointed at it once the write has succeeded; a failed refresh leaves the
+    previous version in place.
     """
-    location = table_location(root, table)
     out = with_comments(df, column_comments or {})
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    register_table(spark, table, location, comment, column_comments, partition_by)
+    path = publish_version(out, table_location(root, table), partition_by)
+    register_table(spark, table, path, comment, column_comments, partition_by)
     return read_table(spark, table, [f.name for f in df.schema.fields])
 
 
