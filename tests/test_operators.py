@@ -140,3 +140,17 @@ def test_generic_profiles_and_filters(spark):
     assert {r["g"]: (r["x_p50"], r["x_p99"]) for r in pct} == {"a": (1.0, 3.0), "b": (5.0, 5.0)}
     both = frames.union_fleets(df.where("g = 'a'"), df.where("g = 'a'"))
     assert both.count() == 4
+
+
+def test_versions_replace_content_without_deleting(spark, tmp_path):
+    import os
+
+    from tripflow.tables import latest_version, publish_version
+
+    location = str(tmp_path / "table")
+    assert latest_version(spark, location) is None
+    first = publish_version(spark.createDataFrame([(1,)], "x int"), location)
+    second = publish_version(spark.createDataFrame([(2,), (3,)], "x int"), location)
+    assert latest_version(spark, location) == second
+    assert sorted(r[0] for r in spark.read.parquet(latest_version(spark, location)).collect()) == [2, 3]
+    assert os.path.isdir(first) and [r[0] for r in spark.read.parquet(first).collect()] == [1]
