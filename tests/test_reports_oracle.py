@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB on the sf0.01 tables and the odd tables."""
+"""Every report with expected-result SQL matches DuckDB on the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,rounded", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, scale, name, job, sql, rounded):
+def test_matches_expected_sql(spark, scale, name, job, sql, rounded):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -75,7 +75,7 @@ BUILDS = [
 
 
 @pytest.mark.parametrize("name,job,sql,business", BUILDS, ids=[b[0] for b in BUILDS])
-def test_builds_match_reference_sql_on_business_columns(spark, name, job, sql, business):
+def test_builds_match_expected_sql_on_business_columns(spark, name, job, sql, business):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -1,4 +1,4 @@
-"""Reference SQL for the bronze-level quality reports and landing-file profiles.
+"""Expected-result SQL for the bronze-level quality reports and landing-file profiles.
 
 For DuckDB over the landed trip tables registered as views under their names.
 Every trip table has a ``file_name`` column naming its landing file.

@@ -1,4 +1,4 @@
-"""Reference SQL for the gold reports, for DuckDB over the landed trip tables.
+"""Expected-result SQL for the gold reports, for DuckDB over the landed trip tables.
 
 Each constant states what one report returns, independently of the Spark
 plan: the tables are registered as views under their names and the whole
