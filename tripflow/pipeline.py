@@ -31,7 +31,15 @@ from tripflow.plans.refresh import gold_table, refresh_gold, refresh_silver
 from tripflow.session import create_layers, use_utc
 from tripflow.streaming import layers as streams
 from tripflow.streaming import monitors
-from tripflow.streaming.ingest import BATCH_COLUMN, bronze_location, read_bronze, register_bronze, start_ingest
+from tripflow.streaming.ingest import (
+    BATCH_COLUMN,
+    bronze_location,
+    log_batches,
+    logged_batches,
+    read_bronze,
+    register_bronze,
+    start_ingest,
+)
 from tripflow.tables import read_table, register_table, table_location, with_comments
 
 
@@ -87,32 +95,28 @@ def refresh_all_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return refresh_gold(spark, lake.root)
 
 
-def _batch_ids(spark: SparkSession, location: str, column: str = BATCH_COLUMN) -> set:
-    try:
-        df = spark.read.parquet(location)
-    except Exception:
-        return set()
-    return {r[0] for r in df.select(column).distinct().collect()}
-
-
 def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Ingest new files, then merge only unmerged bronze batches into silver and gold.
 
     Silver and gold are partitioned by the bronze batch they came from (a
-    hidden column); a batch is merged when gold has no partition for it. The
+    hidden column). New batches are found from two small append-only logs --
+    the batches ingestion wrote and the batches already merged into gold -- so
+    no table is scanned to find them. The
     merge of all new batches is one write per table with dynamic partition
     overwrite, so an interrupted merge is repaired by running it again, and
     rows merged before keep their ``processed_at`` and ``updated_at``.
     """
     refresh_bronze(spark, lake)
     gold_loc = table_location(lake.root, GOLD_TABLE)
-    merged = _batch_ids(spark, gold_loc, GOLD_BATCH_KEY)
+    merged = logged_batches(spark, gold_loc)
     new_gold = None
+    merging: list[str] = []
     for fleet in lake.fleets:
         if not _has_bronze(spark, lake, fleet):
             continue
         todo = sorted(
-            i for i in _batch_ids(spark, bronze_location(lake.root, fleet)) if f"{fleet.name}-{i}" not in merged
+            int(i) for i in logged_batches(spark, bronze_location(lake.root, fleet))
+            if f"{fleet.name}-{i}" not in merged
         )
         if not todo:
             continue
@@ -125,9 +129,12 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
         key = F.concat(F.lit(f"{fleet.name}-"), F.col(BATCH_COLUMN).cast("string")).alias(GOLD_BATCH_KEY)
         part = written.select(*SILVER_COLUMNS, key)
         new_gold = part if new_gold is None else new_gold.unionByName(part)
+        merging.extend(f"{fleet.name}-{i}" for i in todo)
     if new_gold is not None:
         gold = enrich_gold(new_gold, keep=(GOLD_BATCH_KEY,))
         _overwrite_partitions(with_comments(gold, GOLD_COMMENTS), gold_loc, GOLD_BATCH_KEY)
+        # Recorded only after the write succeeded; a crash before re-merges these batches.
+        log_batches(spark, gold_loc, merging)
     register_table(spark, GOLD_TABLE, gold_loc, GOLD_TABLE_COMMENT, GOLD_COMMENTS, (GOLD_BATCH_KEY,))
     return read_table(spark, GOLD_TABLE, list(GOLD_COLUMNS))
 

@@ -34,6 +34,9 @@ from tripflow.tables import register_table, table_location, with_comments
 
 BATCH_COLUMN = "_batch_id"
 NO_FILE_AGE_LIMIT = "36500d"
+# Append-only log of the batches written into a bronze folder, so consumers can
+# find new batches without scanning the table.
+BATCH_LOG = "_batches"
 
 
 @dataclass(frozen=True)
@@ -116,9 +119,27 @@ def _write_batch(spark: SparkSession, fleet: Fleet, root: str, paths: list, batc
     rows = with_comments(rows, bronze_comments(fleet))
     target = f"{bronze_location(root, fleet)}/{BATCH_COLUMN}={batch_id}"
     rows.write.mode("overwrite").parquet(target)
+    log_batches(spark, bronze_location(root, fleet), [str(batch_id)])
     return spark.read.parquet(target), groups
 
 
+def log_batches(spark: SparkSession, location: str, batch_keys: list[str]) -> None:
+    """Record batches as written under ``location``; a replay may record a batch twice."""
+    record = spark.createDataFrame([(k,) for k in batch_keys], "batch string").withColumn(
+        "logged_at", F.current_timestamp()
+    )
+    record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{BATCH_LOG}")
+
+
+def logged_batches(spark: SparkSession, location: str) -> set:
+    """Keys of the batches recorded under ``location`` (empty when none)."""
+    try:
+        log = spark.read.parquet(f"{location.rstrip('/')}/{BATCH_LOG}")
+    except Exception:
+        return set()
+    return {r[0] for r in log.select("batch").distinct().collect()}
+
+
 def start_ingest(
     spark: SparkSession,
     fleet: Fleet,
