@@ -154,3 +154,21 @@ def test_versions_replace_content_without_deleting(spark, tmp_path):
     assert latest_version(spark, location) == second
     assert sorted(r[0] for r in spark.read.parquet(latest_version(spark, location)).collect()) == [2, 3]
     assert os.path.isdir(first) and [r[0] for r in spark.read.parquet(first).collect()] == [1]
+
+
+def test_files_pyarrow_cannot_open_still_group_by_schema(spark, tmp_path, monkeypatch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripflow.sources import landing
+
+    for i, t in enumerate((pa.int32(), pa.int32(), pa.int64())):
+        pq.write_table(pa.table({"a": pa.array([1], type=t)}), str(tmp_path / f"f{i}.parquet"))
+    paths = [f"file://{tmp_path}/f{i}.parquet" for i in range(3)]
+    assert sorted(len(g) for g in landing.group_by_schema(spark, paths)) == [1, 2]
+    # Pretend pyarrow could open none of the paths: Spark's schema inference groups them.
+    def unread(df):
+        return df.select("path", F.concat(F.lit(landing.UNREAD), F.col("path")).alias("schema_key"))
+
+    monkeypatch.setattr(landing, "fingerprint_files", unread)
+    assert sorted(len(g) for g in landing.group_by_schema(spark, paths)) == [1, 2]

@@ -20,6 +20,7 @@ before the union because it no longer resolves afterwards.
 from __future__ import annotations
 
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ FINGERPRINT_SCHEMA = T.StructType(
 )
 
 LINEAGE = ("source_file", "source_file_modified_at")
+UNREAD = "unread:"
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
@@ -76,13 +78,17 @@ def _footer_key(path: str) -> str:
         else:
             from pyarrow import fs as pafs
 
-            filesystem, inner = pafs.FileSystem.from_uri(path)
+            uri = path
+            for prefix in ("s3a://", "s3n://"):
+                if uri.startswith(prefix):
+                    uri = "s3://" + uri[len(prefix):]
+            filesystem, inner = pafs.FileSystem.from_uri(uri)
             with filesystem.open_input_file(inner) as f:
                 schema = pq.read_schema(f)
         return ";".join(f"{fld.name}:{fld.type}" for fld in schema)
     except Exception:
-        # A file pyarrow cannot open is read on its own by Spark.
-        return "path:" + path
+        # pyarrow cannot open this file system; Spark fingerprints it instead.
+        return UNREAD + path
 
 
 def _fingerprint_batches(batches):
@@ -111,6 +117,13 @@ def group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     slices = max(1, min(len(paths) // 64 + 1, spark.sparkContext.defaultParallelism))
     rows = fingerprint_files(df.repartition(slices)).collect()
     key_of = {r["path"]: r["schema_key"] for r in rows}
+    unread = [p for p, k in key_of.items() if k.startswith(UNREAD)]
+    if unread:
+        # Files on a file system pyarrow cannot open: Spark reads their footers
+        # (driver-side, a few at a time), so they still group by schema.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.json(), unread))
+        key_of.update(zip(unread, schemas))
     groups: "OrderedDict[str, list[str]]" = OrderedDict()
     for p in paths:
         groups.setdefault(key_of[p], []).append(p)
