@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
-        df.show(args.show, truncate=False)
+        df.orderBy(*df.columns).show(args.show, truncate=False)
     return 0
 
 

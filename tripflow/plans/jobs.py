@@ -206,7 +206,7 @@ def charge_mismatch_by_file(spark: SparkSession, folder: str) -> DataFrame:
             charges,
         )
         out = part if out is None else out.unionByName(part)
-    return out.orderBy("file_name")
+    return out
 
 
 def silver_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def numeric_profile(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("fleet", "scope", "column_name")
+    return out
 
 
 def numeric_profile_by_file(
@@ -86,7 +86,7 @@ def numeric_profile_by_file(
         if rows is None:
             continue
         out = rows if out is None else out.unionByName(rows)
-    return profile_numeric(out, columns, by=[FILE_NAME]).orderBy(FILE_NAME, "column_name")
+    return profile_numeric(out, columns, by=[FILE_NAME])
 
 
 def time_range_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def time_range_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.col(fleet.dropoff_column).alias("dropoff"),
         )
         out = rows if out is None else out.unionByName(rows)
-    return profile_time_range(out, "pickup", "dropoff", by=[FILE_NAME, "fleet"]).orderBy(FILE_NAME)
+    return profile_time_range(out, "pickup", "dropoff", by=[FILE_NAME, "fleet"])
 
 
 def _file_names(df: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def landing_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
             part = _per_file_literals(df, recs, schema)
             out = part if out is None else out.unionByName(part)
     # A file spread over several tables of one schema is listed once.
-    return out.distinct().orderBy(FILE_NAME, "position")
+    return out.distinct()
 
 
 DRIFT_SCHEMA = T.StructType(
@@ -187,7 +187,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(
             [], "fleet string, file_name string, column_name string, issue string, file_type string, target_type string"
         )
-    return out.distinct().orderBy(FILE_NAME, "column_name", "issue")
+    return out.distinct()
 
 
 def null_profile_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +202,6 @@ def null_profile_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return (
         out.groupBy(FILE_NAME, "column_name")
         .agg(F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"))
-        .orderBy(FILE_NAME, "column_name")
     )
 
 
@@ -230,7 +229,6 @@ def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.col("rows"), F.lit(0)).cast(T.LongType()).alias("rows"),
             F.col("columns").cast(T.IntegerType()).alias("columns"),
         )
-        .orderBy(FILE_NAME)
     )
 
 
@@ -263,7 +261,6 @@ def late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
         .join(lf, on=FILE_NAME, how="inner")
         .where(late)
         .select(FILE_NAME, "pickup_year", "pickup_month", "trips")
-        .orderBy(FILE_NAME, "pickup_year", "pickup_month")
     )
 
 
@@ -294,7 +291,6 @@ def duplicate_trips_by_file(spark: SparkSession, folder: str) -> DataFrame:
         out.groupBy(FILE_NAME)
         .agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"))
         .select(FILE_NAME, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
-        .orderBy(FILE_NAME)
     )
 
 
@@ -323,7 +319,7 @@ def folder_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     ]
     return spark.createDataFrame(
         rows, "file_name string, position int, column_name string, data_type string"
-    ).orderBy(FILE_NAME, "position")
+    )
 
 
 def folder_drift_report(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame:
@@ -335,4 +331,4 @@ def folder_drift_report(spark: SparkSession, folder: str, fleet: Fleet) -> DataF
     ]
     return spark.createDataFrame(
         rows, "fleet string, file_name string, column_name string, issue string, file_type string, target_type string"
-    ).orderBy(FILE_NAME, "column_name", "issue")
+    )

@@ -41,7 +41,6 @@ def silver_rejection_summary(bronze: DataFrame) -> DataFrame:
             F.count(F.when(~minutes.between(lo_m, hi_m), 1)).alias("minutes_out_of_range"),
             F.count(F.when(amount_ok(amount) & minutes_ok(minutes), 1)).alias("silver_rows"),
         )
-        .orderBy("file_name")
     )
 
 
@@ -69,7 +68,6 @@ def rescued_key_summary(bronze: DataFrame) -> DataFrame:
         .select("fleet", "file_name", F.explode(F.json_object_keys(RESCUE_COLUMN)).alias("rescued_key"))
         .groupBy("fleet", "file_name", "rescued_key")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .orderBy("file_name", "rescued_key")
     )
 
 
@@ -82,7 +80,6 @@ def payment_type_summary(bronze: DataFrame) -> DataFrame:
             F.sum("total_amount").alias("total_amount"),
             F.sum("tip_amount").alias("tip_amount"),
         )
-        .orderBy("fleet", "payment_type")
     )
 
 
@@ -91,7 +88,6 @@ def pickup_zone_counts(bronze: DataFrame) -> DataFrame:
     return (
         bronze.groupBy("fleet", "PULocationID")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-        .orderBy("fleet", "PULocationID")
     )
 
 
@@ -104,7 +100,6 @@ def zone_pair_summary(bronze: DataFrame) -> DataFrame:
             F.avg("trip_distance").alias("avg_distance"),
             F.avg("total_amount").alias("avg_amount"),
         )
-        .orderBy("fleet", "PULocationID", "DOLocationID")
     )
 
 
@@ -127,7 +122,7 @@ def top_pickup_zones_by_month(bronze: DataFrame, k: int = 5) -> DataFrame:
     )
     return ranked.select(
         "fleet", "pickup_month", F.col("rank").cast(T.IntegerType()).alias("rank"), "PULocationID", "trips"
-    ).orderBy("fleet", "pickup_month", "rank")
+    )
 
 
 def approx_distinct_zone_pairs_by_month(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -138,7 +133,6 @@ def approx_distinct_zone_pairs_by_month(bronze: DataFrame, rsd: float = 0.01) ->
         _pickup_period(bronze)
         .groupBy("fleet", F.month("pickup_datetime").alias("pickup_month"))
         .agg(F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(pair, rsd).alias("zone_pairs"))
-        .orderBy("fleet", "pickup_month")
     )
 
 
@@ -155,9 +149,7 @@ def amount_duration_percentiles(bronze: DataFrame, accuracy: int = PERCENTILE_AC
     One array-valued sketch per column instead of one sketch per percentile.
     """
     trips = _positive_trips(bronze).withColumnRenamed("trip_minutes", "duration")
-    return profile_percentiles(trips, ["type"], ["total_amount", "duration"], QUANTILES, accuracy=accuracy).orderBy(
-        "type"
-    )
+    return profile_percentiles(trips, ["type"], ["total_amount", "duration"], QUANTILES, accuracy=accuracy)
 
 
 def exact_percentile_profile(bronze: DataFrame) -> DataFrame:
@@ -189,7 +181,7 @@ def exact_percentile_profile(bronze: DataFrame) -> DataFrame:
         pick("minutes", "p50").cast(T.LongType()).alias("duration_p50"),
         pick("minutes", "p99").cast(T.LongType()).alias("duration_p99"),
         pick("minutes", "p999").cast(T.LongType()).alias("duration_p999"),
-    ).orderBy("type")
+    )
 
 
 def outlier_bounds(profile: DataFrame, margin: float = 1.2) -> DataFrame:
@@ -239,7 +231,6 @@ def charge_mismatch(bronze: DataFrame, components: tuple[str, ...], tolerance: f
             F.count(F.when(gap > tolerance, 1)).alias("mismatched"),
             F.max(gap).alias("max_gap"),
         )
-        .orderBy("file_name")
     )
 
 
@@ -261,7 +252,7 @@ def file_row_reconciliation(landed: DataFrame, bronze: DataFrame, silver: DataFr
         "fleet",
         *[F.coalesce(F.col(c), F.lit(0)).cast(T.LongType()).alias(c)
           for c in ("landed_rows", "bronze_rows", "silver_rows", "gold_rows")],
-    ).orderBy("fleet")
+    )
 
 
 def rescue_recovery_check(landed: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -293,4 +284,4 @@ def rescue_recovery_check(landed: DataFrame, bronze: DataFrame) -> DataFrame:
         "passengers_recovered",
         "passenger_sum_landed",
         "passenger_sum_recovered",
-    ).orderBy("file_name")
+    )

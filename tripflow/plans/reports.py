@@ -6,6 +6,10 @@ skewed keys (a zone or vendor holding a large share of trips) are combined on
 the map side before the shuffle. The period filters are stated twice: on the
 calendar columns, which define the report, and on the raw pickup time, which
 Catalyst pushes down to the Parquet scan for row-group skipping.
+
+Only the reports defined as ordered (monthly mean amount, monthly revenue and
+passengers per hour) sort their result; elsewhere a sort would add a sampling
+job and a range shuffle that no consumer needs.
 """
 
 from __future__ import annotations
@@ -85,7 +89,6 @@ def avg_passengers_per_hour_by_fleet(gold: DataFrame) -> DataFrame:
         _may_with_passengers(gold)
         .groupBy("type_name", "trip_hour")
         .agg(F.count(F.lit(1)).alias("trips"), round2(F.avg("passenger_count")).alias("avg_passengers"))
-        .orderBy("type_name", "trip_hour")
     )
 
 
@@ -97,7 +100,6 @@ def monthly_revenue_by_fleet(gold: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
         .select("type_name", "trip_year", "trip_month", "trips", "revenue",
                 (F.col("revenue") / F.col("trips")).alias("avg_amount"))
-        .orderBy("type_name", "trip_year", "trip_month")
     )
 
 
@@ -108,7 +110,6 @@ def avg_amount_by_vendor_month(gold: DataFrame) -> DataFrame:
         .groupBy("type_name", "vendor_id", "vendor_name", "trip_year", "trip_month")
         .agg(F.count(F.lit(1)).alias("trips"), round2(F.avg("total_amount")).alias("avg_amount"))
         .select("type_name", "vendor_id", "vendor_name", "trip_year", "trip_month", "trips", "avg_amount")
-        .orderBy("type_name", "vendor_id", "trip_year", "trip_month")
     )
 
 
@@ -118,7 +119,6 @@ def hourly_trip_counts(gold: DataFrame) -> DataFrame:
         in_period(gold)
         .groupBy("type_name", "trip_year", "trip_month", "trip_hour")
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy("type_name", "trip_year", "trip_month", "trip_hour")
     )
 
 
@@ -132,7 +132,6 @@ def daily_trip_summary(gold: DataFrame) -> DataFrame:
             F.sum("total_amount").alias("revenue"),
             F.avg("passenger_count").alias("avg_passengers"),
         )
-        .orderBy("type_name", "trip_date")
     )
 
 
@@ -142,7 +141,6 @@ def avg_trip_minutes_by_hour(gold: DataFrame) -> DataFrame:
         in_period(gold)
         .groupBy("type_name", "trip_hour")
         .agg(F.count(F.lit(1)).alias("trips"), round2(F.avg(trip_minutes())).alias("avg_minutes"))
-        .orderBy("type_name", "trip_hour")
     )
 
 
@@ -152,7 +150,6 @@ def trip_minutes_distribution(gold: DataFrame) -> DataFrame:
         in_period(gold)
         .groupBy("type_name", trip_minutes().alias("trip_minutes"))
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy("type_name", "trip_minutes")
     )
 
 
@@ -163,7 +160,6 @@ def amount_histogram(gold: DataFrame, band: float = 5.0) -> DataFrame:
         in_period(gold)
         .groupBy("type_name", bucket.alias("bucket_start"))
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy("type_name", "bucket_start")
     )
 
 
@@ -174,7 +170,6 @@ def weekday_hour_counts(gold: DataFrame) -> DataFrame:
         in_period(gold)
         .groupBy("type_name", dow.alias("day_of_week"), "trip_hour")
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy("type_name", "day_of_week", "trip_hour")
     )
 
 
@@ -184,7 +179,6 @@ def passenger_count_distribution(gold: DataFrame) -> DataFrame:
         in_period(gold)
         .groupBy("type_name", "passenger_count")
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy("type_name", "passenger_count")
     )
 
 
@@ -194,7 +188,6 @@ def unknown_vendor_report(gold: DataFrame) -> DataFrame:
         gold.where(F.col("vendor_name").isNull())
         .groupBy("type_name", "vendor_id")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-        .orderBy("type_name", "vendor_id")
     )
 
 
@@ -206,7 +199,6 @@ def out_of_period_trips(gold: DataFrame, year: int = REPORT_YEAR, months=REPORT_
         gold.where(~inside)
         .groupBy("type_name", "trip_year", "trip_month")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-        .orderBy("type_name", "trip_year", "trip_month")
     )
 
 
@@ -221,7 +213,6 @@ def passenger_quality_by_vendor(gold: DataFrame) -> DataFrame:
             F.count(F.when(pc == 0, 1)).alias("passengers_zero"),
             F.count(F.when(pc > 5, 1)).alias("passengers_over_5"),
         )
-        .orderBy("type_name", "vendor_id")
     )
 
 
@@ -234,7 +225,6 @@ def approx_median_amount_by_hour(gold: DataFrame, accuracy: int = PERCENTILE_ACC
             F.count(F.lit(1)).alias("trips"),
             F.percentile_approx("total_amount", 0.5, accuracy).alias("median_amount"),
         )
-        .orderBy("trip_hour")
     )
 
 
@@ -251,7 +241,6 @@ def approx_amount_percentiles_by_month(gold: DataFrame, accuracy: int = PERCENTI
             F.col("q")[1].alias("amount_p90"),
             F.col("q")[2].alias("amount_p99"),
         )
-        .orderBy("type_name", "trip_year", "trip_month")
     )
 
 
@@ -269,7 +258,7 @@ def vendor_share_by_month(gold: DataFrame) -> DataFrame:
         "type_name", "trip_year", "trip_month", "vendor_id", "vendor_name", "trips", "revenue",
         (F.col("trips") / F.sum("trips").over(month)).alias("trip_share"),
         (F.col("revenue") / F.sum("revenue").over(month)).alias("revenue_share"),
-    ).orderBy("type_name", "trip_year", "trip_month", "vendor_id")
+    )
 
 
 def top_k_by_group(counts: DataFrame, group_cols: list[str], order_cols: list, k: int, rank_name="rank"):
