@@ -160,6 +160,7 @@ def test_incremental_and_streams_match_full_rebuild(spark):
     refresh_streams(spark, strm)
     assert snapshot(streams.gold_append_table(spark, strm.root).select(*BUSINESS)) == expected
     assert snapshot(streams.silver_append_tables(spark, strm.root).select(*BUSINESS)) == expected
+    assert snapshot(spark.table("gold.mv_taxi_tripdata").select(*BUSINESS)) == expected
     revenue = {(r[0], r[1], r[2]): r[3] for r in streams.monthly_revenue_table(spark, strm.root).collect()}
     assert revenue == {("Yellow", 2023, m): 3 for m in (1, 2, 3)}
 

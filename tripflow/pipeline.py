@@ -160,6 +160,13 @@ def refresh_streams(spark: SparkSession, lake: Lakehouse) -> None:
     streams.await_all(first)
     # Gold reads the silver sinks, so it runs once this refresh's silver rows are committed.
     streams.await_all([streams.append_gold(spark, lake.root, lake.checkpoints)])
+    for fleet in lake.fleets:
+        register_table(
+            spark, fleet.silver_table, table_location(lake.root, fleet.silver_table), fleet.table_comment_silver,
+            SILVER_COMMENTS,
+        )
+    # The sink's own commit log lists gold's files, month folders included.
+    register_table(spark, GOLD_TABLE, table_location(lake.root, GOLD_TABLE), GOLD_TABLE_COMMENT, GOLD_COMMENTS)
 
 
 __all__ = ["Lakehouse", "gold_table", "refresh_all_layers", "refresh_bronze", "refresh_incremental", "refresh_streams"]
