@@ -157,7 +157,9 @@ def test_incremental_and_streams_match_full_rebuild(spark):
     assert snapshot(got_incr.select(*BUSINESS)) == expected
     stamps = snapshot(got_incr.select("processed_at", "updated_at"))
     assert snapshot(refresh_incremental(spark, incr).select("processed_at", "updated_at")) == stamps
+    silver_stamps = snapshot(streams.silver_append_tables(spark, strm.root).select("processed_at"))
     refresh_streams(spark, strm)
+    assert snapshot(streams.silver_append_tables(spark, strm.root).select("processed_at")) == silver_stamps
     assert snapshot(streams.gold_append_table(spark, strm.root).select(*BUSINESS)) == expected
     assert snapshot(streams.silver_append_tables(spark, strm.root).select(*BUSINESS)) == expected
     assert snapshot(spark.table("gold.mv_taxi_tripdata").select(*BUSINESS)) == expected
