@@ -233,3 +233,18 @@ def test_folder_schema_profile_and_drift(spark):
         ("yellow_tripdata_2023-01.parquet", "VendorID", "type"),
         ("yellow_tripdata_2023-01.parquet", "passenger_count", "type"),
     ]
+
+
+def test_command_line_refresh(spark, capsys):
+    from tripflow.__main__ import main
+
+    lake = new_lake()
+    yfile(lake, 1, types=drifted(YELLOW_TYPES))
+    yfile(lake, 2)
+    args = ["refresh", "--yellow", lake.landing["yellow"], "--green", lake.landing["green"], "--root", lake.root,
+            "--checkpoints", lake.checkpoints]
+    assert main(args + ["--mode", "full"]) == 0
+    assert "Yellow" in capsys.readouterr().out
+    assert spark.table("gold.mv_taxi_tripdata").count() == 6
+    assert main(args + ["--mode", "full"]) == 0
+    assert spark.table("gold.mv_taxi_tripdata").count() == 6
