@@ -51,6 +51,7 @@ CASES = [
     ("schema_drift_report", jobs.schema_drift_report, quality_sql.SCHEMA_DRIFT_REPORT_SQL, ()),
     ("null_profile_by_file", jobs.null_profile_by_file, quality_sql.NULL_PROFILE_BY_FILE_SQL, ()),
     ("landing_file_inventory", jobs.landing_file_inventory, quality_sql.LANDING_FILE_INVENTORY_SQL, ()),
+    ("zone_revenue_by_hour", jobs.zone_revenue_by_hour, quality_sql.ZONE_REVENUE_BY_HOUR_SQL, ()),
 ]
 
 

@@ -248,6 +248,11 @@ def top_pickup_zones_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return quality.top_pickup_zones_by_month(bronze_both(spark, folder))
 
 
+def zone_revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per fleet, pickup zone and pickup hour for the report period."""
+    return quality.zone_revenue_by_hour(bronze_both(spark, folder))
+
+
 def approx_distinct_zone_pairs_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Exact trips and approximate distinct zone pairs per fleet and pickup month (HyperLogLog++)."""
     return quality.approx_distinct_zone_pairs_by_month(bronze_both(spark, folder))

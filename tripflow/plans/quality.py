@@ -125,6 +125,20 @@ def top_pickup_zones_by_month(bronze: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def zone_revenue_by_hour(bronze: DataFrame) -> DataFrame:
+    """Trips and revenue per fleet, pickup zone and pickup hour for the report period.
+
+    Shows where and when revenue concentrates; the hot zone is combined on the
+    map side like any other key. NULL zones and amounts stay (counted, not summed).
+    """
+    p = F.col("pickup_datetime")
+    return (
+        _pickup_period(bronze)
+        .groupBy("fleet", "PULocationID", F.hour(p).alias("pickup_hour"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    )
+
+
 def approx_distinct_zone_pairs_by_month(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact trips and approximate distinct zone pairs per fleet and pickup month (HyperLogLog++)."""
     pu, do = F.col("PULocationID"), F.col("DOLocationID")

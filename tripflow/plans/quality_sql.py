@@ -375,3 +375,10 @@ SELECT l.file_name, l.fleet, l.data_month, timezone('UTC', l.modified_at) AS mod
        CAST(p.ncols AS INTEGER) AS columns
 FROM landing_files l LEFT JOIN per_file p USING (file_name) ORDER BY 1
 """
+
+ZONE_REVENUE_BY_HOUR_SQL = BRONZE_TRIPS_SQL + """
+SELECT fleet, PULocationID, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       sum(total_amount) AS revenue
+FROM bronze WHERE year(pickup_datetime) = 2023 AND month(pickup_datetime) BETWEEN 1 AND 5
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
