@@ -1,7 +1,7 @@
 """Fleet configuration.
 
 The yellow and green pipelines differ only in these values: the landing columns
-and their types, the type hints that pin drifting columns, the prefix of the
+and their types, the prefix of the
 time columns, the fleet's id and label, and the names of its layer tables.
 Everything downstream takes a :class:`Fleet` instead of duplicating logic.
 """
@@ -76,11 +76,8 @@ class Fleet:
     type_id: int
     label: str
     time_prefix: str
-    # Landing columns in bronze order, with the types assumed for unhinted columns.
+    # Landing columns in bronze order, with their fixed types.
     columns_ddl: str
-    # Type hints that override the assumed types; a hint for a column the
-    # fleet does not select is allowed and ignored.
-    schema_hints: str
     table_comment_bronze: str
     table_comment_silver: str
     column_comments: dict = field(default_factory=dict)
@@ -107,15 +104,8 @@ class Fleet:
 
     @property
     def target_schema(self) -> T.StructType:
-        """The fixed bronze schema: assumed types overlaid with the hints.
-
-        The result does not depend on which landing file arrives first.
-        """
-        base = parse_ddl(self.columns_ddl)
-        hints = {f.name.lower(): f.dataType for f in parse_ddl(self.schema_hints)}
-        return T.StructType(
-            [T.StructField(f.name, hints.get(f.name.lower(), f.dataType), True) for f in base.fields]
-        )
+        """The fixed bronze schema. It does not depend on which landing file arrives first."""
+        return parse_ddl(self.columns_ddl)
 
 
 YELLOW = Fleet(
@@ -130,11 +120,6 @@ YELLOW = Fleet(
         "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
         "total_amount double, congestion_surcharge double, Airport_fee double"
     ),
-    # Type hints of the yellow landing folder.
-    schema_hints=(
-        "VendorID INT, passenger_count LONG, RatecodeID LONG, PULocationID INT, DOLocationID INT, "
-        "Airport_fee DOUBLE, tpep_pickup_datetime TIMESTAMP, tpep_dropoff_datetime TIMESTAMP"
-    ),
     table_comment_bronze="Raw yellow taxi trips as landed, one row per landing row, with rescued values and lineage.",
     table_comment_silver="Cleaned yellow taxi trips in the shared trip schema, implausible amounts and durations removed.",
 )
@@ -151,12 +136,6 @@ GREEN = Fleet(
         "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
         "total_amount double, payment_type bigint, trip_type bigint, congestion_surcharge double"
     ),
-    # Type hints of the green landing folder (Airport_fee is hinted but not selected).
-    schema_hints=(
-        "VendorID INT, passenger_count LONG, RatecodeID LONG, PULocationID INT, DOLocationID INT, "
-        "payment_type LONG, trip_type LONG, Airport_fee DOUBLE, lpep_pickup_datetime TIMESTAMP, "
-        "lpep_dropoff_datetime TIMESTAMP"
-    ),
     table_comment_bronze="Raw green taxi trips as landed, one row per landing row, with rescued values and lineage.",
     table_comment_silver="Cleaned green taxi trips in the shared trip schema, implausible amounts and durations removed.",
 )

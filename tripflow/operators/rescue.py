@@ -10,7 +10,7 @@ never with the number of files.
 
 Rules, for each file column matched to a target column by name ignoring case:
 
-* equal type, or a lossless widening (INT to BIGINT, FLOAT to DOUBLE,
+* equal type, or a lossless widening (INT to BIGINT or DOUBLE, FLOAT to DOUBLE,
   TIMESTAMP_NTZ to TIMESTAMP): the value is cast and kept;
 * any other type: the target column is NULL and the value is kept in the
   rescue column under the target's name;
@@ -36,11 +36,21 @@ _LOSSLESS = {
     (T.ShortType, T.IntegerType),
     (T.ShortType, T.LongType),
     (T.IntegerType, T.LongType),
+    (T.ByteType, T.DoubleType),
+    (T.ShortType, T.DoubleType),
+    (T.IntegerType, T.DoubleType),
     (T.FloatType, T.DoubleType),
     (T.TimestampNTZType, T.TimestampType),
 }
 
 
+# Timestamps are rescued with all six fraction digits.
+_JSON_OPTIONS = (
+    "map('ignoreNullFields', 'true', 'timestampFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX\", "
+    "'timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\")"
+)
+
+
 def keeps_value(file_type: T.DataType, target_type: T.DataType) -> bool:
     """True when a file column of ``file_type`` can fill a ``target_type`` column."""
     if file_type == target_type:
@@ -108,7 +118,7 @@ def conform_expressions(
     rescued += [(f.name, f.name) for f in extras]
     if rescued:
         fields = ", ".join(f"{_literal(key)}, {ident(src)}" for key, src in rescued)
-        js = f"to_json(named_struct({fields}), map('ignoreNullFields', 'true'))"
+        js = f"to_json(named_struct({fields}), {_JSON_OPTIONS})"
         out.append(f"nullif({js}, '{{}}') AS {ident(rescue_column)}")
     else:
         out.append(f"CAST(NULL AS STRING) AS {ident(rescue_column)}")

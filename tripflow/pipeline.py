@@ -15,7 +15,9 @@ styles are offered:
 
 Every refresh can be rerun after a failure: bronze batches replace their own
 partition, merges overwrite the partitions of the batches they merge, and
-streams resume from their checkpoints.
+streams resume from their checkpoints. Styles may alternate on one lake: each
+keeps its own silver and gold folders and its own record of the bronze batches
+it has seen, and the catalog names show the tables refreshed last.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.config import FLEETS, GOLD_COMMENTS, GOLD_TABLE, GOLD_TABLE_COMMENT, SILVER_COMMENTS, Fleet
 from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_keep, silver_projection
-from tripflow.plans.refresh import gold_table, refresh_gold, refresh_silver
+from tripflow.plans.refresh import GOLD_PARTITIONS, gold_table, refresh_gold, refresh_silver
 from tripflow.session import create_layers, use_utc
 from tripflow.streaming import layers as streams
 from tripflow.streaming import monitors
@@ -40,7 +43,7 @@ from tripflow.streaming.ingest import (
     register_bronze,
     start_ingest,
 )
-from tripflow.tables import read_table, register_table, table_location, with_comments
+from tripflow.tables import read_if_there, read_table, register_table, table_location, with_comments
 
 
 GOLD_BATCH_KEY = "_batch_key"
@@ -79,12 +82,9 @@ def refresh_bronze(spark: SparkSession, lake: Lakehouse, with_monitors: bool = F
     return {name: len(batches) for name, batches in done.items()}
 
 
-def _has_bronze(spark: SparkSession, lake: Lakehouse, fleet: Fleet) -> bool:
-    try:
-        spark.read.parquet(bronze_location(lake.root, fleet)).schema
-        return True
-    except Exception:
-        return False
+def merged_location(root: str, table: str) -> str:
+    """Where incremental refreshes merge a layer table; each refresh style has folders of its own."""
+    return f"{table_location(root, table)}/merged"
 
 
 def refresh_all_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -107,44 +107,53 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     rows merged before keep their ``processed_at`` and ``updated_at``.
     """
     refresh_bronze(spark, lake)
-    gold_loc = table_location(lake.root, GOLD_TABLE)
+    gold_loc = merged_location(lake.root, GOLD_TABLE)
     merged = logged_batches(spark, gold_loc)
     new_gold = None
     merging: list[str] = []
     for fleet in lake.fleets:
-        if not _has_bronze(spark, lake, fleet):
-            continue
         todo = sorted(
             int(i) for i in logged_batches(spark, bronze_location(lake.root, fleet))
             if f"{fleet.name}-{i}" not in merged
         )
+        silver_loc = merged_location(lake.root, fleet.silver_table)
         if not todo:
+            register_table(spark, fleet.silver_table, silver_loc, streams.SILVER_SCHEMA, fleet.table_comment_silver, SILVER_COMMENTS)
             continue
         fresh = read_bronze(spark, lake.root, fleet, with_batch=True).where(F.col(BATCH_COLUMN).isin(todo))
         silver = fresh.where(silver_keep(fleet)).select(*silver_projection(fleet), BATCH_COLUMN)
-        silver_loc = table_location(lake.root, fleet.silver_table)
         _overwrite_partitions(with_comments(silver, SILVER_COMMENTS), silver_loc, BATCH_COLUMN)
-        register_table(spark, fleet.silver_table, silver_loc, fleet.table_comment_silver, SILVER_COMMENTS, (BATCH_COLUMN,))
-        written = spark.read.parquet(silver_loc).where(F.col(BATCH_COLUMN).isin(todo))
+        register_table(spark, fleet.silver_table, silver_loc, streams.SILVER_SCHEMA, fleet.table_comment_silver, SILVER_COMMENTS)
+        stored = read_if_there(spark, silver_loc)
+        if stored is None:  # no row passed the silver rules so far
+            merging.extend(f"{fleet.name}-{i}" for i in todo)
+            continue
+        written = stored.where(F.col(BATCH_COLUMN).isin(todo))
         key = F.concat(F.lit(f"{fleet.name}-"), F.col(BATCH_COLUMN).cast("string")).alias(GOLD_BATCH_KEY)
         part = written.select(*SILVER_COLUMNS, key)
         new_gold = part if new_gold is None else new_gold.unionByName(part)
         merging.extend(f"{fleet.name}-{i}" for i in todo)
     if new_gold is not None:
         gold = enrich_gold(new_gold, keep=(GOLD_BATCH_KEY,))
-        _overwrite_partitions(with_comments(gold, GOLD_COMMENTS), gold_loc, GOLD_BATCH_KEY)
+        _overwrite_partitions(with_comments(gold, GOLD_COMMENTS), gold_loc, *GOLD_PARTITIONS, GOLD_BATCH_KEY)
+    if merging:
         # Recorded only after the write succeeded; a crash before re-merges these batches.
         log_batches(spark, gold_loc, merging)
-    register_table(spark, GOLD_TABLE, gold_loc, GOLD_TABLE_COMMENT, GOLD_COMMENTS, (GOLD_BATCH_KEY,))
+    register_table(spark, GOLD_TABLE, gold_loc, _gold_schema(spark), GOLD_TABLE_COMMENT, GOLD_COMMENTS)
     return read_table(spark, GOLD_TABLE, list(GOLD_COLUMNS))
 
 
-def _overwrite_partitions(df: DataFrame, location: str, column: str) -> None:
-    """Replace only the partitions of ``column`` present in ``df``."""
+def _gold_schema(spark: SparkSession) -> T.StructType:
+    return enrich_gold(spark.createDataFrame([], streams.SILVER_SCHEMA)).select(*GOLD_COLUMNS).schema
+
+
+def _overwrite_partitions(df: DataFrame, location: str, *columns: str) -> None:
+    """Replace only the partitions of ``columns`` present in ``df``."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(location)
     )
 
@@ -162,11 +171,13 @@ def refresh_streams(spark: SparkSession, lake: Lakehouse) -> None:
     streams.await_all([streams.append_gold(spark, lake.root, lake.checkpoints)])
     for fleet in lake.fleets:
         register_table(
-            spark, fleet.silver_table, table_location(lake.root, fleet.silver_table), fleet.table_comment_silver,
-            SILVER_COMMENTS,
+            spark, fleet.silver_table, streams.silver_stream_location(lake.root, fleet), streams.SILVER_SCHEMA,
+            fleet.table_comment_silver, SILVER_COMMENTS,
         )
     # The sink's own commit log lists gold's files, month folders included.
-    register_table(spark, GOLD_TABLE, table_location(lake.root, GOLD_TABLE), GOLD_TABLE_COMMENT, GOLD_COMMENTS)
+    location = streams.appended_location(lake.root, GOLD_TABLE)
+    register_table(spark, GOLD_TABLE, location, _gold_schema(spark), GOLD_TABLE_COMMENT, GOLD_COMMENTS)
+    streams.register_running_totals(spark, lake.root)
 
 
 __all__ = ["Lakehouse", "gold_table", "refresh_all_layers", "refresh_bronze", "refresh_incremental", "refresh_streams"]

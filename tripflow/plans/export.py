@@ -1,12 +1,7 @@
 """Export of gold as a Parquet folder partitioned by pickup year and month.
 
-Month filters on the export read only their partitions (partition pruning).
-The rows are not shuffled into one task per month: every task writes its rows
-into the month folders it holds, and ``maxRecordsPerFile`` bounds file size.
-Landing files are monthly, so a task's rows are mostly one month and the
-number of files per month stays small. Each export is a new version under the
-target folder; readers take the newest, so an export replaces the previous
-one without deleting it.
+Month filters on the export read only their partitions. Rows are rebalanced by month before the
+write, so a month has as many files as its size asks for, however many tasks gold has.
 """
 
 from __future__ import annotations
@@ -16,28 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators.layers import GOLD_COLUMNS
-from tripflow.tables import latest_version, publish_version
 
 PARTITION_COLUMNS = ("trip_year", "trip_month")
 
 
-def export_gold_by_month(gold: DataFrame, target: str, max_records_per_file: int = 5_000_000) -> str:
-    """Publish gold under ``target`` partitioned by ``trip_year`` and ``trip_month``; returns the version path."""
-    return publish_version(
-        gold.select(*GOLD_COLUMNS), target, PARTITION_COLUMNS, {"maxRecordsPerFile": max_records_per_file}
+def export_gold_by_month(gold: DataFrame, target: str, max_records_per_file: int = 5_000_000) -> None:
+    """Write gold's month folders into ``target``, a new folder; an existing one is an error, never overwritten."""
+    (
+        gold.select(*GOLD_COLUMNS)
+        .hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(target)
     )
 
 
 def read_gold_export(spark: SparkSession, target: str) -> DataFrame:
-    """Read the newest export back with gold's column order and types restored."""
-    path = latest_version(spark, target)
-    if path is None:
-        raise FileNotFoundError(f"no export under {target}")
-    df = spark.read.parquet(path)
-    cols = []
-    for c in GOLD_COLUMNS:
-        col = F.col(c)
-        if c in PARTITION_COLUMNS:
-            col = col.cast(T.IntegerType()).alias(c)
-        cols.append(col)
-    return df.select(*cols)
+    """Read an export back with gold's column order and types restored."""
+    df = spark.read.parquet(target)
+    types = {c: F.col(c).cast(T.IntegerType()).alias(c) for c in PARTITION_COLUMNS}
+    return df.select(*[types.get(c, F.col(c)) for c in GOLD_COLUMNS])

@@ -9,6 +9,8 @@ session's warehouse folder and return them as stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,7 +81,7 @@ def gold_monthly_export(spark: SparkSession, folder: str) -> DataFrame:
     from tripflow.plans.export import export_gold_by_month, read_gold_export
 
     use_utc(spark)
-    target = f"{warehouse_dir(spark)}/exports/gold_by_month"
+    target = f"{warehouse_dir(spark)}/exports/gold_by_month-{uuid.uuid4().hex[:12]}"
     export_gold_by_month(gold(spark, folder), target)
     return read_gold_export(spark, target)
 

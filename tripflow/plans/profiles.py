@@ -267,9 +267,9 @@ def late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_trips_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: rows, distinct rows (every column equal, NULL equal to NULL), repeats.
 
-    Exact: rows are grouped on all their columns. Tables sharing a schema are
-    unioned first, so a row repeated across them counts as a repeat. A hot
-    repeated row collapses in the map-side partial aggregation before the shuffle.
+    Rows are first counted by a 64-bit hash. A hash seen once is a distinct row; only rows whose hash
+    repeats are compared on all their columns, so the result is exact and few rows are shuffled whole.
+    Tables sharing a schema are unioned first, so a row repeated across them counts as a repeat.
     """
     use_utc(spark)
     by_schema: dict = {}
@@ -280,16 +280,16 @@ def duplicate_trips_by_file(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for df in by_schema.values():
         cols = [f"`{c}`" for c in df.columns]
-        part = (
-            df.groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("_copies"))
-            .groupBy(FILE_NAME)
-            .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        )
+        hashed = df.withColumn("_hash", F.xxhash64(*cols))
+        seen = hashed.groupBy(FILE_NAME, "_hash").agg(F.count(F.lit(1)).alias("_copies"))
+        once = seen.where("_copies = 1").select(FILE_NAME, "_copies")
+        repeated = hashed.join(seen.where("_copies > 1").select(FILE_NAME, "_hash"), [FILE_NAME, "_hash"], "left_semi")
+        repeated = repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).select(FILE_NAME, "_copies")
+        part = once.unionByName(repeated)
         out = part if out is None else out.unionByName(part)
     return (
         out.groupBy(FILE_NAME)
-        .agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"))
+        .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .select(FILE_NAME, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
     )
 
@@ -300,12 +300,12 @@ def folder_schemas(spark: SparkSession, folder: str, glob: str = "*.parquet") ->
     Footers are fingerprinted on the executors; Spark reads one footer per
     distinct schema.
     """
-    from tripflow.sources.landing import group_by_schema, list_files
+    from tripflow.sources.landing import group_by_schema, list_files, literal_path
 
     paths = sorted(r["path"] for r in list_files(spark, folder, glob).select("path").collect())
     out = []
     for group in group_by_schema(spark, paths):
-        schema = spark.read.option("mergeSchema", "false").parquet(group[0]).schema
+        schema = spark.read.option("mergeSchema", "false").parquet(literal_path(group[0])).schema
         out.extend((p.rstrip("/").rsplit("/", 1)[-1], schema) for p in group)
     return out
 

@@ -17,13 +17,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.config import RESCUE_COLUMN, Fleet
-from tripflow.operators.rescue import conform_expressions, conform_to_target, ident
+from tripflow.config import Fleet
+from tripflow.operators.rescue import conform_expressions, ident
 
 FILE_NAME = "file_name"
 
@@ -40,18 +39,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """A Parquet table of the folder, or None when it does not exist."""
-    try:
-        return spark.read.parquet(table_path(folder, name))
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
-        raise
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A Parquet table of the folder; Spark's error names the path if it doesn't exist."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def landed_tables(spark: SparkSession, folder: str, fleet: Fleet) -> list[tuple[str, DataFrame]]:
-    """``(table name, DataFrame)`` for each existing landed table of the fleet.
+    """``(table name, DataFrame)`` for each landed table of the fleet; all must exist.
 
     The tables' footers are read concurrently: resolving a table is driver-side
     metadata work that would otherwise run one table after another.
@@ -59,30 +53,12 @@ def landed_tables(spark: SparkSession, folder: str, fleet: Fleet) -> list[tuple[
     names = LANDED_TABLES[fleet.name]
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         frames = list(pool.map(lambda n: read_table(spark, folder, n), names))
-    return [(n, df) for n, df in zip(names, frames) if df is not None]
+    return list(zip(names, frames))
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landing file: file_name, fleet, data_month, modified_at, landed_at."""
-    df = read_table(spark, folder, LANDING_FILES_TABLE)
-    if df is None:
-        raise FileNotFoundError(table_path(folder, LANDING_FILES_TABLE))
-    return df
-
-
-def landed_rows(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame:
-    """The fleet's landed rows in its fixed bronze schema, plus the rescue column and file_name."""
-    out = None
-    for _, df in landed_tables(spark, folder, fleet):
-        conformed = conform_to_target(df, fleet.target_schema, passthrough=(FILE_NAME,))
-        out = conformed if out is None else out.unionByName(conformed)
-    if out is None:
-        schema = T.StructType(
-            list(fleet.target_schema.fields)
-            + [T.StructField(RESCUE_COLUMN, T.StringType(), True), T.StructField(FILE_NAME, T.StringType(), True)]
-        )
-        out = spark.createDataFrame([], schema)
-    return out
+    return read_table(spark, folder, LANDING_FILES_TABLE)
 
 
 def bronze_from_tables(spark: SparkSession, folder: str, fleet: Fleet, ingestion_at: str = "current_timestamp()"):
@@ -104,17 +80,6 @@ def bronze_from_tables(spark: SparkSession, folder: str, fleet: Fleet, ingestion
         exprs = [e for e in exprs if e != ident(FILE_NAME)] + lineage
         part = df.selectExpr(*exprs)
         out = part if out is None else out.unionByName(part)
-    if out is None:
-        schema = T.StructType(
-            list(fleet.target_schema.fields)
-            + [
-                T.StructField(RESCUE_COLUMN, T.StringType(), True),
-                T.StructField("source_file", T.StringType(), True),
-                T.StructField("source_file_modified_at", T.TimestampType(), True),
-                T.StructField("ingestion_at", T.TimestampType(), True),
-            ]
-        )
-        out = spark.createDataFrame([], schema)
     return out
 
 

@@ -19,6 +19,7 @@ before the union because it no longer resolves afterwards.
 
 from __future__ import annotations
 
+import re
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -111,8 +112,6 @@ def group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     """Split paths into groups of files sharing one schema, in first-seen order."""
     if not paths:
         return []
-    if len(paths) == 1:
-        return [list(paths)]
     df = spark.createDataFrame([(p,) for p in paths], "path string")
     slices = max(1, min(len(paths) // 64 + 1, spark.sparkContext.defaultParallelism))
     rows = fingerprint_files(df.repartition(slices)).collect()
@@ -122,7 +121,7 @@ def group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
         # Files on a file system pyarrow cannot open: Spark reads their footers
         # (driver-side, a few at a time), so they still group by schema.
         with ThreadPoolExecutor(max_workers=8) as pool:
-            schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.json(), unread))
+            schemas = list(pool.map(lambda p: spark.read.parquet(literal_path(p)).schema.json(), unread))
         key_of.update(zip(unread, schemas))
     groups: "OrderedDict[str, list[str]]" = OrderedDict()
     for p in paths:
@@ -130,12 +129,18 @@ def group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     return list(groups.values())
 
 
+def literal_path(path: str) -> str:
+    """The path with pattern characters escaped, for Spark's readers take paths as patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def read_group(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files that share one schema, with their lineage columns."""
-    df = spark.read.option("mergeSchema", "false").parquet(*paths)
+    df = spark.read.option("mergeSchema", "false").parquet(*map(literal_path, paths))
     return df.select(
         "*",
-        F.col("_metadata.file_path").alias("source_file"),
+        # The hidden column holds a URI; decoded, it is the path as listed. A plus sign stands for itself.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("source_file_modified_at"),
     )
 

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tripflow.config import RESCUE_COLUMN, Fleet
 from tripflow.plans.refresh import bronze_columns, bronze_comments
 from tripflow.sources.landing import BINARY_FILE_SCHEMA, read_landing_groups
-from tripflow.tables import register_table, table_location, with_comments
+from tripflow.tables import read_if_there, register_table, table_location, with_comments
 
 BATCH_COLUMN = "_batch_id"
 NO_FILE_AGE_LIMIT = "36500d"
@@ -89,11 +89,8 @@ def bronze_schema(fleet: Fleet) -> T.StructType:
 def ensure_bronze(spark: SparkSession, root: str, fleet: Fleet) -> None:
     """Create the fleet's empty bronze folder so streams over it can start before any file lands."""
     location = bronze_location(root, fleet)
-    try:
-        spark.read.parquet(location).schema
+    if read_if_there(spark, location) is not None:
         return
-    except Exception:
-        pass
     empty = spark.createDataFrame([], bronze_schema(fleet))
     empty.write.mode("append").partitionBy(BATCH_COLUMN).parquet(location)
 
@@ -103,9 +100,8 @@ def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool =
 
     Empty (with the bronze schema) while no file has been ingested.
     """
-    try:
-        df = spark.read.parquet(bronze_location(root, fleet))
-    except Exception:
+    df = read_if_there(spark, bronze_location(root, fleet))
+    if df is None:
         df = spark.createDataFrame([], bronze_schema(fleet))
     cols = bronze_columns(fleet) + ([BATCH_COLUMN] if with_batch else [])
     return df.select(*cols)
@@ -128,14 +124,13 @@ def log_batches(spark: SparkSession, location: str, batch_keys: list[str]) -> No
     record = spark.createDataFrame([(k,) for k in batch_keys], "batch string").withColumn(
         "logged_at", F.current_timestamp()
     )
-    record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{BATCH_LOG}")
+    record.repartition(1).write.mode("append").parquet(f"{location.rstrip('/')}/{BATCH_LOG}")
 
 
 def logged_batches(spark: SparkSession, location: str) -> set:
     """Keys of the batches recorded under ``location`` (empty when none)."""
-    try:
-        log = spark.read.parquet(f"{location.rstrip('/')}/{BATCH_LOG}")
-    except Exception:
+    log = read_if_there(spark, f"{location.rstrip('/')}/{BATCH_LOG}")
+    if log is None:
         return set()
     return {r[0] for r in log.select("batch").distinct().collect()}
 
@@ -186,7 +181,7 @@ def ingest_landing(
     root: str,
     checkpoints: str,
     monitors: Sequence[Monitor] = (),
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 500,
 ) -> int:
     """Append the not-yet-ingested files of ``landing_dir`` to the fleet's bronze table.
 
@@ -201,9 +196,9 @@ def ingest_landing(
     return len(processed)
 
 
-def register_bronze(spark: SparkSession, root: str, fleet: Fleet) -> bool:
-    """Point ``bronze.raw_<fleet>_taxi_tripdata`` at the bronze folder, if it has data."""
-    return register_table(
-        spark, fleet.bronze_table, bronze_location(root, fleet), fleet.table_comment_bronze,
-        bronze_comments(fleet), (BATCH_COLUMN,),
+def register_bronze(spark: SparkSession, root: str, fleet: Fleet) -> None:
+    """Point ``bronze.raw_<fleet>_taxi_tripdata`` at the bronze folder."""
+    register_table(
+        spark, fleet.bronze_table, bronze_location(root, fleet), bronze_schema(fleet), fleet.table_comment_bronze,
+        bronze_comments(fleet),
     )

@@ -28,7 +28,7 @@ from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold,
 from tripflow.plans.refresh import bronze_columns
 from tripflow.sources.landing import base_name
 from tripflow.streaming.ingest import bronze_location, bronze_schema, checkpoint_location
-from tripflow.tables import latest_version, publish_version, table_location
+from tripflow.tables import latest_version, publish_version, read_if_there, register_table, table_location
 
 MONTHLY_REVENUE_TABLE = "gold.stream_monthly_revenue"
 HOURLY_PASSENGERS_TABLE = "gold.stream_hourly_passengers"
@@ -67,8 +67,13 @@ def await_all(queries: list[StreamingQuery]) -> None:
         raise error
 
 
+def appended_location(root: str, table: str) -> str:
+    """Where streams append a layer table's rows; rebuilt and merged tables have folders of their own."""
+    return f"{table_location(root, table)}/appended"
+
+
 def silver_stream_location(root: str, fleet: Fleet) -> str:
-    return table_location(root, fleet.silver_table)
+    return appended_location(root, fleet.silver_table)
 
 
 SILVER_SCHEMA = T.StructType(
@@ -87,11 +92,8 @@ SILVER_SCHEMA = T.StructType(
 
 def ensure_folder(spark: SparkSession, location: str, schema: T.StructType) -> None:
     """Create an empty Parquet folder with ``schema`` unless it already holds data."""
-    try:
-        spark.read.parquet(location).schema
+    if read_if_there(spark, location) is not None:
         return
-    except Exception:
-        pass
     spark.createDataFrame([], schema).write.mode("append").parquet(location)
 
 
@@ -117,17 +119,15 @@ def append_gold(spark: SparkSession, root: str, checkpoints: str) -> StreamingQu
         enrich_gold(union)
         .writeStream.format("parquet")
         .partitionBy("trip_year", "trip_month")
-        .option("path", table_location(root, GOLD_TABLE))
+        .option("path", appended_location(root, GOLD_TABLE))
     )
     return _start(writer, "gold_append", checkpoints)
 
 
 def read_stream_table(spark: SparkSession, location: str, columns, empty: DataFrame) -> DataFrame:
     """A sink folder's rows in ``columns`` order; ``empty`` while it holds no data file."""
-    try:
-        return spark.read.parquet(location).select(*columns)
-    except Exception:
-        return empty.select(*columns)
+    df = read_if_there(spark, location)
+    return (empty if df is None else df).select(*columns)
 
 
 def _bronze_both_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +152,7 @@ def _publish(location: str):
     """Publish each complete result as a new version; readers take the newest."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(batch.coalesce(1), location)
+        publish_version(batch.repartition(1), location)
 
     return publish
 
@@ -214,6 +214,13 @@ def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) ->
     return _start(writer, "rejection_counts", checkpoints)
 
 
+def register_running_totals(spark: SparkSession, root: str) -> None:
+    """Point the catalog names of the running aggregates at their newest complete results."""
+    for table in (MONTHLY_REVENUE_TABLE, HOURLY_PASSENGERS_TABLE, REJECTION_COUNTS_TABLE):
+        if path := latest_version(spark, table_location(root, table)):
+            register_table(spark, table, path, spark.read.parquet(path).schema)
+
+
 def _published(spark: SparkSession, location: str, empty_schema: str) -> DataFrame:
     path = latest_version(spark, location)
     if path is None:
@@ -270,6 +277,6 @@ def silver_append_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_append_table(spark: SparkSession, root: str) -> DataFrame:
     empty = enrich_gold(spark.createDataFrame([], SILVER_SCHEMA))
-    return read_stream_table(spark, table_location(root, GOLD_TABLE), GOLD_COLUMNS, empty)
+    return read_stream_table(spark, appended_location(root, GOLD_TABLE), GOLD_COLUMNS, empty)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tripflow.operators.rescue import drift_issues
 from tripflow.sources.landing import base_name
 from tripflow.streaming.ingest import BATCH_COLUMN, BatchContext
-from tripflow.tables import table_location
+from tripflow.tables import read_if_there, table_location
 
 AUDIT_TABLE = "bronze.file_arrival_audit"
 DRIFT_ALERT_TABLE = "bronze.schema_drift_alerts"
@@ -57,7 +57,7 @@ def file_arrival_audit(root: str):
 
     def monitor(spark: SparkSession, ctx: BatchContext) -> None:
         audit = file_audit_rows(ctx.rows, ctx.fleet.name, ctx.fleet.pickup_column).select(*AUDIT_COLUMNS)
-        audit.coalesce(1).write.mode("overwrite").parquet(_partition(root, AUDIT_TABLE, ctx.fleet.name, ctx.batch_id))
+        audit.repartition(1).write.mode("overwrite").parquet(_partition(root, AUDIT_TABLE, ctx.fleet.name, ctx.batch_id))
 
     return monitor
 
@@ -78,15 +78,14 @@ def schema_drift_alerts(root: str):
                 for column, issue, file_type, target_type in issues:
                     records.append((ctx.fleet.name, name, column, issue, file_type, target_type))
         alerts = spark.createDataFrame(records, ALERT_SCHEMA)
-        alerts.coalesce(1).write.mode("overwrite").parquet(_partition(root, DRIFT_ALERT_TABLE, ctx.fleet.name, ctx.batch_id))
+        alerts.repartition(1).write.mode("overwrite").parquet(_partition(root, DRIFT_ALERT_TABLE, ctx.fleet.name, ctx.batch_id))
 
     return monitor
 
 
 def _read_partitioned(spark: SparkSession, root: str, table: str, columns, empty_schema: str) -> DataFrame:
-    try:
-        df = spark.read.parquet(table_location(root, table))
-    except Exception:
+    df = read_if_there(spark, table_location(root, table))
+    if df is None:
         return spark.createDataFrame([], empty_schema)
     return df.select(*columns)
 

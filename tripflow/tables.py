@@ -5,9 +5,8 @@ is registered in the session catalog as ``<layer>.<table>``. A rebuilt table
 is published as a new version folder beside the old ones and the catalog name
 is then pointed at it, so readers switch from one complete version to the
 next and never see a half-written table; nothing earlier is deleted (old
-versions are kept for rollback until an operator removes them). Column
-comments travel in the Parquet schema, and the table is declared with DDL
-carrying every comment on each refresh.
+versions are kept for rollback until an operator removes them). The catalog
+name is a view with every comment, replaced in one step.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,44 +44,45 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def read_if_there(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet folder, or None while it doesn't exist or holds no data file.
+
+    Any other trouble, such as a damaged file, is raised: data that can't be read isn't data that isn't there.
+    """
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as e:
+        # A stream's folder without data files has no error condition, only this text.
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or str(e).startswith("Unable to infer schema"):
+            return None
+        raise
+
+
 def register_table(
     spark: SparkSession,
     table: str,
     location: str,
+    schema: T.StructType,
     comment: str | None = None,
     column_comments: dict | None = None,
-    partition_by: tuple[str, ...] = (),
-) -> bool:
+) -> None:
     """Point the catalog name at the Parquet folder, with table and column comments.
 
-    The table is declared with DDL over the stored schema: comments of data
-    columns also travel in the Parquet files, but partition columns live only
-    in folder names, so the DDL carries every comment. Partitions are then
-    registered so readers see them. Returns False, registering nothing, while
-    the folder holds no data file.
+    The name is a view, which is replaced in one step: it always resolves, to the
+    old folder or to the new one. A folder without data files is an empty table.
     """
     create_layers(spark, (table.split(".", 1)[0],))
-    try:
-        stored = spark.read.parquet(location).schema
-    except Exception:
-        return False
     comments = dict(column_comments or {})
-    columns = []
-    for f in stored.fields:
-        text = comments.get(f.name) or (f.metadata or {}).get("comment")
-        col = f"`{f.name}` {f.dataType.simpleString()}"
-        columns.append(col + (f" COMMENT {_sql_text(text)}" if text else ""))
-    ddl = f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet"
-    if partition_by:
-        ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
-    ddl += f" LOCATION {_sql_text(location)}"
-    if comment:
-        ddl += f" COMMENT {_sql_text(comment)}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(ddl)
-    if partition_by:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return True
+    there = read_if_there(spark, location) is not None
+    names, values = [], []
+    for f in schema.fields:
+        name, text = f"`{f.name}`", comments.get(f.name) or (f.metadata or {}).get("comment")
+        names.append(name + (f" COMMENT {_sql_text(text)}" if text else ""))
+        values.append(f"CAST({name if there else 'NULL'} AS {f.dataType.simpleString()}) AS {name}")
+    folder = location.replace("`", "``")
+    source = f"FROM parquet.`{folder}`" if there else "WHERE false"
+    about = f" COMMENT {_sql_text(comment)}" if comment else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {table} ({', '.join(names)}){about} AS SELECT {', '.join(values)} {source}")
 
 
 VERSIONS = "_versions"
@@ -101,6 +102,8 @@ def publish_version(
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000)) + f"{now % 1_000_000_000:09d}"
     version = stamp + "-" + uuid.uuid4().hex[:12]
     path = f"{location.rstrip('/')}/_v{version}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # else every task writes a file into each partition it holds
     writer = df.write.mode("errorifexists")
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
@@ -108,15 +111,14 @@ def publish_version(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     record = spark.createDataFrame([(version, path)], "version string, path string")
-    record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{VERSIONS}")
+    record.repartition(1).write.mode("append").parquet(f"{location.rstrip('/')}/{VERSIONS}")
     return path
 
 
 def latest_version(spark: SparkSession, location: str) -> str | None:
     """Path of the newest published version under ``location``, or None."""
-    try:
-        versions = spark.read.parquet(f"{location.rstrip('/')}/{VERSIONS}")
-    except Exception:
+    versions = read_if_there(spark, f"{location.rstrip('/')}/{VERSIONS}")
+    if versions is None:
         return None
     row = versions.orderBy(F.col("version").desc()).select("path").first()
     return None if row is None else row["path"]
@@ -139,7 +141,7 @@ def overwrite_table(
     """
     out = with_comments(df, column_comments or {})
     path = publish_version(out, table_location(root, table), partition_by)
-    register_table(spark, table, path, comment, column_comments, partition_by)
+    register_table(spark, table, path, out.schema, comment, column_comments)
     return read_table(spark, table, [f.name for f in df.schema.fields])
 
 
