@@ -93,7 +93,7 @@ class Index:
 
 
 class Model:
-    """Vocabulary, inverse document frequencies, examples and the share of toxic ones."""
+    """Vocabulary, inverse document frequencies, examples, and the share of toxic ones among texts without a telling term."""
 
     def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, index: Index, prior: float, neighbours: int):
         self.vocabulary, self.idf, self.index, self.prior, self.neighbours = vocabulary, idf, index, prior, neighbours
@@ -101,7 +101,7 @@ class Model:
     def score(self, column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Score and nearest examples' ids of every text.
 
-        Each neighbour votes with its cosine, and the share of toxic examples with a weight of one.
+        Each neighbour votes with its cosine, and the share for texts without a telling term with a weight of one.
         """
         scores, evidence = np.full(len(column), self.prior), [[] for _ in range(len(column))]
         for first, data, offsets in words.blocks(column):
@@ -139,7 +139,6 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 10_000, neighbours: int
         .mapInArrow(distinct_terms, "doc_id long, label int, terms array<long>")
     )
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    prior = (toxic + 1) / (total + 2)
     counted = sample.select("label", F.explode("terms").alias("term")).groupBy("term")
     counted = kept(counted.agg(F.count("*").alias("n"), F.sum("label").alias("k")))
     least = 2 * np.log(max(counted.count(), 2) / chance)
@@ -168,6 +167,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 10_000, neighbours: int
     examples = sample.select("doc_id", "label", F.array_intersect("terms", wanted).alias("terms")).where("size(terms) > 0").orderBy("doc_id").collect()
     entry = np.repeat(np.arange(len(examples)), [len(r["terms"]) for r in examples])
     term = np.array([place[h] for r in examples for h in r["terms"]], np.int64)
+    silent, silent_toxic = total - len(examples), toxic - sum(r["label"] for r in examples)
+    prior = min((silent_toxic + 1) / (silent + 2), 0.49)  # without any evidence no text is called toxic
     norms = np.sqrt(np.bincount(entry, idf[term] ** 2, len(examples)))
     index = Index([r["doc_id"] for r in examples], [r["label"] for r in examples], entry, term, idf[term] / norms[entry])
     return Model(vocabulary, idf, index, prior, neighbours)
@@ -177,7 +178,7 @@ def with_scores(docs: DataFrame, model: Model) -> DataFrame:
     """The documents with toxicity (0 to 1) and evidence, the ids of the nearest labelled examples.
 
     Columns of these names are replaced. A NULL or empty text, or one without a telling term, gets the
-    share of toxic examples.
+    share of toxic ones among such labelled texts, under one half.
     """
     docs = docs.drop("toxicity", "evidence")
     at = docs.columns.index("text")
