@@ -114,7 +114,7 @@ def test_command_line_lists_and_runs_reports(spark, sf0001, capsys):
     assert "avg_amount_per_trip" in capsys.readouterr().out
 
 
-def test_generic_profiles_and_filters(spark):
+def test_generic_profiles(spark):
     from tripflow.operators import frames
 
     rows = [("a", 1.0, 2, "2023-05-01 10:00:00", "2023-05-01 10:30:00"),
@@ -132,14 +132,8 @@ def test_generic_profiles_and_filters(spark):
     assert nulls == {("a", "x"): (2, 0), ("a", "do"): (2, 1), ("b", "x"): (2, 1), ("b", "do"): (2, 1)}
     tr = {r["g"]: r for r in frames.profile_time_range(df, "pu", "do", by=["g"]).collect()}
     assert tr["b"]["pickup_nulls"] == 1 and tr["a"]["dropoff_nulls"] == 1 and tr["a"]["rows"] == 2
-    assert frames.filter_duration(df, 1, 90, "pu", "do").count() == 1
-    assert frames.filter_period(df, 2023, (5, 5), ts="pu").count() == 2
-    assert frames.filter_positive(df, ["x", "n"]).count() == 2
-    assert frames.filter_amount(df, 1, 3, column="x").count() == 2
     pct = frames.profile_percentiles(df, ["g"], ["x"], [0.5, 0.99], exact=True).collect()
     assert {r["g"]: (r["x_p50"], r["x_p99"]) for r in pct} == {"a": (1.0, 3.0), "b": (5.0, 5.0)}
-    both = frames.union_fleets(df.where("g = 'a'"), df.where("g = 'a'"))
-    assert both.count() == 4
 
 
 def test_versions_replace_content_without_deleting(spark, tmp_path):

@@ -1,29 +1 @@
 """Scalar column expressions used by every layer."""
-
-from tripflow.functions.scalar import (
-    calendar_parts,
-    count_nulls,
-    decode_type,
-    decode_vendor,
-    minutes_between,
-    null_indicator,
-    recover_double,
-    recover_int,
-    rescued_text,
-    round2,
-    whole_int,
-)
-
-__all__ = [
-    "calendar_parts",
-    "count_nulls",
-    "decode_type",
-    "decode_vendor",
-    "minutes_between",
-    "null_indicator",
-    "recover_double",
-    "recover_int",
-    "rescued_text",
-    "round2",
-    "whole_int",
-]

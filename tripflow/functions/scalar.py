@@ -95,18 +95,6 @@ def null_indicator(c) -> Column:
     return F.when(col_of(c).isNull(), F.lit(1))
 
 
-def count_nulls(c) -> Column:
-    return F.count(null_indicator(c))
-
-
-def in_report_period(year_col="trip_year", month_col="trip_month", year=None, months=None) -> Column:
-    from tripflow.config import REPORT_MONTHS, REPORT_YEAR
-
-    year = REPORT_YEAR if year is None else year
-    lo, hi = REPORT_MONTHS if months is None else months
-    return (col_of(year_col) == F.lit(year)) & col_of(month_col).between(lo, hi)
-
-
 def pickup_window(ts, year: int, first_month: int, last_month: int) -> Column:
     """Pickup inside [first day of first_month, first day after last_month) of ``year``.
 

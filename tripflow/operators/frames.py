@@ -23,95 +23,12 @@ def _c(name) -> Column:
 # Projections ----------------------------------------------------------------------
 
 
-def project_columns(df: DataFrame, columns) -> DataFrame:
-    """Keep ``columns`` in the given order."""
-    return df.select(*[_c(c) for c in columns])
-
-
-def conform_columns(df: DataFrame, renames: dict, keep=None) -> DataFrame:
-    """Rename columns (``old -> new``) and keep only ``keep`` (default: the renamed ones and the rest)."""
-    out = [_c(c).alias(renames.get(c, c)) for c in df.columns]
-    renamed = df.select(*out)
-    return renamed if keep is None else renamed.select(*[_c(c) for c in keep])
-
-
-def tag_source(df: DataFrame, column: str, value) -> DataFrame:
-    """Add a constant column naming the source (a fleet id or label)."""
-    return df.withColumn(column, F.lit(value))
-
-
-def recover_rescued(df: DataFrame, column: str, dtype: T.DataType, rescue_column: str = RESCUE_COLUMN) -> DataFrame:
-    """Fill ``column`` from the rescue JSON where its typed value is NULL.
-
-    INT targets take whole values only; other types take the rescued text cast
-    with ``try_cast``, so malformed values give NULL instead of failing.
-    """
-    if isinstance(dtype, T.IntegerType):
-        value = recover_int(column, rescue_column=rescue_column)
-    elif isinstance(dtype, T.DoubleType):
-        value = recover_double(column, rescue_column=rescue_column)
-    else:
-        from tripflow.functions.scalar import rescued_text
-
-        value = F.coalesce(_c(column).cast(dtype), rescued_text(column, rescue_column).try_cast(dtype))
-    return df.withColumn(column, value)
-
-
 # Filters (bounds are inclusive; a NULL operand drops the row) ----------------------------
 
 
-def filter_amount(df: DataFrame, lo: float = AMOUNT_BOUNDS[0], hi: float = AMOUNT_BOUNDS[1],
-                  column: str = "total_amount") -> DataFrame:
-    return df.where(_c(column).between(lo, hi))
-
-
-def filter_duration(df: DataFrame, lo: int = MINUTE_BOUNDS[0], hi: int = MINUTE_BOUNDS[1],
-                    pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime") -> DataFrame:
-    """Keep trips of ``lo`` to ``hi`` whole minutes."""
-    return df.where(minutes_between(pickup, dropoff).between(lo, hi))
-
-
-def filter_period(df: DataFrame, year: int, months: tuple[int, int], type_id: int | None = None,
-                  ts: str = "pickup_datetime") -> DataFrame:
-    """Keep pickups in ``year`` and months ``months[0]..months[1]``, optionally one fleet.
-
-    Stated on the raw timestamp too, so the bound reaches the Parquet scan.
-    """
-    lo, hi = months
-    cond = pickup_window(ts, year, lo, hi) & (F.year(ts) == year) & F.month(ts).between(lo, hi)
-    if type_id is not None:
-        cond = cond & (F.col("type_id") == type_id)
-    return df.where(cond)
-
-
-def filter_passengers(df: DataFrame, lo: int = 1, hi: int = 5, column: str = "passenger_count") -> DataFrame:
-    return df.where(_c(column).between(lo, hi))
-
-
-def filter_positive(df: DataFrame, columns) -> DataFrame:
-    """Keep rows whose ``columns`` are all greater than zero."""
-    cond = None
-    for c in columns:
-        part = _c(c) > 0
-        cond = part if cond is None else cond & part
-    return df.where(cond)
-
-
 # Sets and order -------------------------------------------------------------------
 
 
-def union_fleets(*dfs: DataFrame) -> DataFrame:
-    """UNION ALL by column name; repeated rows are kept."""
-    out = None
-    for d in dfs:
-        out = d if out is None else out.unionByName(d)
-    return out
-
-
-def sort_by_period(df: DataFrame, keys=("trip_year", "trip_month")) -> DataFrame:
-    return df.orderBy(*[_c(k) for k in keys])
-
-
 # Profiles -------------------------------------------------------------------------
 
 

@@ -19,7 +19,7 @@ from tripflow.config import FLEETS, GREEN, YELLOW
 from tripflow.plans import batch, profiles, quality, reports
 from tripflow.plans.refresh import refresh_gold, refresh_silver
 from tripflow.session import create_layers, use_utc, warehouse_dir
-from tripflow.sources.landed_tables import raw_file_rows
+from tripflow.sources.landed_tables import landing_files, raw_file_rows
 from tripflow.tables import overwrite_table
 
 QUARANTINE_TABLE = "silver.rejected_taxi_tripdata"
@@ -308,3 +308,17 @@ null_profile_by_file = profiles.null_profile_by_file
 landing_file_inventory = profiles.landing_file_inventory
 late_rows_by_file = profiles.late_rows_by_file
 duplicate_trips_by_file = profiles.duplicate_trips_by_file
+
+
+def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fleet and date, the most trips under way at once and when that was first reached."""
+    return reports.peak_trips_in_progress(gold(spark, folder))
+
+
+def landing_delay_report(spark: SparkSession, folder: str, most_days: int = 60) -> DataFrame:
+    """Per landing file, the delay from its modification to its landing; longer ones than ``most_days`` are backfills."""
+    delay = "unix_micros(landed_at) - unix_micros(modified_at)"
+    return landing_files(spark, folder).selectExpr(
+        "file_name", "fleet", "data_month", "modified_at", "landed_at",
+        f"({delay}) div 1000000 AS delay_seconds", f"{delay} > {most_days} * 86400000000 AS backfill",
+    )

@@ -269,3 +269,51 @@ def top_k_by_group(counts: DataFrame, group_cols: list[str], order_cols: list, k
     """
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return counts.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def stored_gold_reports(gold: DataFrame) -> DataFrame:
+    """The three business reports in one table: report, trip_year, trip_month, trip_hour and value.
+
+    Keys that a report lacks are NULL.
+    """
+    parts = (
+        (avg_amount_per_trip(gold), "avg_amount_per_trip", "avg_amount_per_trip"),
+        (avg_monthly_revenue(gold), "avg_monthly_revenue", "avg_amount"),
+        (avg_passengers_per_hour(gold), "avg_passengers_per_hour", "avg_passenger_per_hour"),
+    )
+    out = None
+    for df, name, value in parts:
+        keys = [(F.col(k) if k in df.columns else F.lit(None)).cast("int").alias(k) for k in ("trip_year", "trip_month", "trip_hour")]
+        part = df.select(F.lit(name).alias("report"), *keys, F.col(value).cast("double").alias("value"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def peak_trips_in_progress(gold: DataFrame) -> DataFrame:
+    """Per fleet and UTC date, the most trips under way at one moment, and the first such moment.
+
+    A trip is under way from its pickup until just before its dropoff. Every trip is cut at full hours,
+    so each hour is counted on its own, with what began before it, and no task holds more than one
+    fleet's hour.
+    """
+    last = F.date_trunc("HOUR", F.col("dropoff_datetime") - F.expr("INTERVAL 1 MICROSECOND"))
+    hours = F.sequence(F.date_trunc("HOUR", "pickup_datetime"), last, F.expr("INTERVAL 1 HOUR"))
+    begun = F.struct(F.greatest("pickup_datetime", "hour").alias("at"), F.lit(1).alias("step"))
+    ended = F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("step"))
+    changes = (
+        gold.where("dropoff_datetime > pickup_datetime")
+        .select("type_name", "pickup_datetime", "dropoff_datetime", F.explode(hours).alias("hour"))
+        .select("type_name", "hour", F.explode(F.array(begun, ended)).alias("change"))
+        .select("type_name", "hour", "change.*")
+        .where("at < hour + INTERVAL 1 HOUR")
+        .groupBy("type_name", "hour", "at")
+        .agg(F.sum("step").alias("step"))
+    )
+    so_far = Window.partitionBy("type_name", "hour").orderBy("at")
+    best = F.max(F.struct(F.col("trips"), (-F.unix_micros("at")).alias("earliest"))).alias("best")
+    return (
+        changes.withColumn("trips", F.sum("step").over(so_far))
+        .groupBy("type_name", F.to_date("hour").alias("trip_date"))
+        .agg(best)
+        .select("type_name", "trip_date", F.col("best.trips").alias("peak_trips"), F.timestamp_micros(-F.col("best.earliest")).alias("peak_at"))
+    )
