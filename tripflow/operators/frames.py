@@ -1,4 +1,4 @@
-"""Generic DataFrame operators: filters, unions, sorts and column profiles.
+"""Generic column profiles.
 
 These work on any DataFrame with the named columns, so the same profile can
 run over a landing folder, a bronze table or a single file. Each profile is
@@ -12,26 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.config import AMOUNT_BOUNDS, MINUTE_BOUNDS, RESCUE_COLUMN
-from tripflow.functions.scalar import minutes_between, pickup_window, recover_double, recover_int
 
 
 def _c(name) -> Column:
     return F.col(f"`{name}`") if isinstance(name, str) else name
 
 
-# Projections ----------------------------------------------------------------------
-
-
-# Filters (bounds are inclusive; a NULL operand drops the row) ----------------------------
-
-
-# Sets and order -------------------------------------------------------------------
-
-
-# Profiles -------------------------------------------------------------------------
-
-
 def profile_numeric(df: DataFrame, columns, by=()) -> DataFrame:
     """Count, mean, sample stddev, min and max of each column, per ``by`` group.
 
