@@ -161,6 +161,18 @@ def test_lines_with_variable_fields_share_a_template(spark):
         assert found[doc_id]["text"] == expected and found[doc_id]["n_dropped"] == (doc_id < 100)
 
 
+def test_copies_lose_only_what_recurs_far_beyond_them(spark):
+    rng = random.Random(10)
+    notice = "All rights in this text are reserved by its author"
+    rows = [(k, f"{prose(rng, 30)}\n{notice}\n{prose(rng, 30)}") for k in range(30)]
+    copy = "\n".join(prose(rng, 12) for _ in range(4))
+    rows += [(100 + k, f"{copy}\n{notice}") for k in range(6)]
+    found = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"].split("\n") for r in found} == {
+        k: [line for line in text.split("\n") if line != notice] + [""] * text.endswith(notice) for k, text in rows
+    }
+
+
 def test_section_tokens_add_up_and_follow_the_rule(spark, docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

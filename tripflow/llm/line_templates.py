@@ -14,6 +14,7 @@ from tripflow.llm.components import kept
 
 DEPTH = 3  # leading words that choose a leaf, besides the number of words
 LEAF_BITS = 24
+COPIES = 4
 _FIELD = np.uint64(1)  # stands for a word with a digit
 
 
@@ -62,7 +63,7 @@ def _busy_leaves(docs: DataFrame, least: int) -> np.ndarray:
 
 
 def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> DataFrame:
-    """doc_id and line (a hash) of the lines whose template occurs in `least` or more documents.
+    """doc_id, line (a hash) and held of the lines whose template occurs in `least` or more documents, `held` of them.
 
     Words with a digit are variable fields. Below a leaf, so is a word that fewer than `least`
     documents have at its place. A template needs a share of `fixed` words that are no fields of
@@ -108,17 +109,31 @@ def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> Data
         .where(F.col("fixed") >= fixed)
     )
     recurring = templates.groupBy("leaf", "template").agg(F.sum("n").alias("held")).where(F.col("held") >= least)
-    return found.select("doc_id", "line").join(templates.join(recurring, ["leaf", "template"]).select("line").distinct(), "line")
+    return found.select("doc_id", "line").join(templates.join(recurring, ["leaf", "template"]).select("line", "held").distinct(), "line")
+
+
+def boilerplate(held: np.ndarray, sizes: np.ndarray, most: float) -> np.ndarray:
+    """Which lines of a document to drop, by how many documents hold each one's template (0: it doesn't recur).
+
+    In a copy of other documents nearly all lines recur, each about as often as there are copies. Only
+    those that recur at least `COPIES` times as often as the middle word's line are boilerplate there.
+    """
+    gone = held > 0
+    if sizes[gone].sum() <= most * sizes.sum():
+        return gone
+    order = np.flatnonzero(gone)[np.argsort(held[gone], kind="stable")]
+    total = np.cumsum(sizes[order])
+    return held >= COPIES * held[order[np.searchsorted(total, total[-1] / 2)]]
 
 
 def without_recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8, most: float = 0.5) -> DataFrame:
     """The documents without lines whose template recurs, and n_dropped, how many lines went.
 
     A document of which such lines hold more than a share of `most` words is a copy of others rather
-    than a text with boilerplate. It stays whole, for near-duplicate removal to judge. A column named
-    n_dropped is replaced. Rows with one doc_id, NULL included, count as one document; NULL texts stay.
+    than a text with boilerplate. It loses only lines that recur far more often than its others, and
+    near-duplicate removal may judge the rest. A column named n_dropped is replaced. Rows with one doc_id, NULL included, count as one document; NULL texts stay.
     """
-    lists = recurring_lines(docs, least, fixed).groupBy("doc_id").agg(F.collect_set("line").alias("__lines"))
+    lists = recurring_lines(docs, least, fixed).groupBy("doc_id").agg(F.collect_set(F.struct("line", "held")).alias("__lines"))
     docs = docs.drop("n_dropped")
     lists = lists.withColumnRenamed("doc_id", "__id")
     joined = docs.join(lists, docs["doc_id"].eqNullSafe(lists["__id"]), "left").drop("__id")
@@ -134,8 +149,10 @@ def without_recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8,
             for row in listed.tolist():
                 for _, data, offsets in words.blocks(texts.slice(row, 1)):
                     lines = Lines(data, offsets)
-                    gone = np.isin(lines.hash.view(np.int64), lists[row].values) & (lines.sizes > 0)
-                    if gone.any() and lines.sizes[gone].sum() <= most * lines.sizes.sum():
+                    known = dict(zip(*(part.to_pylist() for part in lists[row].values.flatten())))
+                    held = np.array([known.get(h, 0) for h in lines.hash.view(np.int64).tolist()]) * (lines.sizes > 0)
+                    gone = boilerplate(held, lines.sizes, most)
+                    if gone.any():
                         edges = np.append(lines.begins, len(data))
                         changed[row] = b"".join(data[edges[k] : edges[k + 1]].tobytes() for k in np.flatnonzero(~gone)).decode()
                         dropped[row] = gone.sum()
