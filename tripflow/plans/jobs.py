@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.config import FLEETS, GREEN, YELLOW
+from tripflow.config import FLEETS, GREEN, RESCUE_COLUMN, YELLOW
+from tripflow.operators.rescue import conform_to_target
 from tripflow.plans import batch, profiles, quality, reports
 from tripflow.plans.refresh import refresh_gold, refresh_silver
 from tripflow.session import create_layers, use_utc, warehouse_dir
-from tripflow.sources.landed_tables import landing_files, raw_file_rows
+from tripflow.sources.landed_tables import FILE_NAME, landed_tables, landing_files, raw_file_rows
 from tripflow.tables import overwrite_table
 
 QUARANTINE_TABLE = "silver.rejected_taxi_tripdata"
@@ -278,12 +279,14 @@ def outlier_bound_selection(spark: SparkSession, folder: str) -> DataFrame:
 def rescue_recovery_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: landed vendor and passenger values against silver's recovery."""
     use_utc(spark)
-    landed = None
+    out = None
+    kept = (FILE_NAME, "landed_vendor", "landed_passengers")
     for fleet in FLEETS:
-        part = raw_file_rows(spark, folder, fleet, {"VendorID": T.LongType(), "passenger_count": T.DoubleType()})
-        if part is not None:
-            landed = part if landed is None else landed.unionByName(part)
-    return quality.rescue_recovery_check(landed, bronze_both(spark, folder))
+        for _, df in landed_tables(spark, folder, fleet):
+            df = df.withColumns({"landed_vendor": F.col("VendorID"), "landed_passengers": F.col("passenger_count").cast("double")})
+            part = conform_to_target(df, fleet.target_schema, kept).select(*kept, "VendorID", "passenger_count", RESCUE_COLUMN)
+            out = part if out is None else out.unionByName(part)
+    return quality.rescue_recovery_check(out)
 
 
 def file_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

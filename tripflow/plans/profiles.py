@@ -332,3 +332,59 @@ def folder_drift_report(spark: SparkSession, folder: str, fleet: Fleet) -> DataF
     return spark.createDataFrame(
         rows, "fleet string, file_name string, column_name string, issue string, file_type string, target_type string"
     )
+
+
+def path_profile(spark: SparkSession, path: str, fleet: Fleet | None = None) -> DataFrame:
+    """Rows, NULLs, numeric statistics and time range of every column of a landing folder or a single file.
+
+    Names match ignoring case and are spelt as in the fleet's bronze table, or else as in the first file
+    that has them. Values count as the files store them, numbers of any type as DOUBLE; a file without a
+    column counts as NULLs. A path without any Parquet file is an error. Each distinct schema is one scan,
+    and all of them go into one aggregation.
+    """
+    from tripflow.sources.landing import group_by_schema, list_files, literal_path
+
+    use_utc(spark)
+    paths = sorted(r["path"] for r in list_files(spark, literal_path(path)).select("path").collect())
+    if not paths:
+        raise FileNotFoundError(f"no Parquet file in {path}")
+    groups = [spark.read.option("mergeSchema", "false").parquet(*map(literal_path, g)) for g in group_by_schema(spark, paths)]
+    spelt = {f.name.lower(): f.name for f in fleet.target_schema.fields} if fleet else {}
+    columns = list(dict.fromkeys(f.name.lower() for rows in groups for f in rows.schema.fields))
+    for f in (f for rows in groups for f in rows.schema.fields):
+        spelt.setdefault(f.name.lower(), f.name)
+
+    kinds = {"null": (T.DataType, "boolean"), "number": (T.NumericType, "double"), "time": ((T.TimestampType, T.TimestampNTZType), "timestamp")}
+    used = {(kind, f.name.lower()) for rows in groups for f in rows.schema.fields for kind, (types, _) in kinds.items() if isinstance(f.dataType, types)}
+
+    def values(rows: DataFrame) -> DataFrame:
+        fields = {f.name.lower(): f for f in rows.schema.fields}
+        found = []
+        for i, name in enumerate(columns):
+            f = fields.get(name)
+            value = F.col(f"`{f.name}`") if f else F.lit(None)
+            for kind, (types, stored) in kinds.items():
+                if (kind, name) in used:
+                    part = value.isNull() if kind == "null" else value if f and isinstance(f.dataType, types) else F.lit(None)
+                    found.append(part.cast(stored).alias(f"{kind}{i}"))
+        return rows.select(*found)
+
+    both = values(groups[0])
+    for rows in groups[1:]:
+        both = both.unionByName(values(rows))
+    statistics = {
+        "nulls": ("null", F.count_if), "mean": ("number", F.avg), "stddev": ("number", F.stddev_samp),
+        "min_value": ("number", F.min), "max_value": ("number", F.max), "earliest": ("time", F.min), "latest": ("time", F.max),
+    }
+    aggregates = [F.count(F.lit(1)).alias("rows")]
+    structs = []
+    for i, name in enumerate(columns):
+        parts = []
+        for key, (kind, aggregate) in statistics.items():
+            if (kind, name) in used:
+                aggregates.append(aggregate(F.col(f"{kind}{i}")).alias(f"{key}{i}"))
+                parts.append(F.col(f"{key}{i}").alias(key))
+            else:
+                parts.append(F.lit(None).cast(kinds[kind][1]).alias(key))
+        structs.append(F.struct(F.lit(spelt[name]).alias("column_name"), F.col("rows"), *parts))
+    return both.agg(*aggregates).select(F.inline(F.array(*structs)))

@@ -269,33 +269,17 @@ def file_row_reconciliation(landed: DataFrame, bronze: DataFrame, silver: DataFr
     )
 
 
-def rescue_recovery_check(landed: DataFrame, bronze: DataFrame) -> DataFrame:
+def rescue_recovery_check(bronze: DataFrame) -> DataFrame:
     """Per landing file, landed vendor and passenger values against silver's recovery of them.
 
-    ``landed`` has ``file_name``, ``VendorID`` and ``passenger_count`` as the
-    files store them (passenger_count read as DOUBLE); ``bronze`` is the bronze
-    rows before silver's filters.
+    ``bronze`` is the bronze rows before silver's filters with ``file_name``, and beside them
+    the values as the file stores them: ``landed_vendor``, and ``landed_passengers`` as DOUBLE.
     """
-    landed_agg = landed.groupBy("file_name").agg(
-        F.count("VendorID").alias("vendor_landed"),
-        F.count("passenger_count").alias("passengers_landed"),
-        F.sum(F.col("passenger_count").cast(T.DoubleType())).alias("passenger_sum_landed"),
-    )
-    rec = bronze.select(
-        "file_name",
-        recover_int("VendorID").alias("v"),
-        recover_double("passenger_count").alias("p"),
-    ).groupBy("file_name").agg(
-        F.count("v").alias("vendor_recovered"),
-        F.count("p").alias("passengers_recovered"),
-        F.sum("p").alias("passenger_sum_recovered"),
-    )
-    return landed_agg.join(rec, on="file_name", how="full").select(
-        "file_name",
-        "vendor_landed",
-        "vendor_recovered",
-        "passengers_landed",
-        "passengers_recovered",
-        "passenger_sum_landed",
-        "passenger_sum_recovered",
+    return bronze.groupBy("file_name").agg(
+        F.count("landed_vendor").alias("vendor_landed"),
+        F.count(recover_int("VendorID")).alias("vendor_recovered"),
+        F.count("landed_passengers").alias("passengers_landed"),
+        F.count(recover_double("passenger_count")).alias("passengers_recovered"),
+        F.sum("landed_passengers").alias("passenger_sum_landed"),
+        F.sum(recover_double("passenger_count")).alias("passenger_sum_recovered"),
     )

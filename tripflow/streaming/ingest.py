@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.config import RESCUE_COLUMN, Fleet
+from tripflow.config import FLEETS, RESCUE_COLUMN, Fleet
 from tripflow.plans.refresh import bronze_columns, bronze_comments
 from tripflow.sources.landing import BINARY_FILE_SCHEMA, read_landing_groups
 from tripflow.tables import read_if_there, register_table, table_location, with_comments
@@ -107,6 +107,21 @@ def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool =
     return df.select(*cols)
 
 
+def stored_trips(spark: SparkSession, root: str) -> DataFrame:
+    """fleet, total_amount, pickup_datetime and dropoff_datetime of all trips in the stored bronze tables.
+
+    A missing table is an error here, for a profile of nothing would look like a result.
+    """
+    out = None
+    for fleet in FLEETS:
+        rows = spark.read.schema(bronze_schema(fleet)).parquet(bronze_location(root, fleet)).select(
+            F.lit(fleet.name).alias("fleet"), "total_amount",
+            F.col(fleet.pickup_column).alias("pickup_datetime"), F.col(fleet.dropoff_column).alias("dropoff_datetime"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def _write_batch(spark: SparkSession, fleet: Fleet, root: str, paths: list, batch_id: int):
     rows, groups = read_landing_groups(spark, paths, fleet)
     if rows is None:

@@ -124,6 +124,14 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
     return None if row is None else row["path"]
 
 
+def read_version(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """A rebuilt table as last published below ``root``, without a catalog; an error if it never was."""
+    path = latest_version(spark, table_location(root, table))
+    if path is None:
+        raise FileNotFoundError(f"{table} has no published version below {root}")
+    return spark.read.parquet(path)
+
+
 def overwrite_table(
     spark: SparkSession,
     df: DataFrame,
