@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow.config import FLEETS, GREEN, RESCUE_COLUMN, YELLOW
 from tripflow.operators.rescue import conform_to_target
