@@ -224,6 +224,16 @@ def test_classifiers_are_right_on_held_out_documents(judged_texts):
     assert accuracy(kept, labels, "kept", "quality") > 0.97
 
 
+def test_repeated_words_outweigh_a_passing_mention(spark):
+    """Made-up texts: clean ones hold the made-up insult once, toxic ones four times with other endings."""
+    endings = ["", "er", "ing", "ish"]
+    rows = [(k, " ".join(["calm words", *(f"snarglo{e}" for e in endings[: 1 + 3 * (k % 2)]), f"end{k}"])) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id long, toxic int")
+    scores = toxicity.with_scores(docs, toxicity.fit(docs, labels)).select("doc_id", "toxicity").collect()
+    assert [r["doc_id"] for r in scores if (r["toxicity"] >= 0.5) != r["doc_id"] % 2] == []
+
+
 def test_nearest_examples_equal_all_cosines():
     rng = np.random.default_rng(2)
     vectors = rng.random((300, 40)) * (rng.random((300, 40)) < 0.1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,38 +13,60 @@ from tripflow.llm import words
 from tripflow.llm.components import kept
 from tripflow.llm.labelled import training_rows
 
-STEM = 4  # bytes
+STEMS = range(4, 9)  # bytes
+LEVELS = 3  # a word seen at least once, twice and four times counts as one, two and three terms
 BLOCK = 64  # examples
+_LEVEL = np.uint64(3)  # the bits of a term that hold its level
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each word and of its first bytes, for endings vary; A-Z count as a-z."""
+    """Hash and text number of each word and of its beginnings, for endings vary; A-Z count as a-z."""
     data = words.LOWER[data]
     start, end, owner = words.spans(data, offsets, words.NON_LETTERS)
-    whole = end - start > STEM
-    return (
-        np.concatenate((words.hashes(data, start, np.minimum(end, start + STEM)), words.hashes(data, start[whole], end[whole]))),
-        np.concatenate((owner, owner[whole])),
-    )
+    longer = [np.flatnonzero(end - start > n) for n in STEMS]
+    which = np.concatenate((np.arange(len(start)), *longer))
+    ends = np.concatenate((end, *(start[some] + n for n, some in zip(STEMS, longer))))
+    return words.hashes(data, start[which], ends) & ~_LEVEL, owner[which]
+
+
+def with_levels(term: np.ndarray, owner: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and text numbers, by text, with a term for each level that a count reaches.
+
+    Cosines ignore how long vectors are, so without levels one passing mention would equal many.
+    """
+    reached = [np.flatnonzero(count >= 1 << level) for level in range(LEVELS)]
+    term = np.concatenate([term[some] | np.uint64(level) for level, some in enumerate(reached)])
+    owner = np.concatenate([owner[some] for some in reached])
+    order = np.argsort(owner, kind="stable")
+    return term[order], owner[order]
 
 
 class Vocabulary:
     """The terms that vectors have, found in a text's terms by a bit table and a binary search."""
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes.astype(np.int64).view(np.uint64))
+    def __init__(self, chosen: np.ndarray):
+        self.terms = np.sort(chosen.astype(np.int64).view(np.uint64))
+        self._words = np.unique(self.terms & ~_LEVEL)
         self._seen = np.zeros(1 << 20, bool)
-        self._seen[self.hashes >> np.uint64(44)] = True
+        self._seen[self._words >> np.uint64(44)] = True
+
+    def numbers(self, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the terms are in the vocabulary, and their numbers there."""
+        known = np.flatnonzero(np.isin(term, self.terms))
+        return known, np.searchsorted(self.terms, term[known])
 
-    def counts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, term number and count, by text."""
+    def found(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and term number of the terms in each text, by text."""
         term, owner = terms(data, offsets)
         seen = self._seen[term >> np.uint64(44)]
         term, owner = term[seen], owner[seen]
-        place = np.minimum(np.searchsorted(self.hashes, term), max(0, len(self.hashes) - 1))
-        same = self.hashes[place] == term if len(self.hashes) else np.zeros(0, bool)
-        pairs, count = np.unique(owner[same] * len(self.hashes) + place[same], return_counts=True)
-        return pairs // max(1, len(self.hashes)), pairs % max(1, len(self.hashes)), count
+        size = max(1, len(self._words))
+        place = np.minimum(np.searchsorted(self._words, term), size - 1)
+        same = self._words[place] == term if len(self._words) else np.zeros(0, bool)
+        pairs, count = np.unique(owner[same] * size + place[same], return_counts=True)
+        term, owner = with_levels(self._words[pairs % size], pairs // size, count)
+        known, number = self.numbers(term)
+        return owner[known], number
 
 
 class Index:
@@ -105,8 +128,8 @@ class Model:
         """
         scores, evidence = np.full(len(column), self.prior), [[] for _ in range(len(column))]
         for first, data, offsets in words.blocks(column):
-            text, term, count = self.vocabulary.counts(data, offsets)
-            weight = (1 + np.log(count)) * self.idf[term]
+            text, term = self.vocabulary.found(data, offsets)
+            weight = self.idf[term]
             cuts = np.flatnonzero(np.diff(text, prepend=-1))
             for a, b in zip(cuts, [*cuts[1:], len(text)]):
                 near, cosine = self.index.nearest(term[a:b], weight[a:b] / np.linalg.norm(weight[a:b]), self.neighbours)
@@ -126,9 +149,12 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 10_000, neighbours: int
         for batch in batches:
             for first, data, offsets in words.blocks(batch.column(1)):
                 term, owner = terms(data, offsets)
-                pairs = np.unique(np.rec.fromarrays((owner, term)))
+                order = np.lexsort((term, owner))
+                term, owner = term[order], owner[order]
+                new = np.flatnonzero(np.concatenate(([True], (term[1:] != term[:-1]) | (owner[1:] != owner[:-1])))[: len(term)])
+                term, owner = with_levels(term[new], owner[new], np.diff(np.append(new, len(term))))
                 lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(pairs.f0, np.arange(len(offsets))).astype(np.int32)), pa.array(pairs.f1.view(np.int64))
+                    pa.array(np.searchsorted(owner, np.arange(len(offsets))).astype(np.int32)), pa.array(term.view(np.int64))
                 )
                 rows = batch.slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), lists], ["doc_id", "label", "terms"])
@@ -149,24 +175,30 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 10_000, neighbours: int
     vocabulary = Vocabulary(np.array(chosen, np.int64))
 
     def frequencies(batches):
-        found, rows = np.zeros(len(vocabulary.hashes) + 1, np.int64), 0
+        found, rows = np.zeros(len(vocabulary.terms) + 1, np.int64), 0
         for batch in batches:
             for _, data, offsets in words.blocks(batch.column(0)):
-                found[:-1] += np.bincount(vocabulary.counts(data, offsets)[1], minlength=len(found) - 1)
+                found[:-1] += np.bincount(vocabulary.found(data, offsets)[1], minlength=len(found) - 1)
                 rows += len(offsets) - 1
         found[-1] = rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["term", "n"])
 
     held = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    n = np.zeros(len(vocabulary.hashes) + 1)
+    n = np.zeros(len(vocabulary.terms) + 1)
     n[[r["term"] for r in held]] = [r["n"] for r in held]
     idf = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
 
-    place = {h: t for t, h in enumerate(vocabulary.hashes.view(np.int64).tolist())}
-    wanted = F.array(*map(F.lit, place)) if place else F.array().cast("array<long>")
-    examples = sample.select("doc_id", "label", F.array_intersect("terms", wanted).alias("terms")).where("size(terms) > 0").orderBy("doc_id").collect()
+    def telling(batches):
+        for batch in batches:
+            lists = batch.column(2)
+            known, number = vocabulary.numbers(np.asarray(lists.flatten()).view(np.uint64))
+            edges = np.searchsorted(known, np.concatenate(([0], np.cumsum(np.asarray(pc.list_value_length(lists))))))
+            numbers = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(number))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), numbers], ["doc_id", "label", "terms"])
+
+    examples = sample.mapInArrow(telling, "doc_id long, label int, terms array<long>").where("size(terms) > 0").orderBy("doc_id").collect()
     entry = np.repeat(np.arange(len(examples)), [len(r["terms"]) for r in examples])
-    term = np.array([place[h] for r in examples for h in r["terms"]], np.int64)
+    term = np.array([t for r in examples for t in r["terms"]], np.int64)
     silent, silent_toxic = total - len(examples), toxic - sum(r["label"] for r in examples)
     prior = min((silent_toxic + 1) / (silent + 2), 0.49)  # without any evidence no text is called toxic
     norms = np.sqrt(np.bincount(entry, idf[term] ** 2, len(examples)))
