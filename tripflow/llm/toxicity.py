@@ -13,19 +13,19 @@ from tripflow.llm import words
 from tripflow.llm.components import kept
 from tripflow.llm.labelled import training_rows
 
-STEMS = range(4, 9)  # bytes
+STEMS = (4, 6)  # bytes
 LEVELS = 3  # a word seen at least once, twice and four times counts as one, two and three terms
 BLOCK = 64  # examples
 _LEVEL = np.uint64(3)  # the bits of a term that hold its level
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each word and of its beginnings, for endings vary; A-Z count as a-z."""
+    """Hash and text number of each word's beginnings, for endings vary; A-Z count as a-z."""
     data = words.LOWER[data]
     start, end, owner = words.spans(data, offsets, words.NON_LETTERS)
-    longer = [np.flatnonzero(end - start > n) for n in STEMS]
-    which = np.concatenate((np.arange(len(start)), *longer))
-    ends = np.concatenate((end, *(start[some] + n for n, some in zip(STEMS, longer))))
+    longer = np.flatnonzero(end - start > STEMS[0])
+    which = np.concatenate((np.arange(len(start)), longer))
+    ends = np.minimum(end[which], start[which] + np.repeat(STEMS, (len(start), len(longer))))
     return words.hashes(data, start[which], ends) & ~_LEVEL, owner[which]
 
 
@@ -104,10 +104,10 @@ class Index:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1] - 1e-12:
                 break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(term, weight):
-                a, b = self.starts[t * self.blocks + block : t * self.blocks + block + 2]
-                scores[self.examples[a:b] - block * BLOCK] += w * self.weights[a:b]
+            first = self.starts[term * self.blocks + block]
+            size = self.starts[term * self.blocks + block + 1] - first
+            entry = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            scores = np.bincount(self.examples[entry] - block * BLOCK, np.repeat(weight, size) * self.weights[entry], BLOCK)
             there = np.flatnonzero(scores > 0)
             best, cosines = np.append(best, there + block * BLOCK), np.append(cosines, scores[there])
             order = np.lexsort((best, -cosines))[:k]
