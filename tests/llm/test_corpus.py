@@ -173,6 +173,21 @@ def test_copies_lose_only_what_recurs_far_beyond_them(spark):
     }
 
 
+def test_shared_passages_go_from_short_texts_and_from_large_groups_of_copies(spark):
+    rng = random.Random(12)
+    notice, footer = prose(rng, 60), prose(rng, 12)
+    rows = [(k, f"{notice}\n{prose(rng, 50)}") for k in range(12)]
+    rows += [(100 + k, f"{prose(rng, 40)}\n{footer}") for k in range(12)]
+    copy = [prose(rng, 20).split() for _ in range(4)]
+    for k in range(18):  # each copy has other words changed
+        changed = [[*line[:k], prose(rng, 1), *line[k + 1 :]] if k % 4 == at else line for at, line in enumerate(copy)]
+        rows.append((200 + k, "\n".join([*map(" ".join, changed), footer])))
+    found = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"].strip("\n") for r in found} == {
+        k: "\n".join(line for line in text.split("\n") if line not in (notice, footer)) for k, text in rows
+    }
+
+
 def test_section_tokens_add_up_and_follow_the_rule(spark, docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

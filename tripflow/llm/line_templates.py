@@ -14,7 +14,7 @@ from tripflow.llm.components import kept
 
 DEPTH = 3  # leading words that choose a leaf, besides the number of words
 LEAF_BITS = 24
-COPIES = 4
+PAIRS = 64  # word pairs that stand for a longer text
 _FIELD = np.uint64(1)  # stands for a word with a digit
 
 
@@ -42,8 +42,22 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _marks(numbers: DataFrame) -> np.ndarray:
+    """2^24 bits, set where `mark` has a row: a fixed size for any corpus."""
+    packed = numbers.groupBy(F.expr("mark >> 6").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))").alias("bits"))
+    table = np.zeros(1 << (LEAF_BITS - 6), np.int64)
+    for row in packed.toLocalIterator():
+        table[row["slot"]] = row["bits"]
+    return table.view(np.uint64)
+
+
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    top = hashes >> np.uint64(64 - LEAF_BITS)
+    return (table[top >> np.uint64(6)] >> (top & np.uint64(63))) & np.uint64(1) > 0
+
+
 def _busy_leaves(docs: DataFrame, least: int) -> np.ndarray:
-    """2^24 marks, set where lines of `least` or more texts may share a leaf: a fixed size for any corpus."""
+    """Marks of the leaves that lines of `least` or more texts may share."""
 
     def run(batches):
         for batch in batches:
@@ -54,16 +68,109 @@ def _busy_leaves(docs: DataFrame, least: int) -> np.ndarray:
                 mark, n = np.unique(texts, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(mark), pa.array(n)], ["mark", "n"])
 
-    busy = docs.select("text").mapInArrow(run, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    packed = busy.groupBy(F.expr("mark >> 6").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))").alias("bits"))
-    table = np.zeros(1 << (LEAF_BITS - 6), np.int64)
-    for row in packed.toLocalIterator():
-        table[row["slot"]] = row["bits"]
-    return table.view(np.uint64)
+    return _marks(docs.select("text").mapInArrow(run, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+
+class Sample:
+    """Word pairs of a text, all or about `PAIRS`, each with its line: enough to tell a copy from another text.
+
+    Pairs are chosen by their hash, so that texts of about one length have the same ones where they are alike.
+    """
+
+    def __init__(self, size: int, pairs: list[int], lines: list[int]):
+        self.size, self.pairs, self.lines = size, dict(zip(pairs, lines)), set(lines)
+
+    def adds_to(self, other: Sample) -> bool:
+        """Whether a tenth of this text or more is new, and so is most of what stands in lines that `other` lacks.
+
+        Reworded lines of a copy are mostly not new.
+        """
+        limit = _limits(max(self.size, other.size))
+        here = [(pair, line) for pair, line in self.pairs.items() if pair < limit]
+        rest = [pair for pair, line in here if line not in other.lines]
+        new = sum(pair not in other.pairs for pair in rest)
+        return new > 0 and 2 * new >= len(rest) and 10 * new >= len(here)
+
+    def differs(self, other: Sample) -> bool:
+        """Whether two texts that share a line are different texts otherwise, neither a copy nor a part of the other."""
+        if max(self.size, other.size) > 2 * min(self.size, other.size):
+            return True
+        return self.adds_to(other) and other.adds_to(self)
+
+
+def _limits(size):
+    """Below which hash the pairs of texts with `size` pairs are sampled; hashes have 62 bits."""
+    return 2.0**62 * np.minimum(1, PAIRS / np.maximum(size, 1))
+
+
+def add_text(texts: list[Sample], new: Sample, least: int) -> None:
+    """Add a text to otherwise different ones until there are `least`; of a text and its part the longer one stays."""
+    if len(texts) < least:
+        alike = [k for k, text in enumerate(texts) if not new.differs(text)]
+        if not alike:
+            texts.append(new)
+        elif len(alike) == 1 and new.size > texts[alike[0]].size:
+            texts[alike[0]] = new
+
+
+def _sample_rows(found: dict[int, list[Sample]], name: str):
+    rows = [(key, t.size, list(t.pairs), list(t.pairs.values())) for key, texts in found.items() for t in texts]
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    for first in range(0, len(rows), 4096):
+        columns = zip(*rows[first : first + 4096])
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), [name, "size", "pairs", "lines"])
+
+
+def _in_different_texts(docs: DataFrame, recurring: DataFrame, least: int) -> DataFrame:
+    """The templates of `recurring` lines that `least` or more otherwise different texts hold.
+
+    Every text is compared, but a task passes on no more than `least` texts for a line or template.
+    """
+    wanted = _marks(recurring.select(F.shiftrightunsigned("line", 64 - LEAF_BITS).alias("mark")))
+    sample = "size long, pairs array<long>, lines array<long>"
+
+    def by_line(batches):
+        found: dict[int, list[Sample]] = {}
+        for batch in batches:
+            for _, data, offsets in words.blocks(batch.column(0)):
+                lines = Lines(data, offsets)
+                hit = np.flatnonzero(_marked(wanted, lines.hash) & (lines.sizes > 0))
+                if not len(hit):
+                    continue
+                line = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
+                pairs, place = words.windows(lines.words, lines.owner[line], 2)
+                pairs, line = pairs >> np.uint64(2), line[place + 1]
+                owner = lines.owner[line]
+                size = np.bincount(owner, minlength=len(offsets) - 1)
+                some = np.flatnonzero(pairs < _limits(size)[owner])
+                pairs, names = pairs[some].tolist(), lines.hash.view(np.int64)
+                inside, edges = names[line[some]].tolist(), np.searchsorted(owner[some], np.arange(len(offsets)))
+                text, last = None, -1
+                for k, name in zip(lines.owner[hit].tolist(), names[hit].tolist()):
+                    texts = found.setdefault(name, [])
+                    if len(texts) < least:
+                        if k != last:
+                            text, last = Sample(int(size[k]), pairs[edges[k] : edges[k + 1]], inside[edges[k] : edges[k + 1]]), k
+                        add_text(texts, text, least)
+        yield from _sample_rows(found, "line")
+
+    def by_template(batches):
+        found: dict[int, list[Sample]] = {}
+        for batch in batches:
+            for template, *text in zip(*(column.to_pylist() for column in batch.columns)):
+                add_text(found.setdefault(template, []), Sample(*text), least)
+        yield from _sample_rows(found, "template")
+
+    texts = docs.select("text").mapInArrow(by_line, f"line long, {sample}").join(recurring, "line")
+    texts = texts.select("template", "size", "pairs", "lines").mapInArrow(by_template, f"template long, {sample}")
+    texts = texts.repartition("template").mapInArrow(by_template, f"template long, {sample}")
+    return texts.groupBy("template").count().where(F.col("count") >= least).select("template")
 
 
 def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> DataFrame:
-    """doc_id, line (a hash) and held of the lines whose template occurs in `least` or more documents, `held` of them.
+    """doc_id and line (a hash) of the lines whose template occurs in `least` or more otherwise different texts.
+
+    Copies of one text, also reworded ones, count once.
 
     Words with a digit are variable fields. Below a leaf, so is a word that fewer than `least`
     documents have at its place. A template needs a share of `fixed` words that are no fields of
@@ -75,9 +182,7 @@ def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> Data
         for batch in batches:
             for first, data, offsets in words.blocks(batch.column(1)):
                 lines = Lines(data, offsets)
-                top = lines.leaf >> np.uint64(64 - LEAF_BITS)
-                hit = (busy[top >> np.uint64(6)] >> (top & np.uint64(63))) & np.uint64(1) > 0
-                hit = np.flatnonzero(hit & (lines.sizes > 0))
+                hit = np.flatnonzero(_marked(busy, lines.leaf) & (lines.sizes > 0))
                 _, one = np.unique(np.rec.fromarrays((lines.owner[hit], lines.hash[hit])), return_index=True)
                 hit = hit[one]
                 ends = np.concatenate(([0], np.cumsum(lines.sizes[hit])))
@@ -108,32 +213,19 @@ def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> Data
         )
         .where(F.col("fixed") >= fixed)
     )
-    recurring = templates.groupBy("leaf", "template").agg(F.sum("n").alias("held")).where(F.col("held") >= least)
-    return found.select("doc_id", "line").join(templates.join(recurring, ["leaf", "template"]).select("line", "held").distinct(), "line")
-
-
-def boilerplate(held: np.ndarray, sizes: np.ndarray, most: float) -> np.ndarray:
-    """Which lines of a document to drop, by how many documents hold each one's template (0: it doesn't recur).
-
-    In a copy of other documents nearly all lines recur, each about as often as there are copies. Only
-    those that recur at least `COPIES` times as often as the middle word's line are boilerplate there.
-    """
-    gone = held > 0
-    if sizes[gone].sum() <= most * sizes.sum():
-        return gone
-    order = np.flatnonzero(gone)[np.argsort(held[gone], kind="stable")]
-    total = np.cumsum(sizes[order])
-    return held >= COPIES * held[order[np.searchsorted(total, total[-1] / 2)]]
+    held = templates.groupBy("leaf", "template").agg(F.sum("n").alias("held")).where(F.col("held") >= least)
+    recurring = kept(templates.join(held, ["leaf", "template"]).select(F.xxhash64("leaf", "template").alias("template"), "line"))
+    shared = recurring.join(_in_different_texts(docs, recurring, least), "template")
+    return found.select("doc_id", "line").join(shared.select("line").distinct(), "line")
 
 
-def without_recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8, most: float = 0.5) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> DataFrame:
     """The documents without lines whose template recurs, and n_dropped, how many lines went.
 
-    A document of which such lines hold more than a share of `most` words is a copy of others rather
-    than a text with boilerplate. It loses only lines that recur far more often than its others, and
-    near-duplicate removal may judge the rest. A column named n_dropped is replaced. Rows with one doc_id, NULL included, count as one document; NULL texts stay.
+    Copies lose them too, and keep the lines that only their copies share: near-duplicate removal may judge
+    those. A column named n_dropped is replaced. Rows with one doc_id, NULL included, count as one document; NULL texts stay.
     """
-    lists = recurring_lines(docs, least, fixed).groupBy("doc_id").agg(F.collect_set(F.struct("line", "held")).alias("__lines"))
+    lists = recurring_lines(docs, least, fixed).groupBy("doc_id").agg(F.collect_set("line").alias("__lines"))
     docs = docs.drop("n_dropped")
     lists = lists.withColumnRenamed("doc_id", "__id")
     joined = docs.join(lists, docs["doc_id"].eqNullSafe(lists["__id"]), "left").drop("__id")
@@ -149,9 +241,7 @@ def without_recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8,
             for row in listed.tolist():
                 for _, data, offsets in words.blocks(texts.slice(row, 1)):
                     lines = Lines(data, offsets)
-                    known = dict(zip(*(part.to_pylist() for part in lists[row].values.flatten())))
-                    held = np.array([known.get(h, 0) for h in lines.hash.view(np.int64).tolist()]) * (lines.sizes > 0)
-                    gone = boilerplate(held, lines.sizes, most)
+                    gone = np.isin(lines.hash.view(np.int64), np.asarray(lists[row].values)) & (lines.sizes > 0)
                     if gone.any():
                         edges = np.append(lines.begins, len(data))
                         changed[row] = b"".join(data[edges[k] : edges[k + 1]].tobytes() for k in np.flatnonzero(~gone)).decode()
