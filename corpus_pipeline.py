@@ -41,10 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak"]), "left_anti")
+    """Documents that hold no benchmark item; each text is judged by itself, whatever its doc_id."""
+    key = F.sha2("text", 256)
+    leaks = decontamination.contaminated(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.join(leaks.select(F.col("doc_id").alias("leak")).distinct(), key == F.col("leak"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

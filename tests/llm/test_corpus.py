@@ -150,6 +150,17 @@ def test_reordered_benchmark_parts_are_found(spark):
     assert found == {(0, 9): (1.0, 1), (1, 9): (1.0, 2)}
 
 
+def test_leaks_without_an_id_take_no_clean_documents_along(spark, tmp_path):
+    rng = random.Random(8)
+    item, clean = prose(rng, 40), [prose(rng, 60) for _ in range(4)]
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak = f"{prose(rng, 30)} {item}"
+    rows = [(None, leak), (None, leak), (None, None), (7, f"{item} {prose(rng, 9)}"), (8, clean[0]), *((None, text) for text in clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, left)) == Counter([(None, None), (8, clean[0]), *((None, text) for text in clean)])
+
+
 def test_lines_with_variable_fields_share_a_template(spark):
     rng = random.Random(9)
     rows = [(k, f"{prose(rng, 30)}\nPage {k} of the printed yearly report by office {k * 7}\n{prose(rng, 30)}") for k in range(8)]

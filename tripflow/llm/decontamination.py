@@ -94,7 +94,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: fl
     one document, and rows with one item_id as one item.
     """
     known = kept(seeds(benchmark, "item_id", size))
-    found = seeds(docs, "doc_id", size, _seen(known)).select("doc_id", "place", "seed")
+    found = seeds(docs, "doc_id", size, _seen(known)).select("doc_id", "place", "seed").distinct()
     known = known.select("item_id", "n_words", F.col("place").alias("item_place"), "seed")
     pairs = (
         found.join(known, "seed")
