@@ -22,6 +22,7 @@ from tripflow.llm import (
     simhash,
     text_quality,
     token_counts,
+    tokens,
     toxicity,
     url_reputation,
 )
@@ -103,7 +104,6 @@ def test_fingerprints_and_links_equal_brute_force(spark, monkeypatch):
 
 def test_packing_is_exact_and_tight(docs, odd_rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), vocabulary(), capacity=64).collect()
     for doc_id, text in {r[0]: r[1] for r in odd_rows if r[0] is not None}.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -119,6 +119,15 @@ def test_packing_is_exact_and_tight(docs, odd_rows):
         assert [p[0] for p in parts] == np.cumsum([0, *[p[1] for p in parts]])[:-1].tolist() and sum(parts[-1]) <= 64
 
 
+def test_end_of_text_is_one_token():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = tokens.Encoder(vocabulary())
+    for text in ["one<|endoftext|>two", "<|endoftext|>", "one \n <|endoftext|><|endoftext|>  two ", "<|endoftext|", "é<|endoftext|>\n\n"]:
+        ids = encoder.ids(text)
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.widths[ids].sum() == len(text.encode())
+
+
 def test_plan_uses_every_piece_once():
     rng = random.Random(5)
     for _ in range(30):
@@ -201,7 +210,6 @@ def test_shared_passages_go_from_short_texts_and_from_large_groups_of_copies(spa
 
 def test_section_tokens_add_up_and_follow_the_rule(spark, docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     total = {r["doc_id"]: r["n"] for r in token_counts.section_tokens(rows, vocabulary(), "most").groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()}
     for r in rows.collect():

@@ -10,6 +10,8 @@ import tiktoken
 
 #: How the vocabulary's texts are cut before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: The vocabulary's special token. The rank file leaves it out; its id follows the ranks.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -18,15 +20,17 @@ def read_vocabulary(path: str) -> bytes:
 
 
 class Encoder:
-    """Encodes whole texts; strings that look like special tokens are ordinary text."""
+    """Encodes whole texts; `END_OF_TEXT` in a text is one token."""
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        special = {END_OF_TEXT: max(ranks.values()) + 1}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        ranks = ranks | {token.encode(): number for token, number in special.items()}
         #: Bytes of each token.
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = [len(token) for token in ranks]
 
     def ids(self, text: str | None) -> np.ndarray:
-        found = self._encoding.encode_ordinary(text or "")
+        found = self._encoding.encode(text or "", allowed_special="all")
         return np.fromiter(found, np.dtype("<u4"), len(found))
