@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import (
     decontamination,
+    filter_audit,
     line_templates,
     packing,
     quality_rules,
     secret_scan,
     simhash,
     text_quality,
+    token_alignment,
     token_counts,
     tokens,
     toxicity,
     url_reputation,
+    word_pieces,
 )
 from tripflow.llm.labelled import fold
 
@@ -27,9 +30,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary() -> bytes:
-    """The byte-level vocabulary of 50,257 ids, from the folder that TOKENIZER_DIR names."""
-    return tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """A vocabulary file of the folder that TOKENIZER_DIR names: the byte-level one of 50,257 ids unless named."""
+    return tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +121,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.expr(listed.format(base)), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source at every step of every order."""
+    return filter_audit.audit(filter_audit.verdicts(_table(spark, folder, "documents")), _table(spark, folder, "labels"))
+
+
+def word_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count in the lower-case vocabulary, with digests of its ids and decoded text."""
+    return word_pieces.encoded(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its sentence pieces."""
+    return token_alignment.alignments(_table(spark, folder, "documents"), vocabulary(), vocabulary("piece_bpe_32k.model"))

@@ -20,17 +20,18 @@ def read_vocabulary(path: str) -> bytes:
 
 
 class Encoder:
-    """Encodes whole texts; `END_OF_TEXT` in a text is one token."""
+    """Encodes whole texts; `END_OF_TEXT` in a text is one token, or plain text without `special`."""
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         special = {END_OF_TEXT: max(ranks.values()) + 1}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         ranks = ranks | {token.encode(): number for token, number in special.items()}
-        #: Bytes of each token.
+        self.bytes = {number: token for token, number in ranks.items()}
+        #: How many bytes each token has.
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = [len(token) for token in ranks]
 
-    def ids(self, text: str | None) -> np.ndarray:
-        found = self._encoding.encode(text or "", allowed_special="all")
+    def ids(self, text: str | None, special: bool = True) -> np.ndarray:
+        found = self._encoding.encode(text or "", allowed_special="all") if special else self._encoding.encode_ordinary(text or "")
         return np.fromiter(found, np.dtype("<u4"), len(found))
