@@ -36,7 +36,8 @@ from tripflow.streaming import layers as streams
 from tripflow.streaming import monitors
 from tripflow.streaming.ingest import (
     BATCH_COLUMN,
-    bronze_location,
+    bronze_log,
+    in_batches,
     log_batches,
     logged_batches,
     read_bronze,
@@ -44,9 +45,7 @@ from tripflow.streaming.ingest import (
     start_ingest,
 )
 from tripflow.tables import read_if_there, read_table, register_table, table_location, with_comments
-
-
-GOLD_BATCH_KEY = "_batch_key"
+from tripflow.streaming.layers import GOLD_BATCH_KEY, batch_key, batch_keys
 
 
 @dataclass(frozen=True)
@@ -112,25 +111,29 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     new_gold = None
     merging: list[str] = []
     for fleet in lake.fleets:
-        todo = sorted(
-            int(i) for i in logged_batches(spark, bronze_location(lake.root, fleet))
-            if f"{fleet.name}-{i}" not in merged
-        )
+        current = bronze_log(spark, lake.root, fleet).batches
+        todo = sorted(i for i in current if f"{fleet.name}-{i}" not in merged)
         silver_loc = merged_location(lake.root, fleet.silver_table)
+
+        def register() -> None:
+            register_table(
+                spark, fleet.silver_table, silver_loc, streams.SILVER_SCHEMA, fleet.table_comment_silver, SILVER_COMMENTS,
+                only=in_batches(current),
+            )
+
         if not todo:
-            register_table(spark, fleet.silver_table, silver_loc, streams.SILVER_SCHEMA, fleet.table_comment_silver, SILVER_COMMENTS)
+            register()
             continue
         fresh = read_bronze(spark, lake.root, fleet, with_batch=True).where(F.col(BATCH_COLUMN).isin(todo))
         silver = fresh.where(silver_keep(fleet)).select(*silver_projection(fleet), BATCH_COLUMN)
         _overwrite_partitions(with_comments(silver, SILVER_COMMENTS), silver_loc, BATCH_COLUMN)
-        register_table(spark, fleet.silver_table, silver_loc, streams.SILVER_SCHEMA, fleet.table_comment_silver, SILVER_COMMENTS)
+        register()
         stored = read_if_there(spark, silver_loc)
         if stored is None:  # no row passed the silver rules so far
             merging.extend(f"{fleet.name}-{i}" for i in todo)
             continue
         written = stored.where(F.col(BATCH_COLUMN).isin(todo))
-        key = F.concat(F.lit(f"{fleet.name}-"), F.col(BATCH_COLUMN).cast("string")).alias(GOLD_BATCH_KEY)
-        part = written.select(*SILVER_COLUMNS, key)
+        part = written.select(*SILVER_COLUMNS, batch_key(fleet))
         new_gold = part if new_gold is None else new_gold.unionByName(part)
         merging.extend(f"{fleet.name}-{i}" for i in todo)
     if new_gold is not None:
@@ -139,7 +142,10 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     if merging:
         # Recorded only after the write succeeded; a crash before re-merges these batches.
         log_batches(spark, gold_loc, merging)
-    register_table(spark, GOLD_TABLE, gold_loc, _gold_schema(spark), GOLD_TABLE_COMMENT, GOLD_COMMENTS)
+    register_table(
+        spark, GOLD_TABLE, gold_loc, _gold_schema(spark), GOLD_TABLE_COMMENT, GOLD_COMMENTS,
+        only=in_batches(batch_keys(spark, lake.root), GOLD_BATCH_KEY),
+    )
     return read_table(spark, GOLD_TABLE, list(GOLD_COLUMNS))
 
 
@@ -172,11 +178,13 @@ def refresh_streams(spark: SparkSession, lake: Lakehouse) -> None:
     for fleet in lake.fleets:
         register_table(
             spark, fleet.silver_table, streams.silver_stream_location(lake.root, fleet), streams.SILVER_SCHEMA,
-            fleet.table_comment_silver, SILVER_COMMENTS,
+            fleet.table_comment_silver, SILVER_COMMENTS, only=in_batches(bronze_log(spark, lake.root, fleet).batches),
         )
-    # The sink's own commit log lists gold's files, month folders included.
     location = streams.appended_location(lake.root, GOLD_TABLE)
-    register_table(spark, GOLD_TABLE, location, _gold_schema(spark), GOLD_TABLE_COMMENT, GOLD_COMMENTS)
+    register_table(
+        spark, GOLD_TABLE, location, _gold_schema(spark), GOLD_TABLE_COMMENT, GOLD_COMMENTS,
+        only=in_batches(batch_keys(spark, lake.root), GOLD_BATCH_KEY),
+    )
     streams.register_running_totals(spark, lake.root)
 
 

@@ -108,8 +108,21 @@ def fingerprint_files(paths: DataFrame) -> DataFrame:
     return paths.select("path").mapInArrow(_fingerprint_batches, FINGERPRINT_SCHEMA)
 
 
-def group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """Split paths into groups of files sharing one schema, in first-seen order."""
+def _schema_text(spark: SparkSession, path: str) -> str | None:
+    """The file's schema as Spark reads it; None if its footer can't be read, as when an upload was cut off."""
+    try:
+        return spark.read.parquet(literal_path(path)).schema.json()
+    except Exception as e:
+        if "CANNOT_READ_FILE_FOOTER" in str(e):
+            return None
+        raise
+
+
+def group_by_schema(spark: SparkSession, paths: list[str], damaged: list[str] | None = None) -> list[list[str]]:
+    """Split paths into groups of files sharing one schema, in first-seen order.
+
+    A file without a readable footer is added to ``damaged`` and left out, or raises an error if that isn't given.
+    """
     if not paths:
         return []
     df = spark.createDataFrame([(p,) for p in paths], "path string")
@@ -118,11 +131,17 @@ def group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     key_of = {r["path"]: r["schema_key"] for r in rows}
     unread = [p for p, k in key_of.items() if k.startswith(UNREAD)]
     if unread:
-        # Files on a file system pyarrow cannot open: Spark reads their footers
-        # (driver-side, a few at a time), so they still group by schema.
+        # Files that pyarrow cannot open, for their state or their file system: Spark reads their
+        # footers (driver-side, a few at a time), so they still group by schema.
         with ThreadPoolExecutor(max_workers=8) as pool:
-            schemas = list(pool.map(lambda p: spark.read.parquet(literal_path(p)).schema.json(), unread))
-        key_of.update(zip(unread, schemas))
+            schemas = dict(zip(unread, pool.map(lambda p: _schema_text(spark, p), unread)))
+        cut_off = [p for p in paths if p in schemas and schemas[p] is None]
+        if cut_off:
+            if damaged is None:
+                raise ValueError(f"not a whole Parquet file: {', '.join(cut_off)}")
+            damaged.extend(cut_off)
+            paths = [p for p in paths if p not in set(cut_off)]
+        key_of.update(schemas)
     groups: "OrderedDict[str, list[str]]" = OrderedDict()
     for p in paths:
         groups.setdefault(key_of[p], []).append(p)
@@ -145,15 +164,15 @@ def read_group(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def read_landing_groups(spark: SparkSession, paths: list[str], fleet: Fleet):
+def read_landing_groups(spark: SparkSession, paths: list[str], fleet: Fleet, damaged: list[str] | None = None):
     """Rows of the given landing files in the fleet's fixed schema, plus rescue and lineage.
 
     Returns ``(rows, groups)`` where ``groups`` lists ``(paths, file schema)`` per
-    schema group; ``rows`` is None when ``paths`` is empty.
+    schema group; ``rows`` is None when no file is left. ``damaged`` is as in :func:`group_by_schema`.
     """
     out = None
     groups = []
-    for group in group_by_schema(spark, paths):
+    for group in group_by_schema(spark, paths, damaged):
         raw = read_group(spark, group)
         file_schema = T.StructType([f for f in raw.schema.fields if f.name not in LINEAGE])
         groups.append((group, file_schema))

@@ -16,12 +16,16 @@ replaces its own partition instead of adding rows twice. Files already seen
 are never read again, even if rewritten in place, and ``maxFileAge`` is set
 far in the past so backfilled files with old modification times are still
 picked up. Optional monitors run after each batch on the rows it wrote.
+
+A damaged file doesn't stop the others. It is noted in the table's log, and every
+refresh tries it again until it has been uploaded whole. Rows count once the
+log names their batch (:mod:`tripflow.streaming.batch_log`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +33,12 @@ from pyspark.sql import types as T
 
 from tripflow.config import FLEETS, RESCUE_COLUMN, Fleet
 from tripflow.plans.refresh import bronze_columns, bronze_comments
-from tripflow.sources.landing import BINARY_FILE_SCHEMA, read_landing_groups
+from tripflow.sources.landing import BINARY_FILE_SCHEMA, list_files, literal_path, read_landing_groups
+from tripflow.streaming.batch_log import BATCH_LOG, DAMAGED, LogState, add_entry, new_batch_id, read_log
 from tripflow.tables import read_if_there, register_table, table_location, with_comments
 
 BATCH_COLUMN = "_batch_id"
 NO_FILE_AGE_LIMIT = "36500d"
-# Append-only log of the batches written into a bronze folder, so consumers can
-# find new batches without scanning the table.
-BATCH_LOG = "_batches"
 
 
 @dataclass(frozen=True)
@@ -95,16 +97,27 @@ def ensure_bronze(spark: SparkSession, root: str, fleet: Fleet) -> None:
     empty.write.mode("append").partitionBy(BATCH_COLUMN).parquet(location)
 
 
+def bronze_log(spark: SparkSession, root: str, fleet: Fleet) -> LogState:
+    return read_log(spark, bronze_location(root, fleet))
+
+
+def as_stored(fleet: Fleet, log: LogState) -> Fleet:
+    """The fleet with the columns added to its bronze table since it was configured."""
+    return replace(fleet, columns_ddl=", ".join([fleet.columns_ddl, *log.columns]))
+
+
 def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool = False) -> DataFrame:
     """The bronze rows as stored, in bronze column order (the batch id hidden unless asked).
 
     Empty (with the bronze schema) while no file has been ingested.
     """
-    df = read_if_there(spark, bronze_location(root, fleet))
+    log = bronze_log(spark, root, fleet)
+    fleet = as_stored(fleet, log)
+    df = read_if_there(spark, bronze_location(root, fleet), bronze_schema(fleet))
     if df is None:
         df = spark.createDataFrame([], bronze_schema(fleet))
     cols = bronze_columns(fleet) + ([BATCH_COLUMN] if with_batch else [])
-    return df.select(*cols)
+    return df.where(F.col(BATCH_COLUMN).isin(sorted(log.batches))).select(*cols)
 
 
 def stored_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +127,9 @@ def stored_trips(spark: SparkSession, root: str) -> DataFrame:
     """
     out = None
     for fleet in FLEETS:
-        rows = spark.read.schema(bronze_schema(fleet)).parquet(bronze_location(root, fleet)).select(
+        if read_if_there(spark, bronze_location(root, fleet), bronze_schema(fleet)) is None:
+            raise FileNotFoundError(f"{fleet.bronze_table} does not exist below {root}")
+        rows = read_bronze(spark, root, fleet).select(
             F.lit(fleet.name).alias("fleet"), "total_amount",
             F.col(fleet.pickup_column).alias("pickup_datetime"), F.col(fleet.dropoff_column).alias("dropoff_datetime"),
         )
@@ -122,16 +137,53 @@ def stored_trips(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _write_batch(spark: SparkSession, fleet: Fleet, root: str, paths: list, batch_id: int):
-    rows, groups = read_landing_groups(spark, paths, fleet)
-    if rows is None:
-        return None, groups
-    rows = rows.withColumn("ingestion_at", F.current_timestamp()).select(*bronze_columns(fleet))
-    rows = with_comments(rows, bronze_comments(fleet))
+def write_batch(spark: SparkSession, root: str, fleet: Fleet, rows: DataFrame, batch_id: int) -> str:
+    """Store bronze rows as one batch, in place of what a failed attempt left; returns its folder.
+
+    The rows don't count before the log names the batch.
+    """
     target = f"{bronze_location(root, fleet)}/{BATCH_COLUMN}={batch_id}"
-    rows.write.mode("overwrite").parquet(target)
-    log_batches(spark, bronze_location(root, fleet), [str(batch_id)])
-    return spark.read.parquet(target), groups
+    with_comments(rows.select(*bronze_columns(fleet)), bronze_comments(fleet)).write.mode("overwrite").parquet(target)
+    return target
+
+
+def _is_readable(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(literal_path(path)).write.format("noop").mode("overwrite").save()
+    except Exception:
+        return False
+    return True
+
+
+def _file_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _ingest_files(spark: SparkSession, fleet: Fleet, root: str, paths: list, batch_id: int, log: LogState) -> BatchContext | None:
+    """Append the readable ones of ``paths`` as one batch and note the damaged ones; None if none is readable."""
+    damaged: list[str] = []
+    rows, groups = read_landing_groups(spark, paths, fleet, damaged)
+    target = None
+    if rows is not None:
+        try:
+            target = write_batch(spark, root, fleet, rows.withColumn("ingestion_at", F.current_timestamp()), batch_id)
+        except Exception as e:
+            # A footer can be whole and the rows before it not. Only then is it worth reading each file by itself.
+            broken = [p for p in paths if p not in damaged and not _is_readable(spark, p)] if "FAILED_READ_FILE" in str(e) else []
+            if not broken:
+                raise
+            damaged += broken
+            rows, groups = read_landing_groups(spark, [p for p in paths if p not in damaged], fleet)
+            if rows is not None:
+                target = write_batch(spark, root, fleet, rows.withColumn("ingestion_at", F.current_timestamp()), batch_id)
+    bad = {_file_name(p) for p in damaged}
+    status = {name: DAMAGED for name in bad if log.files.get(name) != DAMAGED}
+    status |= {name: str(batch_id) for name in map(_file_name, paths) if name not in bad and log.files.get(name) == DAMAGED}
+    if target or status:
+        add_entry(spark, bronze_location(root, fleet), batch_id if target else None, files=status)
+    if target is None:
+        return None
+    return BatchContext(fleet, batch_id, [p for p in paths if p not in damaged], spark.read.parquet(target), groups)
 
 
 def log_batches(spark: SparkSession, location: str, batch_keys: list[str]) -> None:
@@ -162,23 +214,33 @@ def start_ingest(
 ):
     """Start the fleet's ingestion stream; it stops by itself once everything landed is processed.
 
-    Batch ids that ingested files are appended to ``processed``.
+    Files that were damaged before are tried first. Batch ids that ingested files are appended to ``processed``.
     """
     processed = [] if processed is None else processed
     ensure_bronze(spark, root, fleet)
 
-    def process(batch_df: DataFrame, batch_id: int) -> None:
-        paths = sorted(r["path"] for r in batch_df.select("path").collect())
-        if not paths:
+    def ingest(paths: list, batch_id: int, log: LogState) -> None:
+        ctx = _ingest_files(spark, as_stored(fleet, log), root, paths, batch_id, log) if paths else None
+        if ctx is None:
             return
-        written, groups = _write_batch(spark, fleet, root, paths, batch_id)
-        if written is None:
-            return
-        ctx = BatchContext(fleet=fleet, batch_id=batch_id, paths=paths, rows=written, groups=groups)
         for monitor in monitors:
             monitor(spark, ctx)
         processed.append(batch_id)
 
+    def process(batch_df: DataFrame, batch_id: int) -> None:
+        log = bronze_log(spark, root, fleet)
+        if batch_id in log.replaced:  # a replay of rows that were corrected since
+            return
+        # Withdrawn files stay out, and so do those that came with another batch once they were whole.
+        open_to = (None, DAMAGED, str(batch_id))
+        paths = sorted(r["path"] for r in batch_df.select("path").collect())
+        ingest([p for p in paths if log.files.get(_file_name(p)) in open_to], batch_id, log)
+
+    log = bronze_log(spark, root, fleet)
+    if waiting := set(log.files_that_are(DAMAGED)):
+        there = sorted(r["path"] for r in list_files(spark, landing_dir).select("path").collect())
+        ingest([p for p in there if _file_name(p) in waiting], new_batch_id(), log)
+
     return (
         landing_stream(spark, landing_dir, max_files=max_files_per_trigger)
         .writeStream.queryName(f"ingest_{fleet.name}")
@@ -212,8 +274,16 @@ def ingest_landing(
 
 
 def register_bronze(spark: SparkSession, root: str, fleet: Fleet) -> None:
-    """Point ``bronze.raw_<fleet>_taxi_tripdata`` at the bronze folder."""
+    """Point ``bronze.raw_<fleet>_taxi_tripdata`` at the batches of the bronze folder that count."""
+    log = bronze_log(spark, root, fleet)
+    fleet = as_stored(fleet, log)
     register_table(
         spark, fleet.bronze_table, bronze_location(root, fleet), bronze_schema(fleet), fleet.table_comment_bronze,
-        bronze_comments(fleet),
+        bronze_comments(fleet), only=in_batches(log.batches), merge=bool(log.columns),
     )
+
+
+def in_batches(batches, column: str = BATCH_COLUMN) -> str:
+    """The SQL condition that a row belongs to one of the batches, given by id or by key."""
+    listed = ", ".join(f"'{b}'" if isinstance(b, str) else str(b) for b in sorted(batches))
+    return f"`{column}` IN ({listed})" if listed else "false"

@@ -5,9 +5,12 @@ Parquet file source, whose checkpoint records the files already processed, so
 every bronze row is processed exactly once across stops and restarts. All run
 with ``trigger(availableNow=True)``: a refresh processes what is new and stops.
 
-* Silver and gold are appended with the Parquet file sink, which commits each
-  micro-batch atomically through its ``_spark_metadata`` log; rows appended
+* Silver is appended with the Parquet file sink, which commits each
+  micro-batch atomically through its ``_spark_metadata`` log. Gold writes one folder
+  for each micro-batch, with few files for each month in it. Rows appended
   earlier keep their ``processed_at`` and ``updated_at``.
+* Everything derived keeps the bronze batch it came from. Readers leave out batches
+  that the bronze log has replaced, so a correction of bronze holds here, too.
 * Running aggregates (trips and revenue per month, passengers per May hour,
   rejection counts per file) keep their groups in the state store and
   publish the complete, updated result as a table after each refresh. Their
@@ -24,15 +27,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.config import AMOUNT_BOUNDS, FLEETS, GOLD_TABLE, MINUTE_BOUNDS, REPORT_YEAR, Fleet
 from tripflow.functions.scalar import minutes_between, round2
-from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_rows
+from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_keep, silver_projection
 from tripflow.plans.refresh import bronze_columns
 from tripflow.sources.landing import base_name
-from tripflow.streaming.ingest import bronze_location, bronze_schema, checkpoint_location
+from tripflow.streaming.ingest import (
+    BATCH_COLUMN,
+    bronze_location,
+    bronze_log,
+    bronze_schema,
+    checkpoint_location,
+    in_batches,
+)
 from tripflow.tables import latest_version, publish_version, read_if_there, register_table, table_location
 
 MONTHLY_REVENUE_TABLE = "gold.stream_monthly_revenue"
 HOURLY_PASSENGERS_TABLE = "gold.stream_hourly_passengers"
 REJECTION_COUNTS_TABLE = "silver.stream_rejection_counts"
+# Says which batch of which fleet's bronze table a row came from.
+GOLD_BATCH_KEY = "_batch_key"
+
+
+def batch_key(fleet: Fleet):
+    return F.concat(F.lit(f"{fleet.name}-"), F.col(BATCH_COLUMN).cast("string")).alias(GOLD_BATCH_KEY)
+
+
+def batch_keys(spark: SparkSession, root: str) -> list[str]:
+    """Keys of the bronze batches that count, of both fleets."""
+    return [f"{fleet.name}-{i}" for fleet in FLEETS for i in bronze_log(spark, root, fleet).batches]
 
 
 def bronze_stream(spark: SparkSession, root: str, fleet: Fleet) -> DataFrame:
@@ -42,7 +63,7 @@ def bronze_stream(spark: SparkSession, root: str, fleet: Fleet) -> DataFrame:
         spark.readStream.schema(schema)
         .option("maxFileAge", "36500d")
         .parquet(bronze_location(root, fleet))
-        .select(*bronze_columns(fleet))
+        .select(*bronze_columns(fleet), BATCH_COLUMN)
     )
 
 
@@ -89,6 +110,8 @@ SILVER_SCHEMA = T.StructType(
     ]
 )
 
+STORED_SILVER = T.StructType([*SILVER_SCHEMA, T.StructField(BATCH_COLUMN, T.IntegerType())])
+
 
 def ensure_folder(spark: SparkSession, location: str, schema: T.StructType) -> None:
     """Create an empty Parquet folder with ``schema`` unless it already holds data."""
@@ -101,8 +124,8 @@ def append_silver(spark: SparkSession, root: str, checkpoints: str) -> list[Stre
     """Start appending the silver rows of new bronze rows of both fleets to the silver tables."""
     queries = []
     for fleet in FLEETS:
-        ensure_folder(spark, silver_stream_location(root, fleet), SILVER_SCHEMA)
-        rows = silver_rows(bronze_stream(spark, root, fleet), fleet)
+        ensure_folder(spark, silver_stream_location(root, fleet), STORED_SILVER)
+        rows = bronze_stream(spark, root, fleet).where(silver_keep(fleet)).select(*silver_projection(fleet), BATCH_COLUMN)
         writer = rows.writeStream.format("parquet").option("path", silver_stream_location(root, fleet))
         queries.append(_start(writer, f"silver_{fleet.name}", checkpoints))
     return queries
@@ -112,22 +135,23 @@ def append_gold(spark: SparkSession, root: str, checkpoints: str) -> StreamingQu
     """Start appending enriched rows of new silver rows of both fleets to gold."""
     union = None
     for fleet in FLEETS:
-        ensure_folder(spark, silver_stream_location(root, fleet), SILVER_SCHEMA)
-        s = spark.readStream.schema(SILVER_SCHEMA).parquet(silver_stream_location(root, fleet)).select(*SILVER_COLUMNS)
+        ensure_folder(spark, silver_stream_location(root, fleet), STORED_SILVER)
+        s = spark.readStream.schema(STORED_SILVER).parquet(silver_stream_location(root, fleet))
+        s = s.select(*SILVER_COLUMNS, batch_key(fleet))
         union = s if union is None else union.unionByName(s)
-    writer = (
-        enrich_gold(union)
-        .writeStream.format("parquet")
-        .partitionBy("trip_year", "trip_month")
-        .option("path", appended_location(root, GOLD_TABLE))
-    )
-    return _start(writer, "gold_append", checkpoints)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces its own folder.
+        writer = batch.hint("rebalance", "trip_year", "trip_month").write.mode("overwrite").partitionBy("trip_year", "trip_month")
+        writer.parquet(f"{appended_location(root, GOLD_TABLE)}/_gold_batch={batch_id}")
+
+    return _start(enrich_gold(union, keep=(GOLD_BATCH_KEY,)).writeStream.foreachBatch(append), "gold_append", checkpoints)
 
-def read_stream_table(spark: SparkSession, location: str, columns, empty: DataFrame) -> DataFrame:
-    """A sink folder's rows in ``columns`` order; ``empty`` while it holds no data file."""
+
+def read_stream_table(spark: SparkSession, location: str, columns, empty: DataFrame, only: str) -> DataFrame:
+    """A sink folder's rows that meet the condition, in ``columns`` order; ``empty`` while it holds no data file."""
     df = read_if_there(spark, location)
-    return (empty if df is None else df).select(*columns)
+    return (empty if df is None else df.where(only)).select(*columns)
 
 
 def _bronze_both_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +167,7 @@ def _bronze_both_stream(spark: SparkSession, root: str) -> DataFrame:
             "passenger_count",
             "total_amount",
             "_rescued_data",
+            batch_key(fleet),
         )
         union = b if union is None else union.unionByName(b)
     return union
@@ -169,6 +194,7 @@ def update_monthly_revenue(spark: SparkSession, root: str, checkpoints: str) ->
         "type_name",
         F.year("pickup_datetime").alias("trip_year"),
         F.month("pickup_datetime").alias("trip_month"),
+        GOLD_BATCH_KEY,
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         _publish(table_location(root, MONTHLY_REVENUE_TABLE))
@@ -184,9 +210,9 @@ def update_hourly_passengers(spark: SparkSession, root: str, checkpoints: str) -
     p = F.col("pickup_datetime")
     rows = b.where(_silver_rule(F.col("total_amount"), minutes_between("pickup_datetime", "dropoff_datetime"))).select(
         F.year(p).alias("trip_year"), F.month(p).alias("trip_month"), F.hour(p).alias("trip_hour"),
-        recover_double("passenger_count").alias("passenger_count"),
+        recover_double("passenger_count").alias("passenger_count"), GOLD_BATCH_KEY,
     ).where((F.col("trip_year") == REPORT_YEAR) & (F.col("trip_month") == 5) & F.col("passenger_count").between(1, 5))
-    agg = rows.groupBy("trip_year", "trip_month", "trip_hour").agg(
+    agg = rows.groupBy("trip_year", "trip_month", "trip_hour", GOLD_BATCH_KEY).agg(
         F.sum("passenger_count").alias("passengers"), F.count(F.lit(1)).alias("trips")
     )
     writer = agg.writeStream.outputMode("complete").foreachBatch(
@@ -200,7 +226,7 @@ def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) ->
     b = _bronze_both_stream(spark, root)
     amount = F.col("total_amount")
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
-    agg = b.groupBy("fleet", "file_name").agg(
+    agg = b.groupBy("fleet", "file_name", GOLD_BATCH_KEY).agg(
         F.count(F.lit(1)).alias("bronze_rows"),
         F.count(F.when(amount.isNull(), 1)).alias("amount_null"),
         F.count(F.when(~amount.between(*AMOUNT_BOUNDS), 1)).alias("amount_out_of_range"),
@@ -215,38 +241,27 @@ def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) ->
 
 
 def register_running_totals(spark: SparkSession, root: str) -> None:
-    """Point the catalog names of the running aggregates at their newest complete results."""
-    for table in (MONTHLY_REVENUE_TABLE, HOURLY_PASSENGERS_TABLE, REJECTION_COUNTS_TABLE):
-        if path := latest_version(spark, table_location(root, table)):
-            register_table(spark, table, path, spark.read.parquet(path).schema)
+    """Publish the running aggregates of the batches that count, and point their catalog names there."""
+    totals = {MONTHLY_REVENUE_TABLE: monthly_revenue_table, HOURLY_PASSENGERS_TABLE: hourly_passengers_table, REJECTION_COUNTS_TABLE: rejection_counts_table}
+    for table, read in totals.items():
+        df = read(spark, root)
+        register_table(spark, table, publish_version(df.coalesce(1), f"{table_location(root, table)}/current"), df.schema)
 
 
-def _published(spark: SparkSession, location: str, empty_schema: str) -> DataFrame:
-    path = latest_version(spark, location)
-    if path is None:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(path)
+def _totals(spark: SparkSession, root: str, table: str, keys: str, sums: str) -> DataFrame:
+    """The newest sums by key over the bronze batches that count; empty before the first refresh."""
+    path = latest_version(spark, table_location(root, table))
+    df = spark.read.parquet(path) if path else spark.createDataFrame([], f"{keys}, {sums}, {GOLD_BATCH_KEY} string")
+    names = [[column.split()[0] for column in part.split(", ")] for part in (keys, sums)]
+    return df.where(in_batches(batch_keys(spark, root), GOLD_BATCH_KEY)).groupBy(*names[0]).agg(*[F.sum(n).alias(n) for n in names[1]])
 
 
 def monthly_revenue_table(spark: SparkSession, root: str) -> DataFrame:
-    df = _published(
-        spark, table_location(root, MONTHLY_REVENUE_TABLE),
-        "type_name string, trip_year int, trip_month int, trips bigint, revenue double",
-    )
-    return df.select(
-        "type_name",
-        F.col("trip_year").cast(T.IntegerType()),
-        F.col("trip_month").cast(T.IntegerType()),
-        "trips",
-        "revenue",
-    )
+    return _totals(spark, root, MONTHLY_REVENUE_TABLE, "type_name string, trip_year int, trip_month int", "trips bigint, revenue double")
 
 
 def hourly_passengers_table(spark: SparkSession, root: str) -> DataFrame:
-    df = _published(
-        spark, table_location(root, HOURLY_PASSENGERS_TABLE),
-        "trip_year int, trip_month int, trip_hour int, passengers double, trips bigint",
-    )
+    df = _totals(spark, root, HOURLY_PASSENGERS_TABLE, "trip_year int, trip_month int, trip_hour int", "passengers double, trips bigint")
     return df.select(
         "trip_year", "trip_month", "trip_hour",
         round2(F.col("passengers") / F.col("trips")).alias("avg_passenger_per_hour"),
@@ -254,22 +269,16 @@ def hourly_passengers_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejection_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    df = _published(
-        spark, table_location(root, REJECTION_COUNTS_TABLE),
-        "fleet string, file_name string, bronze_rows bigint, amount_null bigint, amount_out_of_range bigint, "
-        "minutes_null bigint, minutes_out_of_range bigint, silver_rows bigint",
-    )
-    return df.select(
-        "fleet", "file_name", "bronze_rows", "amount_null", "amount_out_of_range",
-        "minutes_null", "minutes_out_of_range", "silver_rows",
-    )
+    counts = ("bronze_rows", "amount_null", "amount_out_of_range", "minutes_null", "minutes_out_of_range", "silver_rows")
+    return _totals(spark, root, REJECTION_COUNTS_TABLE, "fleet string, file_name string", ", ".join(f"{c} bigint" for c in counts))
 
 
 def silver_append_tables(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for fleet in FLEETS:
         s = read_stream_table(
-            spark, silver_stream_location(root, fleet), SILVER_COLUMNS, spark.createDataFrame([], SILVER_SCHEMA)
+            spark, silver_stream_location(root, fleet), SILVER_COLUMNS, spark.createDataFrame([], SILVER_SCHEMA),
+            in_batches(bronze_log(spark, root, fleet).batches),
         )
         out = s if out is None else out.unionByName(s)
     return out
@@ -277,6 +286,5 @@ def silver_append_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_append_table(spark: SparkSession, root: str) -> DataFrame:
     empty = enrich_gold(spark.createDataFrame([], SILVER_SCHEMA))
-    return read_stream_table(spark, appended_location(root, GOLD_TABLE), GOLD_COLUMNS, empty)
-
-
+    only = in_batches(batch_keys(spark, root), GOLD_BATCH_KEY)
+    return read_stream_table(spark, appended_location(root, GOLD_TABLE), GOLD_COLUMNS, empty, only)

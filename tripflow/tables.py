@@ -44,13 +44,18 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def read_if_there(spark: SparkSession, location: str) -> DataFrame | None:
+def read_if_there(
+    spark: SparkSession, location: str, schema: T.StructType | str | None = None, merge: bool = False
+) -> DataFrame | None:
     """The Parquet folder, or None while it doesn't exist or holds no data file.
 
+    Its columns are those of ``schema``, else those of one file or, with ``merge``, of all files.
+
     Any other trouble, such as a damaged file, is raised: data that can't be read isn't data that isn't there.
     """
     try:
-        return spark.read.parquet(location)
+        reader = spark.read.option("mergeSchema", merge)
+        return (reader.schema(schema) if schema else reader).parquet(location)
     except AnalysisException as e:
         # A stream's folder without data files has no error condition, only this text.
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or str(e).startswith("Unable to infer schema"):
@@ -65,22 +70,30 @@ def register_table(
     schema: T.StructType,
     comment: str | None = None,
     column_comments: dict | None = None,
+    only: str = "",
+    merge: bool = False,
 ) -> None:
     """Point the catalog name at the Parquet folder, with table and column comments.
 
+    ``only`` is a condition on the stored columns that the table's rows meet. With ``merge``, older files
+    may lack columns, which are then NULL.
+
     The name is a view, which is replaced in one step: it always resolves, to the
     old folder or to the new one. A folder without data files is an empty table.
     """
     create_layers(spark, (table.split(".", 1)[0],))
     comments = dict(column_comments or {})
-    there = read_if_there(spark, location) is not None
+    stored = read_if_there(spark, location, merge=merge)
+    there = stored is not None
+    known = {c.lower() for c in stored.columns} if there else set()
     names, values = [], []
     for f in schema.fields:
         name, text = f"`{f.name}`", comments.get(f.name) or (f.metadata or {}).get("comment")
         names.append(name + (f" COMMENT {_sql_text(text)}" if text else ""))
-        values.append(f"CAST({name if there else 'NULL'} AS {f.dataType.simpleString()}) AS {name}")
+        values.append(f"CAST({name if f.name.lower() in known else 'NULL'} AS {f.dataType.simpleString()}) AS {name}")
     folder = location.replace("`", "``")
-    source = f"FROM parquet.`{folder}`" if there else "WHERE false"
+    options = " WITH (mergeSchema = true)" if merge else ""
+    source = f"FROM parquet.`{folder}`{options}" + (f" WHERE {only}" if only else "") if there else "WHERE false"
     about = f" COMMENT {_sql_text(comment)}" if comment else ""
     spark.sql(f"CREATE OR REPLACE VIEW {table} ({', '.join(names)}){about} AS SELECT {', '.join(values)} {source}")
 
