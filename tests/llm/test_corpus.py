@@ -331,3 +331,95 @@ def test_stages_keep_the_columns_and_one_of_each_copy(spark, docs, labels, bench
     ids = [r["doc_id"] for r in rows.collect()]
     assert len([k for k in ids if k in (5, 6)]) <= 1 and ids.count(3) <= 1
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+def texts_of(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_copies_keep_what_they_share_in_any_row_order(spark, tmp_path):
+    """Made-up texts: 30 copies with three lines of their own each, and a notice of three lines in 20 short texts."""
+    rng = random.Random(21)
+    shared = [prose(rng, 12) for _ in range(40)]
+    notice = [prose(rng, 20) for _ in range(3)]
+    rows = []
+    for k in range(30):
+        lines = list(shared)
+        for place in rng.sample(range(40), 3):
+            lines[place] = prose(rng, 12)
+        rows.append((k, "\n".join(lines)))
+    rows += [(100 + k, "\n".join([*notice, prose(rng, 50)])) for k in range(20)]
+    results = []
+    for _ in range(3):
+        rng.shuffle(rows)
+        found = line_templates.without_recurring_lines(texts_of(spark, rows).repartition(rng.randint(1, 6))).collect()
+        results.append({r["doc_id"]: (r["text"], r["n_dropped"]) for r in found})
+    assert results[0] == results[1] == results[2]
+    assert {k: n for k, (_, n) in results[0].items()} == {k: 0 if k < 100 else 3 for k, _ in rows}
+
+
+def test_words_that_begin_alike_are_told_apart(spark):
+    """Made-up texts, toxic only with one of two words that begin alike; the last ones are in made-up Chinese."""
+    rng = random.Random(22)
+    pairs = [("underscore", "understand"), ("подушечка", "подушевой"), ("我们坏人说话", "我们好人说话")]
+    rows = [(k, f"{prose(rng, 20)} {pairs[k % 3][k // 3 % 2]} {prose(rng, 20)}") for k in range(900)]
+    labels = spark.createDataFrame([(k, k // 3 % 2) for k, _ in rows], "doc_id long, toxic int")
+    docs = texts_of(spark, rows)
+    assert accuracy(toxicity.with_scores(docs, toxicity.fit(docs, labels)), labels, "toxicity", "toxic") > 0.97
+
+
+def brute_coverage(text, item, size=5):
+    """Share of the item's words in tiles, by trying every pair of places for the longest run again and again."""
+    split = lambda t: re.findall(r"[ぁ-鿿]|[^\W_ぁ-鿿]+", t.lower())
+    a, b = split(text), split(item)
+    if len(b) < size:
+        return float(len(b) > 2 and any(a[i : i + len(b)] == b for i in range(len(a))))
+    used, covered = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                n = 0
+                while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n] and i + n not in used and j + n not in covered:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < size:
+            return len(covered) / len(b)
+        used.update(range(i, i + n))
+        covered.update(range(j, j + n))
+
+
+def test_leaks_equal_brute_force(spark):
+    """Made-up items and texts: curly quotes, Chinese, three words, a stock phrase in all, parts in another order."""
+    rng = random.Random(23)
+    stock = "which of the following is true"
+    items = [f"{stock} {prose(rng, 12)}" for _ in range(6)] + ["it is “said” that the old oak fell", "春天来了花都开了我们去看海", "grey owl café", "two words"]
+    texts = [f"{prose(rng, 5)} {stock} {prose(rng, 5)}" for _ in range(8)]
+    for item in items:
+        words = item.split()
+        texts += [f"{prose(rng, 3)} {item} {prose(rng, 3)}", " ".join(words[len(words) // 2 :] + words[: len(words) // 2]), item[: len(item) // 2]]
+    texts += ['It is "said" that: the old oak fell!', "他说春天来了，花都开了。我们去看海", f"{items[0]} {items[1]}", None, ""]
+    found = decontamination.contaminated(texts_of(spark, list(enumerate(texts))), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {(r["doc_id"], r["item_id"]): round(r["coverage"], 6) for r in found.collect()}
+    expected = {(k, i): round(c, 6) for k, t in enumerate(texts) for i, item in enumerate(items) if (c := brute_coverage(t or "", item)) >= 0.8}
+    assert len(expected) > 12 and found == expected
+
+
+def test_stages_keep_clashing_columns_and_different_texts_with_one_id(spark, tmp_path):
+    """Made-up texts; ids are missing or used twice, and columns have the names of the stages' own."""
+    rng = random.Random(24)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, b), (None, c), (None, c), (2, c + " end"), (None, None)]
+    kind = "doc_id long, text string, toxicity string, n_dropped int, leak string, row int, id int, component_id int"
+    docs = spark.createDataFrame([(*r, "t", 7, "l", 8, 9, k) for k, r in enumerate(rows)], kind)
+    spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(rng, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, str(tmp_path))
+    assert left.dtypes == docs.dtypes
+    left = left.collect()
+    assert all(r[2:7] == ("t", 7, "l", 8, 9) for r in left)
+    texts = [r["text"] for r in left]
+    assert texts.count(a) == texts.count(b) == texts.count(None) == 1 and texts.count(c) + texts.count(c + " end") in (1, 2)
+    assert texts.count(c) <= 1

@@ -7,7 +7,7 @@ import heapq
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm import words
@@ -19,14 +19,14 @@ SLOT_BITS, SEEN_BITS = 18, 24
 def seeds(texts: DataFrame, key: str, size: int, seen: np.ndarray | None = None) -> DataFrame:
     """key, n_words, place and seed: the hash of every `size` consecutive words, or of those in `seen`.
 
-    Words are runs of letters and digits, A-Z counting as a-z.
+    Words are runs of letters and digits, A-Z counting as a-z, and single Chinese or Japanese characters.
     """
 
     def run(batches):
         for batch in batches:
             for first, data, offsets in words.blocks(batch.column(1)):
-                data = words.LOWER[data]
-                start, end, owner = words.spans(data, offsets, words.PUNCTUATION)
+                data = words.without_marks(words.LOWER[data])
+                start, end, owner = words.finer(data, *words.spans(data, offsets, words.PUNCTUATION))
                 seed, place = words.windows(words.hashes(data, start, end), owner, size)
                 if seen is not None:
                     top = seed >> np.uint64(64 - SEEN_BITS)
@@ -86,18 +86,43 @@ def tiles(places: np.ndarray, items: np.ndarray, size: int) -> list[tuple[int, i
     return marked
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
+def _rare_enough(found: DataFrame, known: DataFrame, size: int, least: float) -> DataFrame:
+    """item_id and seed of the seeds that tell which documents to compare with an item.
+
+    Its commonest seeds are left out, one fewer than any match must have. So no match is lost, and a stock
+    phrase that many items and documents share links none of them by itself.
+    """
+    often = found.groupBy("seed").agg(F.count("*").alias("often"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("often"), "seed"))
+    ranked = known.select("item_id", "n_words", "seed").distinct().join(often, "seed").withColumn("rank", rank)
+    return ranked.where(F.col("rank") >= F.ceil(F.lit(least) * F.col("n_words") / size)).select("item_id", "seed")
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.8, shortest: int = 3) -> DataFrame:
     """doc_id, item_id, coverage, n_tiles: benchmark items of which a document holds `least` or more.
 
-    Coverage is the share of an item's words in tiles of `size` or more words, in any order.
-    Items with fewer words, or NULL, are never found. Rows with one doc_id, NULL included, count as
-    one document, and rows with one item_id as one item.
+    Coverage is the share of an item's words in tiles of `size` or more words, in any order. Items of fewer words must
+    stand in the document whole. Those under `shortest` words, or NULL, are never found: they are phrases of
+    any text. Rows with one doc_id, NULL included, count as one document, and rows with one item_id as one item.
+    Very long texts are compared whole. Other columns are left out, and an empty table gives an empty one.
     """
+    result = _held(docs, benchmark, size, least)
+    for length in range(shortest, size):
+        whole = kept(seeds(benchmark, "item_id", length).where(F.col("n_words") == length))
+        if not whole.isEmpty():
+            found = seeds(docs, "doc_id", length, _seen(whole)).join(whole.select("item_id", "seed"), "seed")
+            result = result.union(found.select("doc_id", "item_id").distinct().select("*", F.lit(1.0), F.lit(1).cast("long")))
+    return result
+
+
+def _held(docs: DataFrame, benchmark: DataFrame, size: int, least: float) -> DataFrame:
     known = kept(seeds(benchmark, "item_id", size))
-    found = seeds(docs, "doc_id", size, _seen(known)).select("doc_id", "place", "seed").distinct()
+    found = kept(seeds(docs, "doc_id", size, _seen(known)).select("doc_id", "place", "seed").distinct())
+    candidates = found.select(F.col("doc_id").alias("doc"), "seed").join(_rare_enough(found, known, size, least), "seed").select("doc", "item_id").distinct()
     known = known.select("item_id", "n_words", F.col("place").alias("item_place"), "seed")
     pairs = (
-        found.join(known, "seed")
+        found.join(candidates, F.col("doc_id").eqNullSafe(F.col("doc")))
+        .join(known, ["item_id", "seed"])
         .groupBy("doc_id", "item_id")
         .agg(F.max("n_words").alias("n_words"), F.collect_list("place").alias("places"), F.collect_list("item_place").alias("items"))
         .where(F.size(F.array_distinct("items")) * size >= least * F.col("n_words"))

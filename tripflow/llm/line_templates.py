@@ -14,7 +14,8 @@ from tripflow.llm.components import kept
 
 DEPTH = 3  # leading words that choose a leaf, besides the number of words
 LEAF_BITS = 24
-PAIRS = 64  # word pairs that stand for a longer text
+MARKS = 16
+OWN = 6  # marks that no other text has, for a text to be one of its own
 _FIELD = np.uint64(1)  # stands for a word with a digit
 
 
@@ -42,6 +43,12 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _listed(rows: np.ndarray, there: np.ndarray) -> pa.Array:
+    """The rows as lists where `there` is set, else NULL."""
+    ends = np.concatenate(([0], np.cumsum(there * rows.shape[1]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), _signed(rows.ravel()), mask=pa.array(~there))
+
+
 def _marks(numbers: DataFrame) -> np.ndarray:
     """2^24 bits, set where `mark` has a row: a fixed size for any corpus."""
     packed = numbers.groupBy(F.expr("mark >> 6").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))").alias("bits"))
@@ -71,106 +78,39 @@ def _busy_leaves(docs: DataFrame, least: int) -> np.ndarray:
     return _marks(docs.select("text").mapInArrow(run, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
-class Sample:
-    """Word pairs of a text, all or about `PAIRS`, each with its line: enough to tell a copy from another text.
-
-    Pairs are chosen by their hash, so that texts of about one length have the same ones where they are alike.
-    """
-
-    def __init__(self, size: int, pairs: list[int], lines: list[int]):
-        self.size, self.pairs, self.lines = size, dict(zip(pairs, lines)), set(lines)
-
-    def adds_to(self, other: Sample) -> bool:
-        """Whether a tenth of this text or more is new, and so is most of what stands in lines that `other` lacks.
-
-        Reworded lines of a copy are mostly not new.
-        """
-        limit = _limits(max(self.size, other.size))
-        here = [(pair, line) for pair, line in self.pairs.items() if pair < limit]
-        rest = [pair for pair, line in here if line not in other.lines]
-        new = sum(pair not in other.pairs for pair in rest)
-        return new > 0 and 2 * new >= len(rest) and 10 * new >= len(here)
-
-    def differs(self, other: Sample) -> bool:
-        """Whether two texts that share a line are different texts otherwise, neither a copy nor a part of the other."""
-        if max(self.size, other.size) > 2 * min(self.size, other.size):
-            return True
-        return self.adds_to(other) and other.adds_to(self)
-
-
-def _limits(size):
-    """Below which hash the pairs of texts with `size` pairs are sampled; hashes have 62 bits."""
-    return 2.0**62 * np.minimum(1, PAIRS / np.maximum(size, 1))
+def _sketches(lines: Lines, texts: int) -> np.ndarray:
+    """For each text, `MARKS` of its word pairs, the least by different orders; copies have most of them in common."""
+    found = np.zeros((texts, MARKS), np.uint64)
+    owner = np.repeat(lines.owner, lines.sizes)
+    found[owner] = lines.words[:, None]  # for texts of one word
+    pairs, first = words.windows(lines.words, owner, 2)
+    if len(pairs):
+        starts = np.flatnonzero(np.diff(owner[first], prepend=-1))
+        for k in range(MARKS):
+            found[owner[first[starts]], k] = np.minimum.reduceat(pairs * words.mixed(np.array([2 * k + 3], np.uint64) << np.uint64(40) | np.uint64(1)), starts)
+    return found
 
 
-def add_text(texts: list[Sample], new: Sample, least: int) -> None:
-    """Add a text to otherwise different ones until there are `least`; of a text and its part the longer one stays."""
-    if len(texts) < least:
-        alike = [k for k, text in enumerate(texts) if not new.differs(text)]
-        if not alike:
-            texts.append(new)
-        elif len(alike) == 1 and new.size > texts[alike[0]].size:
-            texts[alike[0]] = new
+def _in_different_texts(found: DataFrame, recurring: DataFrame, least: int, share: float) -> DataFrame:
+    """The templates that `least` or more different texts hold, where a group of copies is one text.
 
-
-def _sample_rows(found: dict[int, list[Sample]], name: str):
-    rows = [(key, t.size, list(t.pairs), list(t.pairs.values())) for key, texts in found.items() for t in texts]
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    for first in range(0, len(rows), 4096):
-        columns = zip(*rows[first : first + 4096])
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), [name, "size", "pairs", "lines"])
-
-
-def _in_different_texts(docs: DataFrame, recurring: DataFrame, least: int) -> DataFrame:
-    """The templates of `recurring` lines that `least` or more otherwise different texts hold.
-
-    Every text is compared, but a task passes on no more than `least` texts for a line or template.
+    A document with n copies counts as 1/n, so groups need no formation and the order of rows doesn't matter. n is how
+    many documents have a mark of its sketch, for the mark that is `OWN`-th from the rarest. So a text that shares a
+    passage with others, but has about as much of its own, counts as one. Now and then a copy is changed so much that
+    it counts as one, too; hence `share` of the documents with the template must be different texts.
     """
-    wanted = _marks(recurring.select(F.shiftrightunsigned("line", 64 - LEAF_BITS).alias("mark")))
-    sample = "size long, pairs array<long>, lines array<long>"
-
-    def by_line(batches):
-        found: dict[int, list[Sample]] = {}
-        for batch in batches:
-            for _, data, offsets in words.blocks(batch.column(0)):
-                lines = Lines(data, offsets)
-                hit = np.flatnonzero(_marked(wanted, lines.hash) & (lines.sizes > 0))
-                if not len(hit):
-                    continue
-                line = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
-                pairs, place = words.windows(lines.words, lines.owner[line], 2)
-                pairs, line = pairs >> np.uint64(2), line[place + 1]
-                owner = lines.owner[line]
-                size = np.bincount(owner, minlength=len(offsets) - 1)
-                some = np.flatnonzero(pairs < _limits(size)[owner])
-                pairs, names = pairs[some].tolist(), lines.hash.view(np.int64)
-                inside, edges = names[line[some]].tolist(), np.searchsorted(owner[some], np.arange(len(offsets)))
-                text, last = None, -1
-                for k, name in zip(lines.owner[hit].tolist(), names[hit].tolist()):
-                    texts = found.setdefault(name, [])
-                    if len(texts) < least:
-                        if k != last:
-                            text, last = Sample(int(size[k]), pairs[edges[k] : edges[k + 1]], inside[edges[k] : edges[k + 1]]), k
-                        add_text(texts, text, least)
-        yield from _sample_rows(found, "line")
-
-    def by_template(batches):
-        found: dict[int, list[Sample]] = {}
-        for batch in batches:
-            for template, *text in zip(*(column.to_pylist() for column in batch.columns)):
-                add_text(found.setdefault(template, []), Sample(*text), least)
-        yield from _sample_rows(found, "template")
-
-    texts = docs.select("text").mapInArrow(by_line, f"line long, {sample}").join(recurring, "line")
-    texts = texts.select("template", "size", "pairs", "lines").mapInArrow(by_template, f"template long, {sample}")
-    texts = texts.repartition("template").mapInArrow(by_template, f"template long, {sample}")
-    return texts.groupBy("template").count().where(F.col("count") >= least).select("template")
+    marks = found.where("marks IS NOT NULL").select("doc_id", F.posexplode("marks").alias("place", "mark"))
+    common = marks.groupBy("place", "mark").agg(F.count("*").alias("copies"))
+    copies = marks.join(common, ["place", "mark"]).groupBy("doc_id").agg(F.sort_array(F.collect_list("copies"))[OWN - 1].alias("copies"))
+    held = found.select("doc_id", "line").join(recurring, "line").groupBy("doc_id", "template").agg(F.first("docs").alias("docs"))
+    texts = held.join(copies, "doc_id", "left").groupBy("template").agg(F.sum(1 / F.coalesce("copies", F.lit(1))).alias("texts"), F.first("docs").alias("docs"))
+    return texts.where((F.round("texts", 6) >= least) & (F.round("texts", 6) >= share * F.col("docs"))).select("template")
 
 
-def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> DataFrame:
+def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8, share: float = 0.2) -> DataFrame:
     """doc_id and line (a hash) of the lines whose template occurs in `least` or more otherwise different texts.
 
-    Copies of one text, also reworded ones, count once.
+    Copies of one text count once; for `share`, see `_in_different_texts`. The order of the rows doesn't matter.
 
     Words with a digit are variable fields. Below a leaf, so is a word that fewer than `least`
     documents have at its place. A template needs a share of `fixed` words that are no fields of
@@ -185,6 +125,8 @@ def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> Data
                 hit = np.flatnonzero(_marked(busy, lines.leaf) & (lines.sizes > 0))
                 _, one = np.unique(np.rec.fromarrays((lines.owner[hit], lines.hash[hit])), return_index=True)
                 hit = hit[one]
+                new = np.diff(lines.owner[hit], prepend=-1) > 0  # a text's sketch goes with its first line
+                marks = _sketches(lines, len(offsets) - 1)[lines.owner[hit[new]]]
                 ends = np.concatenate(([0], np.cumsum(lines.sizes[hit])))
                 inside = np.repeat(lines.first[hit] - ends[:-1], lines.sizes[hit]) + np.arange(ends[-1])
                 yield pa.RecordBatch.from_arrays(
@@ -193,12 +135,13 @@ def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> Data
                         _signed(lines.leaf[hit]),
                         _signed(lines.hash[hit]),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), _signed(lines.words[inside])),
+                        _listed(marks, new),
                     ],
-                    ["doc_id", "leaf", "line", "words"],
+                    ["doc_id", "leaf", "line", "words", "marks"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = kept(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, leaf long, line long, words array<long>"))
+    found = kept(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, leaf long, line long, words array<long>, marks array<long>"))
     lines = found.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.any_value("words").alias("words"))
     placed = kept(lines.select("leaf", "line", "n", F.posexplode("words").alias("place", "word")))
     common = placed.groupBy("leaf", "place", "word").agg(F.sum("n").alias("held")).where(F.col("held") >= least)
@@ -213,9 +156,9 @@ def recurring_lines(docs: DataFrame, least: int = 5, fixed: float = 0.8) -> Data
         )
         .where(F.col("fixed") >= fixed)
     )
-    held = templates.groupBy("leaf", "template").agg(F.sum("n").alias("held")).where(F.col("held") >= least)
-    recurring = kept(templates.join(held, ["leaf", "template"]).select(F.xxhash64("leaf", "template").alias("template"), "line"))
-    shared = recurring.join(_in_different_texts(docs, recurring, least), "template")
+    docs_with = templates.groupBy("leaf", "template").agg(F.sum("n").alias("docs")).where(F.col("docs") >= least)
+    recurring = kept(templates.join(docs_with, ["leaf", "template"]).select(F.xxhash64("leaf", "template").alias("template"), "line", "docs"))
+    shared = recurring.join(_in_different_texts(found, recurring, least, share), "template")
     return found.select("doc_id", "line").join(shared.select("line").distinct(), "line")
 
 

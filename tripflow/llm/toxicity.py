@@ -13,20 +13,36 @@ from tripflow.llm import words
 from tripflow.llm.components import kept
 from tripflow.llm.labelled import training_rows
 
-STEMS = (4, 6)  # bytes
+STEMS = (4, 6)  # characters
 LEVELS = 3  # a word seen at least once, twice and four times counts as one, two and three terms
 BLOCK = 64  # examples
 _LEVEL = np.uint64(3)  # the bits of a term that hold its level
+_WHOLE = np.uint64(4)  # set for whole words that are longer than their beginnings
+_KIND = _LEVEL | _WHOLE
+WHOLE_WEIGHT = 0.3  # of whole words: they tell apart what begins alike, but their beginnings tell more about new forms
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each word's beginnings, for endings vary; A-Z count as a-z."""
+    """Hash and text number of each word and of its beginnings, for endings vary; A-Z count as a-z.
+
+    Chinese and Japanese texts have no spaces; there the terms are every two neighbouring characters.
+    """
     data = words.LOWER[data]
     start, end, owner = words.spans(data, offsets, words.NON_LETTERS)
-    longer = np.flatnonzero(end - start > STEMS[0])
-    which = np.concatenate((np.arange(len(start)), longer))
-    ends = np.minimum(end[which], start[which] + np.repeat(STEMS, (len(start), len(longer))))
-    return words.hashes(data, start[which], ends) & ~_LEVEL, owner[which]
+    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first = np.searchsorted(letters, start)
+    found, rest = [], np.arange(len(start))
+    for stem in STEMS:
+        cut = np.minimum(letters[np.minimum(first[rest] + stem, len(letters) - 1)], end[rest])
+        found.append((start[rest], cut, owner[rest]))
+        rest = rest[cut < end[rest]]
+    whole = (words.hashes(data, start[rest], end[rest]) & ~_KIND) | _WHOLE, owner[rest]
+    one, last, text = words.finer(data, start, end, owner)
+    if len(one) > len(start):
+        both = np.flatnonzero((last[:-1] == one[1:]) & (text[:-1] == text[1:]))
+        found.append((one[both], last[both + 1], text[both]))
+    start, end, owner = map(np.concatenate, zip(*found))
+    return np.append(words.hashes(data, start, end) & ~_KIND, whole[0]), np.append(owner, whole[1])
 
 
 def with_levels(term: np.ndarray, owner: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +202,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 10_000, neighbours: int
     held = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     n = np.zeros(len(vocabulary.terms) + 1)
     n[[r["term"] for r in held]] = [r["n"] for r in held]
-    idf = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
+    idf = (np.log((n[-1] + 1) / (n[:-1] + 1)) + 1) * np.where(vocabulary.terms & _WHOLE, WHOLE_WEIGHT, 1)
 
     def telling(batches):
         for batch in batches:

@@ -60,6 +60,29 @@ def spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES) -> t
     return start, end, np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
 
 
+def finer(data: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same spans, but each Chinese or Japanese character is one of its own: such texts have no spaces."""
+    signs = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    signs = signs[data[np.minimum(signs + 1, len(data) - 1)] >= 128]
+    if not len(signs) or not len(start):
+        return start, end, owner
+    cuts = np.unique(np.concatenate((start, signs, signs + 3)))
+    inside = np.searchsorted(start, cuts, "right") - 1
+    keep = (inside >= 0) & (cuts < end[inside])
+    cuts, inside = cuts[keep], inside[keep]
+    return cuts, np.minimum(np.append(cuts[1:], len(data)), end[inside]), owner[inside]
+
+
+def without_marks(data: np.ndarray) -> np.ndarray:
+    """The bytes with spaces for the punctuation beyond ASCII: curly quotes, dashes, and Chinese and full-width signs."""
+    lead = np.flatnonzero((data[:-2] == 0xE2) & ((data[1:-1] == 0x80) | (data[1:-1] == 0x81)) | (data[:-2] == 0xE3) & (data[1:-1] == 0x80)
+                          | (data[:-2] == 0xEF) & (data[1:-1] == 0xBC) & (data[2:] < 0x90))
+    data = data.copy()
+    for k in range(3):
+        data[lead + k] = 32
+    return data
+
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
