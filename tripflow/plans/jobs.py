@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tripflow.config import FLEETS, GREEN, RESCUE_COLUMN, YELLOW
 from tripflow.operators.rescue import conform_to_target
-from tripflow.plans import batch, profiles, quality, reports
+from tripflow.operators.layers import silver_keep
+from tripflow.plans import anomalies, batch, profiles, quality, reports
 from tripflow.plans.refresh import refresh_gold, refresh_silver
 from tripflow.session import create_layers, use_utc, warehouse_dir
 from tripflow.sources.landed_tables import FILE_NAME, landed_tables, landing_files, raw_file_rows
@@ -324,3 +325,25 @@ def landing_delay_report(spark: SparkSession, folder: str, most_days: int = 60)
         "file_name", "fleet", "data_month", "modified_at", "landed_at",
         f"({delay}) div 1000000 AS delay_seconds", f"{delay} > {most_days} * 86400000000 AS backfill",
     )
+
+
+def value_drift_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the values of each landing file have shifted from the month before, by column."""
+    values = None
+    for fleet in FLEETS:
+        part = raw_file_rows(spark, folder, fleet, {name: "double" for name in anomalies.DRIFT_COLUMNS})
+        values = part if values is None else values.unionByName(part)
+    return anomalies.value_drift(values, landing_files(spark, folder))
+
+
+def implausible_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips inside silver's bounds whose fare is over 20 dollars off what distance and duration suggest."""
+    trips = None
+    for fleet in FLEETS:
+        part = batch.bronze(spark, folder, fleet).where(silver_keep(fleet)).select(
+            F.lit(fleet.name).alias("fleet"), F.col("source_file").alias("file_name"),
+            F.col(fleet.pickup_column).alias("pickup_datetime"), F.col(fleet.dropoff_column).alias("dropoff_datetime"),
+            "RatecodeID", "trip_distance", "fare_amount",
+        )
+        trips = part if trips is None else trips.unionByName(part)
+    return anomalies.implausible_fares(trips, [fleet.name for fleet in FLEETS])
