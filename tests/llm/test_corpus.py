@@ -320,6 +320,64 @@ def test_url_rules_and_reputations(spark):
     assert rows[5]["verdict"] == "block" and rows[6]["path"] == "/q"
 
 
+def test_reputations_equal_a_plain_calculation(spark):
+    """Made-up outcomes: all good or all bad within a domain, so hosts follow theirs."""
+    outcomes = [(f"{h}.{d}", int(good)) for d, good in (("bad.com", 0), ("fine.com", 1), ("dark.gov.uk", 0), ("ok.gov.uk", 1)) for h in "abc" for _ in range(20)]
+    outcomes += [("a.fine.com", 0), ("new.bad.com", None), ("new.fine.com", None), ("new.dark.gov.uk", None), ("new.ok.gov.uk", None), ("1.2.3.4:80", None)]
+    frame = spark.createDataFrame(outcomes, "host string, good int")
+
+    def parts(host):
+        if host[0] == "1":
+            return "1.2.3.4", "1.2.3.4"
+        labels = host.split(".")
+        size = 2 if host.endswith("gov.uk") else 1
+        return ".".join(labels[-size - 1 :]), ".".join(labels[-size:])
+
+    def summed(counts, of):
+        sums = {}
+        for key, (n, k) in counts.items():
+            old = sums.get(of(key), (0, 0))
+            sums[of(key)] = old[0] + n, old[1] + k
+        return sums
+
+    def strength(counts, of):
+        spread = room = 0
+        for group, (n, k) in summed(counts, of).items():
+            members = [c for key, c in counts.items() if of(key) == group and c[0]]
+            if members:
+                chance = (k + 1) / (n + 2) * (1 - (k + 1) / (n + 2))
+                spread += sum(n_i * (k_i / n_i - k / n) ** 2 for n_i, k_i in members) - (len(members) - 1) * chance
+                room += (n - sum(n_i**2 for n_i, _ in members) / n - len(members) + 1) * chance
+        return 1 / min(max(spread / room if room > 1e-9 else 0, 1e-3), 0.5) - 1
+
+    hosts = summed(dict(enumerate((int(g is not None), g or 0) for _, g in outcomes)), lambda k: outcomes[k][0])
+    domains = summed(hosts, parts)
+    ends = summed(domains, lambda d: d[1])
+    top, middle, low = strength(ends, lambda _: 0), strength(domains, lambda d: d[1]), strength(hosts, parts)
+    n, k = summed(ends, lambda _: 0)[0]
+    value = (k + 1) / (n + 2)
+    for r in url_reputation.reputations(frame).collect():
+        p = value
+        for (seen, good), pages in ((ends[parts(r["host"])[1]], top), (domains[parts(r["host"])], middle), (hosts[r["host"]], low)):
+            p = (p * pages + good) / (seen + pages)
+        assert abs(r["reputation"] - p) < 1e-9
+    pages = spark.createDataFrame([(h, f"http://{h}/") for h in ("new.bad.com", "new.fine.com", "new.dark.gov.uk", "new.ok.gov.uk")], "page_id string, url string")
+    verdicts = {r["page_id"]: r["verdict"] for r in url_reputation.judged(pages, frame, []).collect()}
+    assert verdicts == {"new.bad.com": "block", "new.fine.com": "allow", "new.dark.gov.uk": "block", "new.ok.gov.uk": "allow"}
+    assert url_reputation.judged(pages.limit(0), frame.limit(0), []).count() == 0
+    assert {r["verdict"] for r in url_reputation.judged(pages, frame.limit(0), []).collect()} == {"allow"}
+
+
+def test_one_text_full_of_keys_gives_few_examples(spark, monkeypatch):
+    """The keys are made up."""
+    rng, sizes = random.Random(8), []
+    keys = " ".join(f"é token = {rng.getrandbits(64):016x} and more" for _ in range(3000)) + " token: ========"
+    docs = spark.createDataFrame([(None, keys), (None, keys), (1, prose(rng, 60)), (2, None)], "doc_id long, text string")
+    monkeypatch.setattr(secret_scan, "train", lambda rows, tags: sizes.append((len(tags), (tags == secret_scan.BEGIN).any(1).sum())) or secret_scan.Model())
+    secret_scan.fit(docs, each=5)
+    assert sizes[0][1] == 5 and sizes[0][0] <= 6
+
+
 def test_stages_keep_the_columns_and_one_of_each_copy(spark, docs, labels, benchmark, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")

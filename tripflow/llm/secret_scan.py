@@ -154,10 +154,11 @@ def train(rows: np.ndarray, tags: np.ndarray, rounds: int = 120, rate: float = 0
     return model
 
 
-def fit(docs: DataFrame, most: int = 20_000) -> Model:
-    """Learn from what the patterns find in about `most` documents, chosen by id.
+def fit(docs: DataFrame, most: int = 20_000, each: int = 4) -> Model:
+    """Learn from what the patterns find in at most about `most` different texts, chosen by their hash.
 
-    Examples are windows around each found value, and one window of each text without any. The field
+    Examples are windows around up to `each` found values of a text, spread over it, and one window of a text
+    without any. So the driver gets at most `most` times `each` windows, whatever the texts hold. The field
     sees no pattern, only shapes and neighbours, and so also tags values that the patterns don't name.
     """
     share = min(1.0, most / max(1, docs.count()))
@@ -174,21 +175,25 @@ def fit(docs: DataFrame, most: int = 20_000) -> Model:
                     raw = data[offsets[text] : offsets[text + 1]].tobytes()
                     whole = raw.decode()
                     tag = np.zeros(b - a, np.int8)
+                    text_bytes = data[offsets[text] : offsets[text + 1]]
+                    places = np.append(np.flatnonzero((text_bytes & 0xC0) != 0x80), len(text_bytes)) + offsets[text]
                     for first, kind, last in base_spans(whole, raw.lower()):
                         if kind == 0:
                             first = ASSIGN.match(whole, first).start(2)
-                        place = [len(whole[:x].encode()) + offsets[text] for x in (first, last)]
-                        inside = np.flatnonzero((end[a:b] > place[0]) & (start[a:b] < place[1]))
-                        tag[inside[:1]], tag[inside[1:]] = BEGIN, INSIDE
+                        k, after = np.searchsorted(end[a:b], places[first], "right"), np.searchsorted(start[a:b], places[last])
+                        tag[k:after] = INSIDE  # none for a value of signs only
+                        tag[k : min(k + 1, after)] = BEGIN
                     middles = np.flatnonzero(tag == BEGIN)
+                    if len(middles) > each:
+                        middles = middles[np.linspace(0, len(middles) - 1, each).astype(int)]
                     for middle in middles if len(middles) else [(b - a) // 2]:
                         k = min(max(0, middle - WINDOW // 2), b - a - WINDOW)
                         rows.append(features[a + k : a + k + WINDOW].ravel().tolist())
                         tags.append(tag[k : k + WINDOW].tolist())
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(tags, pa.list_(pa.int64()))], ["rows", "tags"])
 
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = picked.select("text").mapInArrow(windows, "rows array<long>, tags array<long>")
+    picked = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)).distinct()
+    found = picked.mapInArrow(windows, "rows array<long>, tags array<long>")
     some = found.where("exists(tags, t -> t > 0) OR pmod(xxhash64(rows), 5) = 0").toPandas()
     if not any(map(np.any, some["tags"])):
         return Model()
@@ -211,8 +216,10 @@ def scan(docs: DataFrame, model: Model) -> DataFrame:
                     part = low[a:b]
                     if _HEX.search(part) or b"akia" in part or any(clue in part for clue in _CLUES):
                         found[first + text] = base_spans(data[a:b].tobytes().decode(), part)
-                for text, a, b in model.secrets(data, offsets):
-                    a, b = (len(data[offsets[text] : x].tobytes().decode()) for x in (a, b))
+                tagged = model.secrets(data, offsets)
+                points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80))) if tagged else None
+                for text, a, b in tagged:
+                    a, b = (int(points[x] - points[offsets[text]]) for x in (a, b))
                     if all(b <= s or a >= e for s, _, e in found[first + text]):
                         found[first + text].append((a, len(KINDS), b))
             kinds = (*KINDS, "field")

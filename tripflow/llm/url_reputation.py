@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import kept
 
-#: Suffixes of two labels under which names are registered; any other last label is a suffix.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.uk", "org.uk", "com.au", "com.br", "co.in", "co.jp", "co.kr", "com.mx", "co.nz", "com.tr", "co.za")
+#: Common suffixes of several labels under which names are registered; any other last label is a suffix.
+SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "gov.au", "org.au", "com.br", "com.cn", "gov.cn", "org.cn", "co.id", "co.il", "co.in",
+    "ac.jp", "co.jp", "go.jp", "co.kr", "com.mx", "co.nz", "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "co.za",
+)
 #: Rules go by (verdict, host, path).
 Rule = tuple[str, str, str]
 
@@ -34,49 +39,58 @@ def matching_rule(rules: list[Rule], host: str = "host", path: str = "path") ->
     return text, verdict
 
 
-def domain_and_suffix(host: str = "host") -> tuple[Column, Column]:
+def domain_and_suffix(suffixes: Sequence[str] = SUFFIXES, host: str = "host") -> tuple[Column, Column]:
     """Registered domain and suffix, without port and user; an address of numbers is its own domain and suffix."""
     name = F.regexp_replace(F.regexp_replace(host, r"^.*@", ""), r":\d*$", "")
-    two = F.substring_index(name, ".", -2)
-    double = two.isin(*TWO_LABEL_SUFFIXES)
+    domain, suffix = F.substring_index(name, ".", -2), F.substring_index(name, ".", -1)
+    by_size: dict[int, list[str]] = {}
+    for known in suffixes:
+        by_size.setdefault(known.count(".") + 1, []).append(known)
+    for size, known in sorted(by_size.items()):
+        end = F.substring_index(name, ".", -size)
+        domain = F.when(end.isin(known), F.substring_index(name, ".", -size - 1)).otherwise(domain)
+        suffix = F.when(end.isin(known), end).otherwise(suffix)
     number = name.rlike(r"^[\d.]+$|^\[")
-    domain = F.when(number, name).when(double, F.substring_index(name, ".", -3)).otherwise(two)
-    return domain, F.when(number, name).when(double, two).otherwise(F.substring_index(name, ".", -1))
+    return F.when(number, name).otherwise(domain), F.when(number, name).otherwise(suffix)
 
 
-def _strength(groups: DataFrame) -> tuple[float, float]:
-    """Mean and strength (in pages) of the beta prior that the groups' counts `good` of `seen` come from.
+def _strength(members: DataFrame, *group: str) -> float:
+    """Strength (in pages) of the beta priors that the members' counts `good` of `seen` come from.
 
-    By moments: the more the groups' shares vary beyond chance, the weaker the prior.
+    Each group has a mean of its own. By moments: the more the shares of its members vary around that mean
+    beyond chance, the weaker the prior.
     """
-    row = groups.where("seen > 0").agg(
-        F.count("*").alias("g"), F.sum("seen").alias("n"), F.sum("good").alias("k"),
+    sums = members.where("seen > 0").groupBy(*group).agg(
+        (F.count("*") - 1).alias("others"), F.sum("seen").alias("n"), F.sum("good").alias("k"),
         F.sum(F.col("seen") * F.col("seen").cast("double")).alias("nn"), F.sum(F.col("good") * F.col("good") / F.col("seen")).alias("kk"),
+    ).withColumn("mean", F.expr("(k + 1) / (n + 2)"))
+    row = sums.agg(
+        F.sum(F.expr("kk - k * k / n - others * mean * (1 - mean)")).alias("spread"),
+        F.sum(F.expr("(n - nn / n - others) * mean * (1 - mean)")).alias("room"),
     ).first()
-    if not row["g"]:
-        return 0.5, 2.0
-    mean = (row["k"] + 1) / (row["n"] + 2)
-    spread = (row["kk"] - row["k"] ** 2 / row["n"]) / (mean * (1 - mean)) - (row["g"] - 1)
-    room = row["n"] - row["nn"] / row["n"] - (row["g"] - 1)
-    share = min(max(spread / room if room > 0 else 0.0, 1e-3), 0.5)
-    return mean, 1 / share - 1
+    share = row["spread"] / row["room"] if row["room"] and row["room"] > 1e-9 else 0.0
+    return 1 / min(max(share, 1e-3), 0.5) - 1
 
 
-def reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
+def reputations(outcomes: DataFrame, z: float = 1.64, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """host, reputation, lowest and highest: posterior mean of a page being good, and its credible bounds.
 
     `outcomes` has a row for each page: host, and good (1, 0, or NULL if it is not labelled). Each host
-    starts from its domain's posterior, the domain from its suffix's, and that from the share over all.
+    starts from its domain's posterior, the domain from its suffix's, and that from the share over all. How
+    far hosts are drawn to their domain depends on how alike the hosts within domains are, and so on.
+    Repeated rows count each; without any label all are 0.5. `suffixes` lists those of several labels.
     """
     counted = outcomes.groupBy("host").agg(F.count("good").alias("seen"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-    domain, suffix = domain_and_suffix()
+    domain, suffix = domain_and_suffix(suffixes)
     hosts = kept(counted.select("host", domain.alias("domain"), suffix.alias("suffix"), "seen", "good"))
     sums = [F.sum("seen").alias("seen"), F.sum("good").alias("good")]
     domains = kept(hosts.groupBy("suffix", "domain").agg(*sums))
-    suffixes = kept(domains.groupBy("suffix").agg(*sums))
-    (mean, top), (_, middle), (_, low) = map(_strength, (suffixes, domains, hosts))
+    ends = kept(domains.groupBy("suffix").agg(*sums))
+    top, middle, low = _strength(ends), _strength(domains, "suffix"), _strength(hosts, "suffix", "domain")
+    total = ends.agg(*sums).first()
+    mean = ((total["good"] or 0) + 1) / ((total["seen"] or 0) + 2)
     shrunk = lambda prior, strength: (prior * strength + F.col("good")) / (F.col("seen") + strength)
-    level = suffixes.select("suffix", shrunk(F.lit(mean), top).alias("of_suffix"))
+    level = ends.select("suffix", shrunk(F.lit(mean), top).alias("of_suffix"))
     level = domains.join(level, "suffix").select("suffix", "domain", shrunk(F.col("of_suffix"), middle).alias("of_domain"))
     p, error = F.col("reputation"), F.sqrt(F.col("reputation") * (1 - F.col("reputation")) / (F.col("seen") + low + 1))
     return (
@@ -86,16 +100,17 @@ def reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     )
 
 
-def judged(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least: float = 0.5) -> DataFrame:
+def judged(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least: float = 0.5, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """page_id, host, path, rule, verdict and reputation of every page.
 
     Where no rule fits, a page is blocked if even the highest credible value of its host's reputation is
     under `least`; hosts without any labelled page go by their domain. Adaptive execution splits the
-    pages of a hot host in the join.
+    pages of a hot host in the join. Repeated pages stay, other columns of `pages` don't matter, and no pages
+    give no rows.
     """
     host, path = host_and_path()
     rule, verdict = matching_rule(rules)
-    known = reputations(outcomes)
+    known = reputations(outcomes, suffixes=suffixes)
     own = F.when(F.col("highest") < least, "block").otherwise("allow")
     return (
         pages.select("page_id", host.alias("host"), path.alias("path"))
