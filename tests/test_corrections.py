@@ -7,6 +7,7 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tripflow.corrections import add_rescued_column, replace_file, withdraw_file
 from tripflow.pipeline import refresh_all_layers, refresh_bronze, refresh_incremental, refresh_streams
 from tripflow.sources.landing import base_name
 from tripflow.streaming import layers as streams
+from tripflow.streaming.copies import leave_out_copies
 from tripflow.streaming.ingest import bronze_log, checkpoint_location, read_bronze
 from tripflow.tables import read_table
 
@@ -131,3 +133,29 @@ def test_gold_keeps_few_files_for_each_month(spark):
     folder = streams.appended_location(lake.root, GOLD)
     assert len(glob.glob(f"{folder}/*/trip_year=2023/trip_month=2/*.parquet")) == 1
     assert os.path.isdir(folder) and read_table(spark, GOLD).count() == 540
+
+
+def test_a_file_uploaded_again_under_another_name_stays_out(spark):
+    lake, kinds = new_lake(), dict(YELLOW_TYPES)
+    rows = month_rows(3) + month_rows(3)[:1]
+    put = lambda name, rows, types=YELLOW_TYPES: write_file(f"{lake.landing['yellow']}/{name}.parquet", types, rows)
+    put("b", rows)
+    assert leave_out_copies(spark, lake) == {}
+    refresh_bronze(spark, lake)
+    other = [(name, pa.float64() if pa.types.is_integer(kinds[name]) else kinds[name]) for name in reversed(kinds)]
+    put("a", rows[::-1], other)
+    put("fewer", rows[:-1])
+    put("repeats_another", rows[:-1] + rows[1:2])
+    swapped = [{**r, "fare_amount": r.get("extra"), "extra": 7.0 if r is rows[0] else None} for r in rows]
+    put("one", swapped)
+    put("two", [{**r, "fare_amount": r["extra"], "extra": r["fare_amount"]} for r in swapped])
+    put("without_a_column", rows, YELLOW_TYPES[:-1])
+    open(f"{lake.landing['yellow']}/cut.parquet", "wb").write(b"PAR1 cut off")
+    assert leave_out_copies(spark, lake) == {"a.parquet": "b.parquet"}
+    refresh_bronze(spark, lake)
+    stored = {r[0] for r in read_bronze(spark, lake.root, YELLOW).select(base_name("source_file")).distinct().collect()}
+    assert stored == {f"{name}.parquet" for name in ("b", "fewer", "repeats_another", "one", "two", "without_a_column")}
+    put("cut", rows)  # whole now, and ingested before anyone looks
+    refresh_bronze(spark, lake)
+    assert leave_out_copies(spark, lake) == {"cut.parquet": "b.parquet"} and leave_out_copies(spark, lake) == {}
+    assert read_bronze(spark, lake.root, YELLOW).where(base_name("source_file") == "cut.parquet").count() == 0

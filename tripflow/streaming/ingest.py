@@ -147,7 +147,7 @@ def write_batch(spark: SparkSession, root: str, fleet: Fleet, rows: DataFrame, b
     return target
 
 
-def _is_readable(spark: SparkSession, path: str) -> bool:
+def is_readable(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(literal_path(path)).write.format("noop").mode("overwrite").save()
     except Exception:
@@ -169,7 +169,7 @@ def _ingest_files(spark: SparkSession, fleet: Fleet, root: str, paths: list, bat
             target = write_batch(spark, root, fleet, rows.withColumn("ingestion_at", F.current_timestamp()), batch_id)
         except Exception as e:
             # A footer can be whole and the rows before it not. Only then is it worth reading each file by itself.
-            broken = [p for p in paths if p not in damaged and not _is_readable(spark, p)] if "FAILED_READ_FILE" in str(e) else []
+            broken = [p for p in paths if p not in damaged and not is_readable(spark, p)] if "FAILED_READ_FILE" in str(e) else []
             if not broken:
                 raise
             damaged += broken
