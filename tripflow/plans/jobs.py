@@ -9,15 +9,16 @@ session's warehouse folder and return them as stored.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.config import FLEETS, GREEN, RESCUE_COLUMN, YELLOW
+from tripflow.config import FLEETS, GREEN, REPORT_YEAR, RESCUE_COLUMN, YELLOW
 from tripflow.operators.rescue import conform_to_target
 from tripflow.operators.layers import silver_keep
-from tripflow.plans import anomalies, batch, profiles, quality, reports
+from tripflow.plans import anomalies, batch, forecast, profiles, quality, reports
 from tripflow.plans.refresh import refresh_gold, refresh_silver
 from tripflow.session import create_layers, use_utc, warehouse_dir
 from tripflow.sources.landed_tables import FILE_NAME, landed_tables, landing_files, raw_file_rows
@@ -336,6 +337,11 @@ def value_drift_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.value_drift(values, landing_files(spark, folder))
 
 
+def pickup_demand_forecast(spark: SparkSession, folder: str, month: dt.date = dt.date(REPORT_YEAR, 5, 1)) -> DataFrame:
+    """Expected and actual pickups of each zone in every hour of a month, forecast from the four months before."""
+    return forecast.pickup_forecast(bronze_both(spark, folder), month)
+
+
 def implausible_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Trips inside silver's bounds whose fare is over 20 dollars off what distance and duration suggest."""
     trips = None

@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ LINEAGE = ("source_file", "source_file_modified_at")
 UNREAD = "unread:"
 
 
-def list_files(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
-    """Files of a folder as ``(path, modificationTime, length)``; contents are not read."""
+def list_files(spark: SparkSession, folder: str | list[str], glob: str = "*.parquet") -> DataFrame:
+    """Files of a folder, or of several, as ``(path, modificationTime, length)``; contents are not read."""
     return (
         spark.read.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -68,24 +69,27 @@ def _local_path(path: str):
     return None
 
 
+def opened(path: str):
+    """A context with the file as pyarrow reads it, wherever it lies."""
+    local = _local_path(path)
+    if local is not None:
+        return nullcontext(local)
+    from pyarrow import fs as pafs
+
+    for prefix in ("s3a://", "s3n://"):
+        if path.startswith(prefix):
+            path = "s3://" + path[len(prefix):]
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
 def _footer_key(path: str) -> str:
     """A string that is equal for two files exactly when their schemas are equal."""
     import pyarrow.parquet as pq
 
     try:
-        local = _local_path(path)
-        if local is not None:
-            schema = pq.read_schema(local)
-        else:
-            from pyarrow import fs as pafs
-
-            uri = path
-            for prefix in ("s3a://", "s3n://"):
-                if uri.startswith(prefix):
-                    uri = "s3://" + uri[len(prefix):]
-            filesystem, inner = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_file(inner) as f:
-                schema = pq.read_schema(f)
+        with opened(path) as file:
+            schema = pq.read_schema(file)
         return ";".join(f"{fld.name}:{fld.type}" for fld in schema)
     except Exception:
         # pyarrow cannot open this file system; Spark fingerprints it instead.
