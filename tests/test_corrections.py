@@ -6,6 +6,7 @@ import glob
 import json
 import os
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from landing_files import YELLOW_TYPES, write_file
 from test_ingest_scenarios import BUSINESS, _forget_last_commit, ingest_yellow, month_rows, new_lake, snapshot, yfile
 from tripflow.config import YELLOW
-from tripflow.corrections import add_rescued_column, replace_file, withdraw_file
+from tripflow.corrections import add_rescued_column, release_file, replace_file, withdraw_file
 from tripflow.pipeline import refresh_all_layers, refresh_bronze, refresh_incremental, refresh_streams
 from tripflow.sources.landing import base_name
 from tripflow.streaming import layers as streams
 from tripflow.streaming.copies import leave_out_copies
 from tripflow.streaming.ingest import bronze_log, checkpoint_location, read_bronze
+from tripflow.streaming.screening import file_verdicts
 from tripflow.tables import read_table
 
 GOLD = "gold.mv_taxi_tripdata"
@@ -93,10 +95,53 @@ def test_withdrawing_and_replacing_a_file_reaches_gold(spark, refresh):
     assert read_table(spark, GOLD).where("NOT (ingestion_at <= processed_at AND processed_at <= updated_at)").count() == 0
 
 
-def june(lake, month=6):
+@pytest.mark.parametrize("refresh", STYLES)
+def test_a_suspect_file_is_held_until_it_is_released(spark, refresh):
+    lake = replace(new_lake(), most_failing=0.2)
+    bad = lambda month, n, of: month_rows(month, of - n) + month_rows(month, n, amount=1000.0)
+    yfile(lake, 2, rows=bad(2, 1, 5))  # exactly a fifth fails
+    yfile(lake, 3, rows=bad(3, 2, 9))
+    yfile(lake, 4, rows=[r | {"total_amount": None} for r in month_rows(4, 1)] + month_rows(4))
+    refresh(spark, lake)
+    assert read_bronze(spark, lake.root, YELLOW).count() == read_table(spark, YELLOW.bronze_table).count() == 18
+    verdicts = lambda: {r["file_name"][-10:-8]: tuple(r)[2:] for r in file_verdicts(spark, lake.root, lake.fleets).collect()}
+    assert verdicts() == {"02": (5, 1, False), "03": (9, 2, True), "04": (4, 1, True)}
+    months = lambda: Counter(r[4].month for r in business(spark))
+    assert months() == {2: 4}
+
+    # Later files, corrections and refreshes leave it held.
+    yfile(lake, 5)
+    add_rescued_column(spark, lake, YELLOW, "cbd_congestion_fee double")
+    withdraw_file(spark, lake, "yellow_tripdata_2023-02.parquet")
+    refresh(spark, lake)
+    assert months() == {5: 3} and verdicts() == {"03": (9, 2, True), "04": (4, 1, True), "05": (3, 0, False)}
+    if refresh is refresh_streams:
+        assert {r["trip_month"]: r["trips"] for r in spark.table("gold.stream_monthly_revenue").collect()} == {5: 3}
+        assert spark.table("silver.stream_rejection_counts").count() == 3
+
+    assert release_file(spark, lake, MARCH) and not release_file(spark, lake, MARCH)
+    refresh(spark, lake)
+    assert months() == {3: 7, 5: 3} and verdicts()["03"] == (9, 2, False)
+    replace_file(spark, lake, YELLOW, MARCH)  # a new upload is judged anew
+    refresh(spark, lake)
+    assert months() == {5: 3} and verdicts()["03"] == (9, 2, True)
+
+
+def test_a_promoted_column_reaches_held_rows_too(spark):
+    lake = replace(new_lake(), most_failing=0.2)
+    yfile(lake, 2)
+    june(lake, amount=1000.0)
+    refresh_incremental(spark, lake)
+    add_rescued_column(spark, lake, YELLOW, "cbd_congestion_fee double")
+    refresh_incremental(spark, lake)
+    assert read_bronze(spark, lake.root, YELLOW).agg(F.sum("cbd_congestion_fee")).first()[0] == 2.75
+    assert {r[4].month for r in business(spark)} == {2}
+
+
+def june(lake, month=6, amount=10.0):
     """A file with an extra fee, NULL in its second trip, and a vendor that doesn't fit."""
     types = [("VendorID", YELLOW_TYPES[3][1]), *YELLOW_TYPES[1:], ("CBD_congestion_fee", YELLOW_TYPES[-1][1]), ("note", YELLOW_TYPES[6][1])]
-    rows = [r | {"CBD_congestion_fee": fee, "note": note} for r, fee, note in zip(month_rows(month), (0.75, None, 2.0), ("a \"b\"", None, None))]
+    rows = [r | {"CBD_congestion_fee": fee, "note": note} for r, fee, note in zip(month_rows(month, amount=amount), (0.75, None, 2.0), ("a \"b\"", None, None))]
     yfile(lake, month, types=types, rows=rows)
 
 

@@ -60,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--checkpoints", required=True, help="folder of the stream checkpoints")
     ref.add_argument("--mode", choices=sorted(MODES), default="full")
     ref.add_argument("--max-files-per-trigger", type=int, default=500)
+    ref.add_argument("--most-failing", type=float, help="hold files with a larger share of trips that fail silver's rules")
     rep = sub.add_parser("report", help="run one report over landed trip tables")
     rep.add_argument("name", choices=report_names())
     rep.add_argument("--tables", required=True, help="folder of the landed trip tables")
@@ -83,6 +84,7 @@ def main(argv: list[str] | None = None) -> int:
             root=args.root,
             checkpoints=args.checkpoints,
             max_files_per_trigger=args.max_files_per_trigger,
+            most_failing=args.most_failing,
         )
         result = MODES[args.mode](spark, lake)
         if result is not None:

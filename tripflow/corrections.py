@@ -15,15 +15,14 @@ from tripflow.operators.rescue import ident
 from tripflow.pipeline import Lakehouse
 from tripflow.session import use_utc
 from tripflow.sources.landing import base_name, list_files, read_landing_paths
-from tripflow.streaming.batch_log import WITHDRAWN, add_entry, new_batch_id
+from tripflow.streaming.batch_log import RELEASED, WITHDRAWN, add_entry
 from tripflow.streaming.ingest import (
     BATCH_COLUMN,
     as_stored,
     bronze_location,
     bronze_log,
     read_bronze,
-    register_bronze,
-    write_batch,
+    replace_batches,
 )
 
 
@@ -45,7 +44,17 @@ def withdraw_file(spark: SparkSession, lake: Lakehouse, file_name: str) -> bool:
         from_file = base_name("source_file") == file_name
         if touched := _touched(rows, from_file):
             rest = rows.where(F.col(BATCH_COLUMN).isin(touched) & ~from_file)
-            _put_in_place(spark, lake.root, fleet, touched, rest, {file_name: WITHDRAWN})
+            replace_batches(spark, lake.root, fleet, touched, rest, {file_name: WITHDRAWN})
+            found = True
+    return found
+
+
+def release_file(spark: SparkSession, lake: Lakehouse, file_name: str) -> bool:
+    """Let a held landing file into silver and gold, from the next refresh on. False, and no change, if it isn't held."""
+    found = False
+    for fleet in lake.fleets:
+        if file_name in bronze_log(spark, lake.root, fleet).held:
+            add_entry(spark, bronze_location(lake.root, fleet), files={file_name: RELEASED})
             found = True
     return found
 
@@ -65,7 +74,7 @@ def replace_file(spark: SparkSession, lake: Lakehouse, fleet: Fleet, file_name:
     now = as_stored(fleet, bronze_log(spark, lake.root, fleet))
     new = read_landing_paths(spark, paths, now).withColumn("ingestion_at", F.current_timestamp())
     rest = rows.where(F.col(BATCH_COLUMN).isin(touched) & ~from_file).drop(BATCH_COLUMN)
-    _put_in_place(spark, lake.root, fleet, touched, rest.unionByName(new), {file_name: None})
+    replace_batches(spark, lake.root, fleet, touched, rest.unionByName(new), {file_name: None})
 
 
 def add_rescued_column(spark: SparkSession, lake: Lakehouse, fleet: Fleet, column: str) -> None:
@@ -89,15 +98,4 @@ def add_rescued_column(spark: SparkSession, lake: Lakehouse, fleet: Fleet, colum
     parsed = parsed.withColumn(field.name, F.expr(value))
     rest = f"nullif(to_json(map_filter(__kept, (k, v) -> lower(k) != {key})), '{{}}')"
     rescued = F.expr(f"if({ident(field.name)} IS NULL, {RESCUE_COLUMN}, {rest})")
-    _put_in_place(spark, lake.root, fleet, touched, parsed.withColumn(RESCUE_COLUMN, rescued), columns=[column])
-
-
-def _put_in_place(spark: SparkSession, root: str, fleet: Fleet, touched: list[int], rows: DataFrame, files=None, columns=()) -> None:
-    """Store ``rows`` as a new batch that replaces the touched ones."""
-    log = bronze_log(spark, root, fleet)
-    log.columns += columns
-    batch = new_batch_id()
-    write_batch(spark, root, as_stored(fleet, log), rows, batch)
-    files = {name: status or str(batch) for name, status in (files or {}).items()}
-    add_entry(spark, bronze_location(root, fleet), batch, touched, files, columns)
-    register_bronze(spark, root, fleet)
+    replace_batches(spark, lake.root, fleet, touched, parsed.withColumn(RESCUE_COLUMN, rescued), columns=[column])

@@ -46,6 +46,7 @@ from tripflow.streaming.ingest import (
 )
 from tripflow.tables import read_if_there, read_table, register_table, table_location, with_comments
 from tripflow.streaming.layers import GOLD_BATCH_KEY, batch_key, batch_keys
+from tripflow.streaming.screening import hold_suspect_files
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,9 @@ class Lakehouse:
     # is worked off in several batches of this size within one refresh.
     max_files_per_trigger: int | None = 500
     fleets: tuple = field(default=FLEETS)
+    # A landing file with a larger share of rows that fail silver's rules is kept out of silver and gold
+    # until someone releases it (see tripflow.streaming.screening). None holds no file.
+    most_failing: float | None = None
 
     def landing_dir(self, fleet: Fleet) -> str:
         return self.landing[fleet.name]
@@ -76,6 +80,8 @@ def refresh_bronze(spark: SparkSession, lake: Lakehouse, with_monitors: bool = F
         for fleet in lake.fleets
     ]
     streams.await_all(queries)
+    if lake.most_failing is not None:
+        hold_suspect_files(spark, lake.root, lake.fleets, lake.most_failing)
     for fleet in lake.fleets:
         register_bronze(spark, lake.root, fleet)
     return {name: len(batches) for name, batches in done.items()}
@@ -90,7 +96,7 @@ def refresh_all_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Refresh bronze, rebuild both silvers, then gold; returns gold as stored."""
     refresh_bronze(spark, lake)
     for fleet in lake.fleets:
-        refresh_silver(spark, fleet, read_bronze(spark, lake.root, fleet), lake.root)
+        refresh_silver(spark, fleet, read_bronze(spark, lake.root, fleet, held=False), lake.root)
     return refresh_gold(spark, lake.root)
 
 
@@ -111,7 +117,7 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     new_gold = None
     merging: list[str] = []
     for fleet in lake.fleets:
-        current = bronze_log(spark, lake.root, fleet).batches
+        current = bronze_log(spark, lake.root, fleet).published
         todo = sorted(i for i in current if f"{fleet.name}-{i}" not in merged)
         silver_loc = merged_location(lake.root, fleet.silver_table)
 
@@ -178,7 +184,7 @@ def refresh_streams(spark: SparkSession, lake: Lakehouse) -> None:
     for fleet in lake.fleets:
         register_table(
             spark, fleet.silver_table, streams.silver_stream_location(lake.root, fleet), streams.SILVER_SCHEMA,
-            fleet.table_comment_silver, SILVER_COMMENTS, only=in_batches(bronze_log(spark, lake.root, fleet).batches),
+            fleet.table_comment_silver, SILVER_COMMENTS, only=in_batches(bronze_log(spark, lake.root, fleet).published),
         )
     location = streams.appended_location(lake.root, GOLD_TABLE)
     register_table(

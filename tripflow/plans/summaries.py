@@ -30,7 +30,7 @@ def update_summaries(spark: SparkSession, root: str) -> int:
     longer counts. What an interrupted call wrote is replaced by the next.
     """
     location = table_location(root, SUMMARY_TABLE)
-    new = set(batch_keys(spark, root)) - logged_batches(spark, location)
+    new = set(batch_keys(spark, root, held=True)) - logged_batches(spark, location)
     if not new:
         return 0
     rows = None
@@ -62,7 +62,7 @@ def percentiles_by_span(spark: SparkSession, root: str, files: DataFrame) -> Dat
         stored = spark.createDataFrame([], schema)
     kinds = F.create_map(*[F.lit(v) for f in FLEETS for v in (f.name, f.label)])
     files = files.select("file_name", kinds[F.col("fleet")].alias("type"), "data_month")
-    counted = stored.where(in_batches(batch_keys(spark, root), _KEY)).join(files, ["type", "file_name"])
+    counted = stored.where(in_batches(batch_keys(spark, root, held=True), _KEY)).join(files, ["type", "file_name"])
     months = files.select("type", F.col("data_month").alias("first_month")).distinct()
     spans = months.join(months.withColumnRenamed("first_month", "last_month"), "type").where("first_month <= last_month")
     merged = counted.join(spans, "type").where("data_month BETWEEN first_month AND last_month").groupBy("type", "first_month", "last_month").agg(

@@ -33,8 +33,8 @@ from pyspark.sql import types as T
 
 from tripflow.config import FLEETS, RESCUE_COLUMN, Fleet
 from tripflow.plans.refresh import bronze_columns, bronze_comments
-from tripflow.sources.landing import BINARY_FILE_SCHEMA, list_files, literal_path, read_landing_groups
-from tripflow.streaming.batch_log import BATCH_LOG, DAMAGED, LogState, add_entry, new_batch_id, read_log
+from tripflow.sources.landing import BINARY_FILE_SCHEMA, base_name, list_files, literal_path, read_landing_groups
+from tripflow.streaming.batch_log import BATCH_LOG, DAMAGED, HELD, LogState, add_entry, new_batch_id, read_log
 from tripflow.tables import read_if_there, register_table, table_location, with_comments
 
 BATCH_COLUMN = "_batch_id"
@@ -106,10 +106,10 @@ def as_stored(fleet: Fleet, log: LogState) -> Fleet:
     return replace(fleet, columns_ddl=", ".join([fleet.columns_ddl, *log.columns]))
 
 
-def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool = False) -> DataFrame:
+def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool = False, held: bool = True) -> DataFrame:
     """The bronze rows as stored, in bronze column order (the batch id hidden unless asked).
 
-    Empty (with the bronze schema) while no file has been ingested.
+    Empty (with the bronze schema) while no file has been ingested. ``held=False`` leaves out the rows of held files.
     """
     log = bronze_log(spark, root, fleet)
     fleet = as_stored(fleet, log)
@@ -117,7 +117,7 @@ def read_bronze(spark: SparkSession, root: str, fleet: Fleet, with_batch: bool =
     if df is None:
         df = spark.createDataFrame([], bronze_schema(fleet))
     cols = bronze_columns(fleet) + ([BATCH_COLUMN] if with_batch else [])
-    return df.where(F.col(BATCH_COLUMN).isin(sorted(log.batches))).select(*cols)
+    return df.where(F.col(BATCH_COLUMN).isin(sorted(log.batches if held else log.published))).select(*cols)
 
 
 def stored_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +147,25 @@ def write_batch(spark: SparkSession, root: str, fleet: Fleet, rows: DataFrame, b
     return target
 
 
+def replace_batches(spark: SparkSession, root: str, fleet: Fleet, touched: list[int], rows: DataFrame, files=None, columns=()) -> None:
+    """Store ``rows`` as a new batch that replaces the touched ones; ``files`` has the new status of landing files.
+
+    Each held file among them gets a batch of its own, which silver and gold can leave out.
+    """
+    log = bronze_log(spark, root, fleet)
+    log.columns += columns
+    stored, batch = as_stored(fleet, log), new_batch_id()
+    files = {name: status or str(batch) for name, status in (files or {}).items()}
+    apart = {name for name, old in log.held.items() if old in touched and name not in files}
+    held = {name: new_batch_id() for name in sorted(apart | {name for name, status in files.items() if status == HELD})}
+    file_name = base_name("source_file")
+    for name, own in held.items():
+        write_batch(spark, root, stored, rows.where(file_name == name), own)
+    write_batch(spark, root, stored, rows.where(~file_name.isin(list(held))) if held else rows, batch)
+    add_entry(spark, bronze_location(root, fleet), batch, touched, files, columns, held)
+    register_bronze(spark, root, fleet)
+
+
 def is_readable(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(literal_path(path)).write.format("noop").mode("overwrite").save()

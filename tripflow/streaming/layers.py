@@ -51,9 +51,10 @@ def batch_key(fleet: Fleet):
     return F.concat(F.lit(f"{fleet.name}-"), F.col(BATCH_COLUMN).cast("string")).alias(GOLD_BATCH_KEY)
 
 
-def batch_keys(spark: SparkSession, root: str) -> list[str]:
-    """Keys of the bronze batches that count, of both fleets."""
-    return [f"{fleet.name}-{i}" for fleet in FLEETS for i in bronze_log(spark, root, fleet).batches]
+def batch_keys(spark: SparkSession, root: str, held: bool = False) -> list[str]:
+    """Keys of the bronze batches that count, of both fleets; those of held files only if asked."""
+    logs = {fleet.name: bronze_log(spark, root, fleet) for fleet in FLEETS}
+    return [f"{name}-{i}" for name, log in logs.items() for i in (log.batches if held else log.published)]
 
 
 def bronze_stream(spark: SparkSession, root: str, fleet: Fleet) -> DataFrame:
@@ -248,12 +249,12 @@ def register_running_totals(spark: SparkSession, root: str) -> None:
         register_table(spark, table, publish_version(df.coalesce(1), f"{table_location(root, table)}/current"), df.schema)
 
 
-def _totals(spark: SparkSession, root: str, table: str, keys: str, sums: str) -> DataFrame:
-    """The newest sums by key over the bronze batches that count; empty before the first refresh."""
+def _totals(spark: SparkSession, root: str, table: str, keys: str, sums: str, held: bool = False) -> DataFrame:
+    """The newest sums by key over the bronze batches that :func:`batch_keys` gives; empty before the first refresh."""
     path = latest_version(spark, table_location(root, table))
     df = spark.read.parquet(path) if path else spark.createDataFrame([], f"{keys}, {sums}, {GOLD_BATCH_KEY} string")
     names = [[column.split()[0] for column in part.split(", ")] for part in (keys, sums)]
-    return df.where(in_batches(batch_keys(spark, root), GOLD_BATCH_KEY)).groupBy(*names[0]).agg(*[F.sum(n).alias(n) for n in names[1]])
+    return df.where(in_batches(batch_keys(spark, root, held), GOLD_BATCH_KEY)).groupBy(*names[0]).agg(*[F.sum(n).alias(n) for n in names[1]])
 
 
 def monthly_revenue_table(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +271,7 @@ def hourly_passengers_table(spark: SparkSession, root: str) -> DataFrame:
 
 def rejection_counts_table(spark: SparkSession, root: str) -> DataFrame:
     counts = ("bronze_rows", "amount_null", "amount_out_of_range", "minutes_null", "minutes_out_of_range", "silver_rows")
-    return _totals(spark, root, REJECTION_COUNTS_TABLE, "fleet string, file_name string", ", ".join(f"{c} bigint" for c in counts))
+    return _totals(spark, root, REJECTION_COUNTS_TABLE, "fleet string, file_name string", ", ".join(f"{c} bigint" for c in counts), held=True)
 
 
 def silver_append_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +279,7 @@ def silver_append_tables(spark: SparkSession, root: str) -> DataFrame:
     for fleet in FLEETS:
         s = read_stream_table(
             spark, silver_stream_location(root, fleet), SILVER_COLUMNS, spark.createDataFrame([], SILVER_SCHEMA),
-            in_batches(bronze_log(spark, root, fleet).batches),
+            in_batches(bronze_log(spark, root, fleet).published),
         )
         out = s if out is None else out.unionByName(s)
     return out
