@@ -11,13 +11,15 @@ import os
 import tempfile
 import time
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from landing_files import YELLOW_TYPES, drifted, trip, write_file
 from tripflow.config import YELLOW
 from tripflow.pipeline import Lakehouse, refresh_all_layers, refresh_bronze, refresh_incremental, refresh_streams
+from tripflow.sources.landing import base_name
 from tripflow.streaming import layers as streams
-from tripflow.streaming.ingest import checkpoint_location, ingest_landing, read_bronze
+from tripflow.streaming.ingest import bronze_schema, checkpoint_location, ingest_landing, read_bronze, write_batch
 
 BUSINESS = ["type_id", "vendor_id", "passenger_count", "total_amount", "pickup_datetime", "dropoff_datetime"]
 
@@ -248,3 +250,33 @@ def test_command_line_refresh(spark, capsys):
     assert spark.table("gold.mv_taxi_tripdata").count() == 6
     assert main(args + ["--mode", "full"]) == 0
     assert spark.table("gold.mv_taxi_tripdata").count() == 6
+
+
+def test_file_names_take_time_in_proportion_to_their_path(spark):
+    # A made-up folder name, so long that a search from each of its characters would take minutes.
+    paths = spark.range(1).select(F.concat(F.lit("/"), F.repeat(F.lit("f"), 400_000), F.lit("/2023/trips.parquet")).alias("path"))
+    started = time.monotonic()
+    assert paths.select(base_name("path")).first()[0] == "trips.parquet"
+    assert time.monotonic() - started < 20
+    others = spark.createDataFrame([("trips.parquet",), ("/landing/",), (None,)], "path string")
+    assert [r[0] for r in others.select(base_name("path")).collect()] == ["trips.parquet", "", None]
+
+
+def test_a_large_batch_is_stored_so_that_many_tasks_can_read_it(spark):
+    lake = new_lake()
+    numbers = ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "total_amount")
+    made_up = {f.name: F.lit(None).cast(f.dataType) for f in bronze_schema(YELLOW).fields} | {n: F.rand(i) for i, n in enumerate(numbers)}
+    rows = spark.range(0, 1_000_000, 1, 1).select(*[c.alias(n) for n, c in made_up.items()])
+    (stored,) = glob.glob(f"{write_batch(spark, lake.root, YELLOW, rows, 0)}/*.parquet")
+    footer = pq.ParquetFile(stored).metadata
+    assert footer.num_rows == 1_000_000 and footer.num_row_groups >= 3
+
+
+def test_running_totals_keep_their_few_groups_in_few_partitions(spark):
+    lake = new_lake()
+    yfile(lake, 2)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    refresh_streams(spark, lake)
+    for name in ("monthly_revenue", "hourly_passengers", "rejection_counts"):
+        assert len(glob.glob(f"{checkpoint_location(lake.checkpoints, name)}/state/0/[0-9]*")) == streams.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions

@@ -217,6 +217,9 @@ def empty_landing(spark: SparkSession, fleet: Fleet) -> DataFrame:
 
 
 def base_name(path_col) -> F.Column:
-    """The last path segment of a file path or URI."""
+    """The last path segment of a file path or URI.
+
+    Cut at the last slash: every row has a path, and a pattern would be tried at each of its characters.
+    """
     c = F.col(path_col) if isinstance(path_col, str) else path_col
-    return F.regexp_extract(c, r"([^/]+)$", 1)
+    return F.substring_index(c, "/", -1)

@@ -38,6 +38,9 @@ from tripflow.streaming.batch_log import BATCH_LOG, DAMAGED, HELD, LogState, add
 from tripflow.tables import read_if_there, register_table, table_location, with_comments
 
 BATCH_COLUMN = "_batch_id"
+# Bytes of a Parquet row group of bronze. One task reads a row group at least, so that the trips of a single large
+# file are still read by many tasks.
+ROW_GROUP_BYTES = 16 << 20
 NO_FILE_AGE_LIMIT = "36500d"
 
 
@@ -143,7 +146,8 @@ def write_batch(spark: SparkSession, root: str, fleet: Fleet, rows: DataFrame, b
     The rows don't count before the log names the batch.
     """
     target = f"{bronze_location(root, fleet)}/{BATCH_COLUMN}={batch_id}"
-    with_comments(rows.select(*bronze_columns(fleet)), bronze_comments(fleet)).write.mode("overwrite").parquet(target)
+    stored = with_comments(rows.select(*bronze_columns(fleet)), bronze_comments(fleet))
+    stored.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(target)
     return target
 
 

@@ -29,6 +29,7 @@ from tripflow.config import AMOUNT_BOUNDS, FLEETS, GOLD_TABLE, MINUTE_BOUNDS, RE
 from tripflow.functions.scalar import minutes_between, round2
 from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_keep, silver_projection
 from tripflow.plans.refresh import bronze_columns
+from tripflow.session import session_setting
 from tripflow.sources.landing import base_name
 from tripflow.streaming.ingest import (
     BATCH_COLUMN,
@@ -45,6 +46,9 @@ HOURLY_PASSENGERS_TABLE = "gold.stream_hourly_passengers"
 REJECTION_COUNTS_TABLE = "silver.stream_rejection_counts"
 # Says which batch of which fleet's bronze table a row came from.
 GOLD_BATCH_KEY = "_batch_key"
+# Running aggregates hold a few hundred groups, and each partition of their state is loaded and stored at every refresh.
+# A stream keeps the number that it was first started with.
+STATE_PARTITIONS = 4
 
 
 def batch_key(fleet: Fleet):
@@ -77,6 +81,12 @@ def _start(query_builder, name: str, checkpoints: str) -> StreamingQuery:
     )
 
 
+def _start_totals(agg: DataFrame, table_folder: str, name: str, checkpoints: str) -> StreamingQuery:
+    """Start a running aggregate that publishes its complete result."""
+    with session_setting(agg.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return _start(agg.writeStream.outputMode("complete").foreachBatch(_publish(table_folder)), name, checkpoints)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for streams started together; the first failure is raised after all have stopped."""
     error = None
@@ -197,10 +207,7 @@ def update_monthly_revenue(spark: SparkSession, root: str, checkpoints: str) ->
         F.month("pickup_datetime").alias("trip_month"),
         GOLD_BATCH_KEY,
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-    writer = agg.writeStream.outputMode("complete").foreachBatch(
-        _publish(table_location(root, MONTHLY_REVENUE_TABLE))
-    )
-    return _start(writer, "monthly_revenue", checkpoints)
+    return _start_totals(agg, table_location(root, MONTHLY_REVENUE_TABLE), "monthly_revenue", checkpoints)
 
 
 def update_hourly_passengers(spark: SparkSession, root: str, checkpoints: str) -> StreamingQuery:
@@ -216,10 +223,7 @@ def update_hourly_passengers(spark: SparkSession, root: str, checkpoints: str) -
     agg = rows.groupBy("trip_year", "trip_month", "trip_hour", GOLD_BATCH_KEY).agg(
         F.sum("passenger_count").alias("passengers"), F.count(F.lit(1)).alias("trips")
     )
-    writer = agg.writeStream.outputMode("complete").foreachBatch(
-        _publish(table_location(root, HOURLY_PASSENGERS_TABLE))
-    )
-    return _start(writer, "hourly_passengers", checkpoints)
+    return _start_totals(agg, table_location(root, HOURLY_PASSENGERS_TABLE), "hourly_passengers", checkpoints)
 
 
 def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) -> StreamingQuery:
@@ -235,10 +239,7 @@ def update_rejection_counts(spark: SparkSession, root: str, checkpoints: str) ->
         F.count(F.when(~minutes.between(*MINUTE_BOUNDS), 1)).alias("minutes_out_of_range"),
         F.count(F.when(_silver_rule(amount, minutes), 1)).alias("silver_rows"),
     )
-    writer = agg.writeStream.outputMode("complete").foreachBatch(
-        _publish(table_location(root, REJECTION_COUNTS_TABLE))
-    )
-    return _start(writer, "rejection_counts", checkpoints)
+    return _start_totals(agg, table_location(root, REJECTION_COUNTS_TABLE), "rejection_counts", checkpoints)
 
 
 def register_running_totals(spark: SparkSession, root: str) -> None:
