@@ -68,6 +68,13 @@ def test_whole_int_and_recovery(spark):
     assert got == [(2, 1.0), (6, 3.0), (None, None)]
 
 
+def test_a_rescued_value_is_looked_up_once_for_each_row(spark):
+    rows = spark.range(1).select(F.lit(None).cast("int").alias("VendorID"), F.concat(F.lit('{"VendorID":'), "id", F.lit("}")).alias("_rescued_data"))
+    found = rows.select(recover_int("VendorID").alias("vendor_id"))
+    assert found.first()[0] == 0
+    assert found._jdf.queryExecution().analyzed().toString().count("get_json_object") == 1
+
+
 def test_minutes_truncate_toward_zero(spark):
     pairs = [("2023-02-03 09:00:50", "2023-02-03 09:01:49"), ("2023-02-03 09:00:00", "2023-02-03 08:58:00"),
              ("2023-02-03 09:00:00", "2023-02-03 08:59:01"), ("2023-02-03 09:00:00", None)]
