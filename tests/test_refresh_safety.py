@@ -7,7 +7,7 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from landing_files import YELLOW_TYPES, trip, write_file
 from test_ingest_scenarios import BUSINESS, ingest_yellow, new_lake, snapshot, yfile
@@ -16,7 +16,7 @@ from tripflow.operators.rescue import conform_to_target
 from tripflow.pipeline import refresh_all_layers, refresh_incremental, refresh_streams
 from tripflow.plans import jobs, reports
 from tripflow.streaming.ingest import bronze_location, read_bronze
-from tripflow.tables import overwrite_table, read_table
+from tripflow.tables import overwrite_table, publish_version, read_table
 
 GOLD = "gold.mv_taxi_tripdata"
 
@@ -77,3 +77,18 @@ def test_peaks_equal_counting_at_every_pickup(spark):
     gold = spark.sql(" UNION ALL ".join(f"SELECT 'Yellow' type_name, {moment(a)} pickup_datetime, {moment(b)} dropoff_datetime" for a, b in times))
     rows = {str(r["trip_date"]): (r["peak_trips"], str(r["peak_at"])) for r in reports.peak_trips_in_progress(gold).collect()}
     assert rows == {"2023-02-01": (3, "2023-02-01 11:05:00"), "2023-02-02": (1, "2023-02-02 00:00:00")}
+
+
+def test_partitioned_tables_are_written_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    """Spark sorts a task's rows by folder unless it may hold several files open."""
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        seen.append((path, int(spark.conf.get(key))))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(key)
+    path = publish_version(spark.range(9).selectExpr("id", "id % 3 AS part"), str(tmp_path), ("part",))
+    assert dict(seen)[path] >= 3 and spark.conf.get(key) == before
+    assert spark.read.parquet(path).count() == 9

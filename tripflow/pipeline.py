@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from tripflow.config import FLEETS, GOLD_COMMENTS, GOLD_TABLE, GOLD_TABLE_COMMENT, SILVER_COMMENTS, Fleet
 from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_keep, silver_projection
 from tripflow.plans.refresh import GOLD_PARTITIONS, gold_table, refresh_gold, refresh_silver
-from tripflow.session import create_layers, use_utc
+from tripflow.session import create_layers, files_kept_open, use_utc
 from tripflow.streaming import layers as streams
 from tripflow.streaming import monitors
 from tripflow.streaming.ingest import (
@@ -161,13 +161,9 @@ def _gold_schema(spark: SparkSession) -> T.StructType:
 
 def _overwrite_partitions(df: DataFrame, location: str, *columns: str) -> None:
     """Replace only the partitions of ``columns`` present in ``df``."""
-    (
-        df.hint("rebalance", *columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(location)
-    )
+    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with files_kept_open(df.sparkSession):
+        writer.partitionBy(*columns).parquet(location)
 
 
 def refresh_streams(spark: SparkSession, lake: Lakehouse) -> None:

@@ -36,6 +36,15 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
+def files_kept_open(spark: SparkSession):
+    """Let tasks write rows into the folders of a partitioned table as they come.
+
+    Without files to keep open, a task first sorts all its rows by folder. It still does if it has rows for more
+    than 32 folders.
+    """
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "32")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

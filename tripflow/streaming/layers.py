@@ -29,7 +29,7 @@ from tripflow.config import AMOUNT_BOUNDS, FLEETS, GOLD_TABLE, MINUTE_BOUNDS, RE
 from tripflow.functions.scalar import minutes_between, round2
 from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_keep, silver_projection
 from tripflow.plans.refresh import bronze_columns
-from tripflow.session import session_setting
+from tripflow.session import files_kept_open, session_setting
 from tripflow.sources.landing import base_name
 from tripflow.streaming.ingest import (
     BATCH_COLUMN,
@@ -154,7 +154,8 @@ def append_gold(spark: SparkSession, root: str, checkpoints: str) -> StreamingQu
     def append(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch replaces its own folder.
         writer = batch.hint("rebalance", "trip_year", "trip_month").write.mode("overwrite").partitionBy("trip_year", "trip_month")
-        writer.parquet(f"{appended_location(root, GOLD_TABLE)}/_gold_batch={batch_id}")
+        with files_kept_open(batch.sparkSession):
+            writer.parquet(f"{appended_location(root, GOLD_TABLE)}/_gold_batch={batch_id}")
 
     return _start(enrich_gold(union, keep=(GOLD_BATCH_KEY,)).writeStream.foreachBatch(append), "gold_append", checkpoints)
 

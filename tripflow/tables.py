@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.session import create_layers
+from tripflow.session import create_layers, files_kept_open
 
 
 def table_location(root: str, table: str) -> str:
@@ -121,8 +121,10 @@ def publish_version(
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with files_kept_open(spark):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
     record = spark.createDataFrame([(version, path)], "version string, path string")
     record.repartition(1).write.mode("append").parquet(f"{location.rstrip('/')}/{VERSIONS}")
     return path
