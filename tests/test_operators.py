@@ -75,6 +75,15 @@ def test_a_rescued_value_is_looked_up_once_for_each_row(spark):
     assert found._jdf.queryExecution().analyzed().toString().count("get_json_object") == 1
 
 
+def test_recovering_a_value_is_compiled_with_its_query(spark, tmp_path):
+    """Expressions that Spark can't compile take the whole projection out of the compiled stage."""
+    texts = {"0": 0, "10.0": 10, "1.0E7": 10_000_000, "-0.0": 0, "1e-9": None}
+    spark.createDataFrame([(t,) for t in texts], "t string").write.parquet(str(tmp_path / "texts"))
+    found = spark.read.parquet(str(tmp_path / "texts")).select("t", whole_int(F.col("t")).alias("n"))
+    assert {r["t"]: r["n"] for r in found.collect()} == texts
+    assert "*(1) Project" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_minutes_truncate_toward_zero(spark):
     pairs = [("2023-02-03 09:00:50", "2023-02-03 09:01:49"), ("2023-02-03 09:00:00", "2023-02-03 08:58:00"),
              ("2023-02-03 09:00:00", "2023-02-03 08:59:01"), ("2023-02-03 09:00:00", None)]

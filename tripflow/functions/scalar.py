@@ -67,9 +67,10 @@ def whole_int(text: Column) -> Column:
     '1' and '1.0' give 1; '1.5', 'abc' and out-of-range values give NULL.
     Safe under ANSI mode because every step is a try_cast.
     """
-    # Within a lambda the text, which may have to be found in JSON, is computed once and not at each mention.
-    number = F.array(text.try_cast(T.DecimalType(38, 9)))
-    return F.transform(number, lambda dec: F.when(dec == F.floor(dec), dec.try_cast(T.IntegerType())))[0]
+    # Written without needless digits, only whole numbers have no point. The text, which may have to be found in
+    # JSON, is mentioned once, so it is computed once; a lambda would do that, too, but isn't compiled with its query.
+    number = F.call_function("format_number", text.try_cast(T.DecimalType(38, 9)), F.lit("0.#########"))
+    return number.try_cast(T.IntegerType())
 
 
 def recover_int(column: str, typed: Column | None = None, rescue_column: str = RESCUE_COLUMN) -> Column:
