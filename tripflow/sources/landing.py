@@ -160,10 +160,13 @@ def literal_path(path: str) -> str:
 def read_group(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files that share one schema, with their lineage columns."""
     df = spark.read.option("mergeSchema", "false").parquet(*map(literal_path, paths))
+    uri = F.col("_metadata.file_path")
+    # The hidden column holds a URI; decoded, it is the path as listed. A plus sign stands for itself. Most paths have
+    # nothing to decode, and every row has a path.
+    decoded = F.when(F.contains(uri, F.lit("%")), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     return df.select(
         "*",
-        # The hidden column holds a URI; decoded, it is the path as listed. A plus sign stands for itself.
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        decoded.alias("source_file"),
         F.col("_metadata.file_modification_time").alias("source_file_modified_at"),
     )
 
