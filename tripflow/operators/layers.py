@@ -110,14 +110,23 @@ def silver_rows(
     )
 
 
-def gold_rows(*silvers: DataFrame, updated_at: Column | None = None) -> DataFrame:
-    """Union the silver tables (keeping repeats) and enrich them for reporting."""
+def gold_rows(*silvers: DataFrame, updated_at: Column | None = None, by_month: bool = False) -> DataFrame:
+    """Union the silver tables (keeping repeats) and enrich them for reporting; ``by_month`` gathers them to be stored by month."""
     updated_at = F.current_timestamp() if updated_at is None else updated_at
     union = None
     for s in silvers:
         s = s.select(*SILVER_COLUMNS)
         union = s if union is None else union.unionByName(s)
-    return enrich_gold(union, updated_at)
+    return enrich_gold(gather_months(union) if by_month else union, updated_at)
+
+
+def gather_months(silver: DataFrame, *more: str) -> DataFrame:
+    """The same rows, those of one pickup month (and value of ``more``) in few tasks, as gold is stored.
+
+    Done before gold's other columns are added, this moves about half as much data between tasks.
+    """
+    months = {name: part for name, part in calendar_parts("pickup_datetime").items() if name in ("trip_year", "trip_month")}
+    return silver.withColumns(months).hint("rebalance", *months, *more).drop(*months)
 
 
 def enrich_gold(silver: DataFrame, updated_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.config import FLEETS, GOLD_COMMENTS, GOLD_TABLE, GOLD_TABLE_COMMENT, SILVER_COMMENTS, Fleet
-from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_keep, silver_projection
+from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, gather_months, silver_keep, silver_projection
 from tripflow.plans.refresh import GOLD_PARTITIONS, gold_table, refresh_gold, refresh_silver
 from tripflow.session import create_layers, files_kept_open, use_utc
 from tripflow.streaming import layers as streams
@@ -132,7 +132,7 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
             continue
         fresh = read_bronze(spark, lake.root, fleet, with_batch=True).where(F.col(BATCH_COLUMN).isin(todo))
         silver = fresh.where(silver_keep(fleet)).select(*silver_projection(fleet), BATCH_COLUMN)
-        _overwrite_partitions(with_comments(silver, SILVER_COMMENTS), silver_loc, BATCH_COLUMN)
+        _overwrite_partitions(with_comments(silver.hint("rebalance", BATCH_COLUMN), SILVER_COMMENTS), silver_loc, BATCH_COLUMN)
         register()
         stored = read_if_there(spark, silver_loc)
         if stored is None:  # no row passed the silver rules so far
@@ -143,7 +143,7 @@ def refresh_incremental(spark: SparkSession, lake: Lakehouse) -> DataFrame:
         new_gold = part if new_gold is None else new_gold.unionByName(part)
         merging.extend(f"{fleet.name}-{i}" for i in todo)
     if new_gold is not None:
-        gold = enrich_gold(new_gold, keep=(GOLD_BATCH_KEY,))
+        gold = enrich_gold(gather_months(new_gold, GOLD_BATCH_KEY), keep=(GOLD_BATCH_KEY,))
         _overwrite_partitions(with_comments(gold, GOLD_COMMENTS), gold_loc, *GOLD_PARTITIONS, GOLD_BATCH_KEY)
     if merging:
         # Recorded only after the write succeeded; a crash before re-merges these batches.
@@ -160,8 +160,8 @@ def _gold_schema(spark: SparkSession) -> T.StructType:
 
 
 def _overwrite_partitions(df: DataFrame, location: str, *columns: str) -> None:
-    """Replace only the partitions of ``columns`` present in ``df``."""
-    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions of ``columns`` present in ``df``, whose rows should lie in few tasks."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with files_kept_open(df.sparkSession):
         writer.partitionBy(*columns).parquet(location)
 

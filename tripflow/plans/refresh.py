@@ -44,7 +44,8 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     """
     silvers = [read_table(spark, f.silver_table, list(SILVER_COLUMNS)) for f in FLEETS]
     return overwrite_table(
-        spark, gold_rows(*silvers), GOLD_TABLE, root, GOLD_TABLE_COMMENT, GOLD_COMMENTS, partition_by=GOLD_PARTITIONS
+        spark, gold_rows(*silvers, by_month=True), GOLD_TABLE, root, GOLD_TABLE_COMMENT, GOLD_COMMENTS,
+        partition_by=GOLD_PARTITIONS, gathered=True,
     )
 
 

@@ -102,20 +102,20 @@ VERSIONS = "_versions"
 
 
 def publish_version(
-    df: DataFrame, location: str, partition_by: tuple[str, ...] = (), options: dict | None = None
+    df: DataFrame, location: str, partition_by: tuple[str, ...] = (), options: dict | None = None, gathered: bool = False
 ) -> str:
     """Write ``df`` as a new version folder under ``location`` and record it; returns its path.
 
     Version folders are hidden from plain listings of ``location`` (their names
     start with an underscore) and ordered by their UTC timestamp prefix; the
-    record of versions is only ever appended to.
+    record of versions is only ever appended to. ``gathered`` says that the rows of a partition already lie in few tasks.
     """
     spark = df.sparkSession
     now = time.time_ns()
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000)) + f"{now % 1_000_000_000:09d}"
     version = stamp + "-" + uuid.uuid4().hex[:12]
     path = f"{location.rstrip('/')}/_v{version}"
-    if partition_by:
+    if partition_by and not gathered:
         df = df.hint("rebalance", *partition_by)  # else every task writes a file into each partition it holds
     writer = df.write.mode("errorifexists")
     for key, value in (options or {}).items():
@@ -155,6 +155,7 @@ def overwrite_table(
     comment: str | None = None,
     column_comments: dict | None = None,
     partition_by: tuple[str, ...] = (),
+    gathered: bool = False,
 ) -> DataFrame:
     """Replace a materialized table's content with ``df`` and return it as stored.
 
@@ -163,7 +164,7 @@ def overwrite_table(
     previous version in place.
     """
     out = with_comments(df, column_comments or {})
-    path = publish_version(out, table_location(root, table), partition_by)
+    path = publish_version(out, table_location(root, table), partition_by, gathered=gathered)
     register_table(spark, table, path, out.schema, comment, column_comments)
     return read_table(spark, table, [f.name for f in df.schema.fields])
 
