@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.config import AMOUNT_BOUNDS, FLEETS, GOLD_TABLE, MINUTE_BOUNDS, REPORT_YEAR, Fleet
 from tripflow.functions.scalar import minutes_between, round2
-from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, silver_keep, silver_projection
+from tripflow.operators.layers import GOLD_COLUMNS, SILVER_COLUMNS, enrich_gold, gather_months, silver_keep, silver_projection
 from tripflow.plans.refresh import bronze_columns
 from tripflow.session import files_kept_open, session_setting
 from tripflow.sources.landing import base_name
@@ -153,11 +153,12 @@ def append_gold(spark: SparkSession, root: str, checkpoints: str) -> StreamingQu
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch replaces its own folder.
-        writer = batch.hint("rebalance", "trip_year", "trip_month").write.mode("overwrite").partitionBy("trip_year", "trip_month")
+        gold = enrich_gold(gather_months(batch), keep=(GOLD_BATCH_KEY,))
+        writer = gold.write.mode("overwrite").partitionBy("trip_year", "trip_month")
         with files_kept_open(batch.sparkSession):
             writer.parquet(f"{appended_location(root, GOLD_TABLE)}/_gold_batch={batch_id}")
 
-    return _start(enrich_gold(union, keep=(GOLD_BATCH_KEY,)).writeStream.foreachBatch(append), "gold_append", checkpoints)
+    return _start(union.writeStream.foreachBatch(append), "gold_append", checkpoints)
 
 
 def read_stream_table(spark: SparkSession, location: str, columns, empty: DataFrame, only: str) -> DataFrame:
