@@ -18,7 +18,7 @@ from tripflow.config import YELLOW
 from tripflow.corrections import add_rescued_column, release_file, replace_file, withdraw_file
 from tripflow.pipeline import refresh_all_layers, refresh_bronze, refresh_incremental, refresh_streams
 from tripflow.sources.landing import base_name
-from tripflow.streaming import layers as streams
+from tripflow.streaming import ingest, layers as streams
 from tripflow.streaming.copies import leave_out_copies
 from tripflow.streaming.ingest import bronze_log, checkpoint_location, read_bronze
 from tripflow.streaming.screening import file_verdicts
@@ -95,6 +95,21 @@ def test_withdrawing_and_replacing_a_file_reaches_gold(spark, refresh):
     assert read_table(spark, GOLD).where("NOT (ingestion_at <= processed_at AND processed_at <= updated_at)").count() == 0
 
 
+def test_replacing_a_large_file_rewrites_no_other_batch(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCH_BYTES", 1)  # every file counts as a large one
+    lake = new_lake()
+    for month in (2, 3, 4):
+        yfile(lake, month)
+    refresh_all_layers(spark, lake)
+    before = bronze_log(spark, lake.root, YELLOW).batches
+    yfile(lake, 3, rows=month_rows(3, amount=11.0))
+    replace_file(spark, lake, YELLOW, MARCH)
+    after = bronze_log(spark, lake.root, YELLOW).batches
+    assert len(before) == len(after) == 3 and len(before & after) == 2
+    refresh_all_layers(spark, lake)
+    assert Counter(r[3] for r in business(spark)) == Counter([10, 11, 12, 11, 12, 13, 10, 11, 12])
+
+
 @pytest.mark.parametrize("refresh", STYLES)
 def test_a_suspect_file_is_held_until_it_is_released(spark, refresh):
     lake = replace(new_lake(), most_failing=0.2)

@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--root", required=True, help="folder of the layer tables")
     ref.add_argument("--checkpoints", required=True, help="folder of the stream checkpoints")
     ref.add_argument("--mode", choices=sorted(MODES), default="full")
-    ref.add_argument("--max-files-per-trigger", type=int, default=500)
+    ref.add_argument("--max-files-per-trigger", type=int, help="files of one ingestion batch, instead of a bound on their size")
     ref.add_argument("--most-failing", type=float, help="hold files with a larger share of trips that fail silver's rules")
     rep = sub.add_parser("report", help="run one report over landed trip tables")
     rep.add_argument("name", choices=report_names())

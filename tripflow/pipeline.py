@@ -54,9 +54,9 @@ class Lakehouse:
     landing: dict  # fleet name -> landing folder
     root: str
     checkpoints: str
-    # Bounds the files (and rows) one ingestion micro-batch takes on; a backlog
-    # is worked off in several batches of this size within one refresh.
-    max_files_per_trigger: int | None = 500
+    # Bounds the files one ingestion micro-batch takes on; a backlog is worked off
+    # in several batches within one refresh. None bounds their bytes instead.
+    max_files_per_trigger: int | None = None
     fleets: tuple = field(default=FLEETS)
     # A landing file with a larger share of rows that fail silver's rules is kept out of silver and gold
     # until someone releases it (see tripflow.streaming.screening). None holds no file.

@@ -5,7 +5,7 @@ selecting only the path, so contents are never read by the stream) tracks
 which files were ingested in its checkpoint. ``trigger(availableNow=True)``
 processes what has landed and stops: a refresh on demand. Each micro-batch:
 
-1. collects its new paths (bounded by ``maxFilesPerTrigger``);
+1. collects its new paths (bounded by the size of the files, or by their number);
 2. splits them into schema groups from footers read on the executors;
 3. reads each group with Spark's Parquet reader and conforms it to the
    fleet's fixed schema, rescuing misfit values;
@@ -42,6 +42,9 @@ BATCH_COLUMN = "_batch_id"
 # file are still read by many tasks.
 ROW_GROUP_BYTES = 16 << 20
 NO_FILE_AGE_LIMIT = "36500d"
+# Landing files of one batch together, unless a single one is larger. A correction rewrites the batches it touches, so
+# a large file should not share its batch with all others.
+BATCH_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,10 @@ def checkpoint_location(checkpoints: str, name: str) -> str:
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet", max_files: int | None = None):
-    """New files of a landing folder as a stream of ``(path, modificationTime)``."""
+    """New files of a landing folder as a stream of ``(path, modificationTime)``.
+
+    A batch takes ``max_files`` files at most, or else files of ``BATCH_BYTES`` together, and always at least one.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -76,6 +82,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.load(landing_dir).select("path", "modificationTime")
 
 
@@ -281,7 +289,7 @@ def ingest_landing(
     root: str,
     checkpoints: str,
     monitors: Sequence[Monitor] = (),
-    max_files_per_trigger: int | None = 500,
+    max_files_per_trigger: int | None = None,
 ) -> int:
     """Append the not-yet-ingested files of ``landing_dir`` to the fleet's bronze table.
 
